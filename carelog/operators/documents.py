@@ -236,3 +236,29 @@ SELECT strftime(a.event_time, '%Y-%m-%d') AS visit_date, COUNT(DISTINCT patient_
 FROM (SELECT patient_id, unnest(activities) AS a FROM patient_docs) u
 GROUP BY 1 ORDER BY patient_count DESC, visit_date ASC NULLS LAST LIMIT 1
 """
+
+
+NEST_PATIENT_ACTIVITIES_SQL = """
+WITH names AS (SELECT room_id, MIN(room_name) AS room_name FROM rooms GROUP BY room_id),
+acts AS (
+  SELECT a.patient_id,
+         list(struct_pack(event_time := a.event_time, activity := a.activity,
+                          room := struct_pack(room_id := a.room_id,
+                                              room_name := CASE WHEN n.room_id IS NULL
+                                                  THEN 'Desconocida' ELSE n.room_name END))
+              ORDER BY a.log_id) AS activities
+  FROM activity_log a LEFT JOIN names n ON a.room_id = n.room_id
+  WHERE a.patient_id IS NOT NULL GROUP BY a.patient_id)
+SELECT p.patient_id, p.age, p.gender, COALESCE(acts.activities, []) AS activities
+FROM (SELECT DISTINCT patient_id, age, gender FROM patients) p
+LEFT JOIN acts ON p.patient_id = acts.patient_id
+"""
+
+NEST_ROOM_STATUSES_SQL = """
+WITH s AS (
+  SELECT room_id, list(struct_pack(event_time := event_time, status := status)
+                       ORDER BY log_id) AS statuses
+  FROM room_status_log WHERE room_id IS NOT NULL GROUP BY room_id)
+SELECT r.room_id, r.room_name, COALESCE(s.statuses, []) AS statuses
+FROM (SELECT DISTINCT room_id, room_name FROM rooms) r LEFT JOIN s ON r.room_id = s.room_id
+"""

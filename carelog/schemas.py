@@ -135,3 +135,25 @@ MAX_LENGTHS = (
     ("activity_log", "activity", 255),
     ("room_status_log", "status", 100),
 )
+
+# Tables written by the load and report jobs.
+QUARANTINE = T.StructType([
+    T.StructField("source_file", TEXT),
+    T.StructField("source_row", LONG),
+    T.StructField("reason", TEXT),
+])
+
+BENCHMARK_REPORT = T.StructType(
+    [T.StructField("query", TEXT)]
+    + [T.StructField(f"{engine}_{stat}", T.DoubleType())
+       for engine in ("sql", "document") for stat in ("avg_s", "median_s", "p90_s")]
+    + [T.StructField("faster_engine", TEXT), T.StructField("pct_faster", T.DoubleType())])
+
+QUALITY_REPORT = T.StructType([
+    T.StructField("check", TEXT),
+    T.StructField("table_name", TEXT),
+    T.StructField("column_name", TEXT),
+    T.StructField("violation_count", LONG),
+])
+
+PATIENT_CHANGES = T.StructType(list(PATIENTS.fields) + [T.StructField("change", TEXT)])

@@ -1,0 +1,159 @@
+"""A folder of clinic tables with committed, all-or-nothing writes.
+
+Plain Parquet has no transactions, so every write goes to a fresh attempt
+folder ``<table>/part=<attempt>/`` and becomes visible only when a row for it
+is appended to the store's commit log (``_commits``).  An ``append`` commit
+adds its rows to the table; a ``replace`` commit hides everything committed to
+the table before it.  Consequences:
+
+* readers never see a half-written write: an attempt without a commit row is
+  ignored, and the commit row itself lands through Spark's job commit;
+* a replaced table stays readable, with its old content, until the new
+  content is completely written;
+* a job stopped at any point is rerun by writing a new attempt; the abandoned
+  attempt folder is never read and nothing is deleted;
+* each commit records its ``batch_key`` and source files, so a batch can be
+  recognised (and refused or skipped) when it comes again.
+
+The store assumes a single writer at a time.  All paths are under ``root``,
+which should be a folder shared by the whole cluster.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from carelog import schemas
+
+PART = "part"
+
+COMMITS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField(PART, T.StringType()),
+    T.StructField("batch_key", T.StringType()),
+    T.StructField("files", T.ArrayType(T.StringType())),
+    T.StructField("row_count", T.LongType()),
+])
+
+
+class AlreadyLoaded(RuntimeError):
+    """A batch (or some of its source files) was committed before."""
+
+
+class ClinicStore:
+    def __init__(self, spark: SparkSession, root: str, table_schemas=None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(schemas.TABLES if table_schemas is None else table_schemas)
+
+    # ------------------------------------------------------------ paths
+
+    def _dir(self, table: str) -> str:
+        return os.path.join(self.root, table)
+
+    @property
+    def _log_dir(self) -> str:
+        return os.path.join(self.root, "_commits")
+
+    # ------------------------------------------------------------ commit log
+
+    def commits(self) -> DataFrame:
+        """The commit log; empty before the first commit."""
+        try:
+            return self.spark.read.schema(COMMITS).parquet(self._log_dir)
+        except Exception as err:  # the log folder does not exist yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], COMMITS)
+
+    def _commit(self, table: str, kind: str, attempt: str, batch_key: str | None,
+                files: list[str] | None, row_count: int) -> None:
+        row = [(time.time_ns(), table, kind, attempt, batch_key, files, row_count)]
+        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(
+            self._log_dir)
+
+    def committed_batch(self, batch_key: str) -> DataFrame:
+        return self.commits().where(F.col("batch_key") == batch_key)
+
+    def loaded_files(self, files: DataFrame) -> DataFrame:
+        """Which of the ``source_file`` values in ``files`` some commit already lists."""
+        loaded = self.commits().select(F.explode("files").alias("source_file"))
+        return files.select("source_file").dropDuplicates().join(loaded, "source_file",
+                                                                 "left_semi")
+
+    # ------------------------------------------------------------ tables
+
+    def exists(self, table: str) -> bool:
+        return self.commits().where(F.col("table_name") == table).limit(1).count() > 0
+
+    def visible_parts(self, table: str) -> list[str]:
+        """Attempts whose rows make up the table now (one entry per commit, metadata only)."""
+        log = self.commits().where(F.col("table_name") == table)
+        last_replace = log.where(F.col("kind") == "replace").select(
+            F.coalesce(F.max("seq"), F.lit(-1))).scalar()
+        visible = log.where((F.col("seq") >= last_replace) & F.col(PART).isNotNull())
+        return [r[0] for r in visible.select(PART).collect()]
+
+    def read_parts(self, table: str, parts: list[str]) -> DataFrame:
+        """Rows of the given attempts of ``table``; the filter prunes the scan to their folders."""
+        schema = self.schemas[table]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        with_part = T.StructType(list(schema.fields) + [T.StructField(PART, T.StringType())])
+        data = self.spark.read.schema(with_part).parquet(self._dir(table))
+        return data.where(F.col(PART).isin(parts)).select(*schema.fieldNames())
+
+    def read(self, table: str) -> DataFrame:
+        """A snapshot of the committed content of ``table`` with its declared schema.
+
+        The committed attempts are resolved now, so later commits do not change
+        what this DataFrame returns.
+        """
+        return self.read_parts(table, self.visible_parts(table))
+
+    def batch_parts(self, table: str, batch_key: str) -> list[str]:
+        rows = self.committed_batch(batch_key).where(F.col("table_name") == table)
+        return [r[0] for r in rows.select(PART).collect()]
+
+    def record(self, batch_key: str, files: list[str]) -> None:
+        """Mark the files of a batch as loaded (a commit row without data)."""
+        self._commit("_loads", "load", None, batch_key, files, 0)
+
+    def conform(self, table: str, df: DataFrame) -> DataFrame:
+        """Columns matched by name and cast to the declared types, in declared order."""
+        schema = self.schemas[table]
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def stage(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` to a new attempt folder (invisible until committed); return (attempt, rows)."""
+        attempt = uuid.uuid4().hex
+        path = os.path.join(self._dir(table), f"{PART}={attempt}")
+        self.conform(table, df).write.mode("errorifexists").parquet(path)
+        written = self.spark.read.schema(self.schemas[table]).parquet(path).count()
+        return attempt, written
+
+    def write(self, table: str, df: DataFrame, kind: str = "append",
+              batch_key: str | None = None, files: list[str] | None = None) -> int:
+        """Stage then commit one write; returns the number of rows written."""
+        attempt, rows = self.stage(table, df)
+        self._commit(table, kind, attempt, batch_key, files, rows)
+        return rows
+
+    def append(self, table: str, df: DataFrame, **kw) -> int:
+        return self.write(table, df, "append", **kw)
+
+    def replace(self, table: str, df: DataFrame, **kw) -> int:
+        return self.write(table, df, "replace", **kw)
+
+    def create_if_absent(self, table: str) -> None:
+        """Create ``table`` empty with its declared schema unless it exists."""
+        if not self.exists(table):
+            self.write(table, self.spark.createDataFrame([], self.schemas[table]), "append")

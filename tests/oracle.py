@@ -25,9 +25,9 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict(recursive=False).items()))
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
