@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelog.operators import documents, reports
+from carelog.operators import approx, documents, reports
 from carelog.sources.tables import read_table
 
 
@@ -138,3 +138,16 @@ def unnest_activities(spark: SparkSession, root: str) -> DataFrame:
 
 def document_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return documents.document_activity_summary(read_table(spark, root, "patient_docs"))
+
+
+def approx_patients_per_room(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_patients_per_room(read_table(spark, root, "activity_log"),
+                                           read_table(spark, root, "rooms"))
+
+
+def approx_daily_patients(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_patients(read_table(spark, root, "activity_log"))
+
+
+def approx_busiest_day(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_busiest_day(read_table(spark, root, "activity_log"))
