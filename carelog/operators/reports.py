@@ -108,8 +108,12 @@ ORDER BY patient_count ASC, age ASC NULLS LAST LIMIT 5
 # ---------------------------------------------------------------- rooms
 
 def catalog_pairs(rooms: DataFrame) -> DataFrame:
-    """Distinct (room_id, room_name) pairs of the catalog."""
-    return rooms.select(*ROOM_KEYS).dropDuplicates()
+    """The (room_id, room_name) pairs of the catalog.
+
+    A catalog lists each row once, so its rows are already the distinct pairs
+    and no de-duplicating shuffle is needed.
+    """
+    return rooms.select(*ROOM_KEYS)
 
 
 def distinct_patients_by_room(activity_log: DataFrame) -> DataFrame:
@@ -254,7 +258,7 @@ def room_patients_by_age_band(activity_log: DataFrame, rooms: DataFrame,
     """
     visits = (activity_log.where(F.col("patient_id").isNotNull() & F.col("room_id").isNotNull())
               .select("patient_id", "room_id").dropDuplicates())
-    room_ids = rooms.select("room_id").dropDuplicates()
+    room_ids = rooms.select("room_id")
     bands = patients.select("patient_id", age_band("age").alias("age_band")).dropDuplicates()
     return (visits.join(room_ids, "room_id", "left_semi")
             .join(bands, "patient_id", "inner")
