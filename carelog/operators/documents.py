@@ -120,16 +120,15 @@ FROM patient_docs, range(1, len(activities) + 1) AS t(pos)
 def document_activity_summary(patient_docs: DataFrame) -> DataFrame:
     """Per document: activities, distinct rooms and days, first and last time.
 
-    Computed inside each row with higher-order functions: no shuffle.
+    Computed inside each row with array functions: no shuffle.  Only the
+    element fields used (times and room ids) are read from the array.
     """
-    acts = F.col("activities")
-    room_ids = F.filter(F.transform(acts, lambda a: a["room"]["room_id"]), lambda x: x.isNotNull())
-    days = F.filter(F.transform(acts, lambda a: F.to_date(a["event_time"])),
-                    lambda x: x.isNotNull())
-    times = F.transform(acts, lambda a: a["event_time"])
+    times = F.col("activities.event_time")
+    room_ids = F.filter(F.col("activities.room.room_id"), lambda x: x.isNotNull())
+    days = F.filter(F.transform(times, lambda t: F.to_date(t)), lambda x: x.isNotNull())
     return patient_docs.select(
         "patient_id",
-        F.size(acts).alias("activity_count"),
+        F.size(times).alias("activity_count"),
         F.size(F.array_distinct(room_ids)).cast("bigint").alias("room_count"),
         F.size(F.array_distinct(days)).cast("bigint").alias("day_count"),
         F.array_min(times).alias("first_time"),
@@ -179,10 +178,10 @@ def nested_patients_per_room(patient_docs: DataFrame) -> DataFrame:
     """Distinct documents per embedded room id (null is a group), largest first.
 
     Each document contributes each of its rooms once (``array_distinct`` on the
-    embedded room), so the count is a count of documents.  Only the embedded
-    room is read from the array.
+    embedded room), so the count is a count of documents.  Extracting the field
+    from the array (``activities.room``) lets the scan read only the room.
     """
-    rooms = F.array_distinct(F.transform("activities", lambda a: a["room"]))
+    rooms = F.array_distinct(F.col("activities.room"))
     per_doc = patient_docs.select("patient_id", F.explode(rooms).alias("room"))
     counts = (per_doc.groupBy(F.col("room.room_id").alias("room_id"))
               .agg(F.min("room.room_name").alias("room_name"),
@@ -222,7 +221,7 @@ ORDER BY patient_count ASC, room_id ASC NULLS LAST LIMIT 5
 def nested_daily_patients(patient_docs: DataFrame) -> DataFrame:
     """Documents with activity per 'yyyy-MM-dd' day; null times form one group."""
     days = F.array_distinct(
-        F.transform("activities", lambda a: F.date_format(a["event_time"], "yyyy-MM-dd")))
+        F.transform(F.col("activities.event_time"), lambda t: F.date_format(t, "yyyy-MM-dd")))
     return (patient_docs.select(F.explode(days).alias("visit_date"))
             .groupBy("visit_date").agg(F.count(F.lit(1)).alias("patient_count")))
 
