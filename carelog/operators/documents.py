@@ -261,3 +261,27 @@ WITH s AS (
 SELECT r.room_id, r.room_name, COALESCE(s.statuses, []) AS statuses
 FROM (SELECT DISTINCT room_id, room_name FROM rooms) r LEFT JOIN s ON r.room_id = s.room_id
 """
+
+
+def rooms_by_weekday(patient_docs: DataFrame) -> DataFrame:
+    """Distinct documents per embedded room id and ISO weekday (1 = Monday ... 7 = Sunday).
+
+    Each document contributes each of its (room, weekday) pairs once, so the
+    count is a count of documents; null room ids and null times form their own
+    groups.  Only the room ids and times are read from the array.
+    """
+    pairs = F.arrays_zip(F.col("activities.room.room_id").alias("room_id"),
+                         F.col("activities.event_time").alias("event_time"))
+    visits = F.array_distinct(F.transform(pairs, lambda p: F.struct(
+        p["room_id"].alias("room_id"), (F.weekday(p["event_time"]) + 1).alias("weekday"))))
+    return (patient_docs.select(F.explode(visits).alias("v"))
+            .groupBy(F.col("v.room_id").alias("room_id"), F.col("v.weekday").alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("patient_count")))
+
+
+ROOMS_BY_WEEKDAY_SQL = """
+SELECT a.room.room_id AS room_id, CAST(isodow(a.event_time) AS INTEGER) AS weekday,
+       COUNT(DISTINCT patient_id) AS patient_count
+FROM (SELECT patient_id, unnest(activities) AS a FROM patient_docs) u
+GROUP BY 1, 2
+"""

@@ -151,3 +151,7 @@ def approx_daily_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_busiest_day(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_busiest_day(read_table(spark, root, "activity_log"))
+
+
+def rooms_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return documents.rooms_by_weekday(read_table(spark, root, "patient_docs"))

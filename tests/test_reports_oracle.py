@@ -35,6 +35,7 @@ CASES = [
     ("nested_busiest_day", documents.NESTED_BUSIEST_DAY_SQL, True),
     ("unnest_activities", documents.UNNEST_ACTIVITIES_SQL, False),
     ("document_activity_summary", documents.DOCUMENT_ACTIVITY_SUMMARY_SQL, False),
+    ("rooms_by_weekday", documents.ROOMS_BY_WEEKDAY_SQL, False),
 ]
 
 # Reports whose room name is "one of the names seen": compare counts by key only.
