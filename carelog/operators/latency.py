@@ -1,11 +1,10 @@
 """Latency statistics over a log of timed runs (query, engine, seconds).
 
 A null ``seconds`` is a failed run.  Statistics are per (query, engine), with
-names compared exactly.  The exact median and 90th percentile use Spark's
-``percentile`` aggregate, whose buffer is a map from value to count: tasks
-merge their maps map-side, so a group costs memory in its number of distinct
-values, not in its rows.  ``approx_latency_percentiles`` is the bounded-memory
-form (a mergeable quantile sketch) for groups with unbounded distinct values.
+names compared exactly.  The exact median and 90th percentile come from
+distributed rank selection (:mod:`carelog.operators.quantiles`), so no group is
+gathered into one task however many samples it holds.
+``approx_latency_percentiles`` is the one-pass form from a quantile sketch.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelog.operators.quantiles import exact_quantiles
+
 ENGINES = ("sql", "document")
 STATISTICS = ("avg_s", "median_s", "p90_s")
 DECIMALS = 5
@@ -24,16 +25,28 @@ def successful(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("seconds").isNotNull())
 
 
+def summarize(counts: DataFrame, decimals: int = DECIMALS, weight: str | None = None) -> DataFrame:
+    """Mean, median and p90 of ``seconds`` per (query, engine), rounded half-even.
+
+    ``weight`` names a column of repeat counts when ``counts`` holds
+    (query, engine, seconds) already counted.
+    """
+    keys = ["query", "engine"]
+    ok = successful(counts)
+    w = F.lit(1) if weight is None else F.col(weight)
+    means = ok.groupBy(*keys).agg((F.sum(F.col("seconds") * w) / F.sum(w)).alias("_avg"))
+    quantiles = exact_quantiles(ok, keys, "seconds", [0.5, 0.9], ["_p50", "_p90"],
+                                weight=weight)
+    return means.join(quantiles, keys).select(
+        *keys,
+        F.bround("_avg", decimals).alias("avg_s"),
+        F.bround("_p50", decimals).alias("median_s"),
+        F.bround("_p90", decimals).alias("p90_s"))
+
+
 def latency_summary(samples: DataFrame, decimals: int = DECIMALS) -> DataFrame:
     """Mean, median and linearly interpolated p90 per (query, engine), rounded half-even."""
-    quantiles = F.percentile("seconds", [0.5, 0.9])
-    stats = (successful(samples).groupBy("query", "engine")
-             .agg(F.avg("seconds").alias("_avg"), quantiles.alias("_q")))
-    return stats.select(
-        "query", "engine",
-        F.bround("_avg", decimals).alias("avg_s"),
-        F.bround(F.col("_q")[0], decimals).alias("median_s"),
-        F.bround(F.col("_q")[1], decimals).alias("p90_s"))
+    return summarize(samples, decimals)
 
 
 LATENCY_SUMMARY_SQL = """

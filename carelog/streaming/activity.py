@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from carelog import schemas
 from carelog.operators import ingest, reports
+from carelog.operators import latency
 from carelog.operators.latency import DECIMALS
 from carelog.operators.topk import top_k
 from carelog.sources.store import ClinicStore
@@ -140,15 +141,18 @@ def latest_room_status(spark: SparkSession, landing: str, work_dir: str,
 
 def latency_summary(spark: SparkSession, landing: str, work_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Mean, median and p90 of successful runs per (query, engine), from a sample stream."""
+    """Mean, median and p90 of successful runs per (query, engine), from a sample stream.
+
+    The stream maintains run counts per (query, engine, seconds), state spread
+    over tasks by value; the statistics are computed exactly from the current
+    counts by distributed rank selection.
+    """
     stream = landing_stream(spark, landing, schemas.LATENCY_SAMPLES, max_files_per_trigger)
-    stats = (stream.where(F.col("seconds").isNotNull()).groupBy("query", "engine")
-             .agg(F.avg("seconds").alias("mean"), F.percentile("seconds", [0.5, 0.9]).alias("q")))
-    current = _maintained(spark, work_dir, "latency_summary", stats, ["query", "engine"])
-    return current.select("query", "engine",
-                          F.bround("mean", DECIMALS).alias("avg_s"),
-                          F.bround(F.col("q")[0], DECIMALS).alias("median_s"),
-                          F.bround(F.col("q")[1], DECIMALS).alias("p90_s"))
+    counts = (stream.where(F.col("seconds").isNotNull()).groupBy("query", "engine", "seconds")
+              .agg(F.count(F.lit(1)).alias("runs")))
+    current = _maintained(spark, work_dir, "latency_counts", counts,
+                          ["query", "engine", "seconds"])
+    return latency.summarize(current, DECIMALS, weight="runs")
 
 
 def copy_activity(spark: SparkSession, landing: str, target: str, work_dir: str,
