@@ -14,6 +14,10 @@ never gathered:
 4. the values holding the target ranks are picked with an equi-join on a table
    of a few target ranks per group, and linear interpolation between the two
    neighbours gives the quantile (position ``1 + q (n - 1)``).
+
+That plan has many stages, so a size check comes first: when no group has more
+than ``map_limit`` distinct values, Spark's ``percentile`` over the
+pre-aggregated counts is used instead; its per-group map is then bounded.
 """
 
 from __future__ import annotations
@@ -25,20 +29,36 @@ from pyspark.sql import functions as F
 
 BUCKETS = 256
 SKETCH_ACCURACY = 10000
+MAP_LIMIT = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float],
                     names: Sequence[str], buckets: int = BUCKETS,
-                    weight: str | None = None) -> DataFrame:
+                    weight: str | None = None, map_limit: int | None = MAP_LIMIT) -> DataFrame:
     """(*keys, n, *names): exact linearly interpolated quantiles of non-null ``value``.
 
     ``weight`` names a column of repeat counts (rows already counted per value);
-    without it every row counts once.  Group keys must be non-null.
+    without it every row counts once.  Group keys must be non-null.  The size
+    check runs one small job; ``map_limit=None`` always uses rank selection.
     """
     keys = list(keys)
     values = df.where(F.col(value).isNotNull())
     count = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = values.groupBy(*keys, F.col(value).alias("_v")).agg(count.cast("bigint").alias("_c"))
+    if map_limit is not None:
+        largest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        if largest is None or largest <= map_limit:
+            return _by_value_map(counts, keys, probabilities, names)
+    return _by_rank_selection(counts, keys, probabilities, names, buckets)
+
+
+def _by_value_map(counts: DataFrame, keys, probabilities, names) -> DataFrame:
+    q = F.percentile("_v", list(probabilities), F.col("_c"))
+    stats = counts.groupBy(*keys).agg(F.sum("_c").alias("n"), q.alias("_q"))
+    return stats.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def _by_rank_selection(counts: DataFrame, keys, probabilities, names, buckets) -> DataFrame:
 
     cuts = [i / buckets for i in range(1, buckets)]
     splits = counts.groupBy(*keys).agg(

@@ -7,10 +7,10 @@ from hypothesis import strategies as st
 from carelog.operators.quantiles import exact_quantiles
 
 
-def check(spark, rows, buckets):
+def check(spark, rows, buckets, map_limit=None):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r for r in exact_quantiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"],
-                                           buckets=buckets).collect()}
+                                           buckets=buckets, map_limit=map_limit).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -28,6 +28,7 @@ def test_hot_group_with_ties_and_nulls(spark):
     rows = hot + [("one", 2.5), ("two", 1.0), ("two", 3.0), ("null", None)] + \
         [("ties", 1.0)] * 50 + [("ties", 2.0)] * 3
     check(spark, rows, buckets=16)
+    check(spark, rows, buckets=16, map_limit=100000)
 
 
 @settings(max_examples=15, deadline=None)
@@ -37,3 +38,4 @@ def test_hot_group_with_ties_and_nulls(spark):
                 min_size=1, max_size=60))
 def test_matches_numpy(spark, rows):
     check(spark, rows, buckets=4)
+    check(spark, rows, buckets=4, map_limit=10)
