@@ -23,9 +23,12 @@ def _row_count() -> F.Column:
 
 # ---------------------------------------------------------------- registry
 
-def age_band_counts(patients: DataFrame) -> DataFrame:
-    """Registry rows per age band; every row counts, repeated ones too."""
-    return (patients.groupBy(age_band("age").alias("age_band"))
+def age_band_counts(patients: DataFrame, null_label: str | None = None) -> DataFrame:
+    """Registry rows per age band; every row counts, repeated ones too.
+
+    A null age is geriatric unless ``null_label`` names another band for it.
+    """
+    return (patients.groupBy(age_band("age", null_label=null_label).alias("age_band"))
             .agg(_row_count().alias("patient_count")))
 
 
@@ -38,9 +41,14 @@ FROM patients GROUP BY 1
 """
 
 
-def gender_counts(patients: DataFrame) -> DataFrame:
-    """Registry rows per gender label exactly as stored; null is a label."""
-    return patients.groupBy("gender").agg(_row_count().alias("patient_count"))
+def gender_counts(patients: DataFrame, collation: str | None = None) -> DataFrame:
+    """Registry rows per gender label exactly as stored; null is a label.
+
+    With ``collation`` (for example ``'UNICODE_CI_AI'``) labels are grouped
+    under that collation instead, so case and accent variants count together.
+    """
+    label = F.col("gender") if collation is None else F.collate("gender", collation)
+    return patients.groupBy(label.alias("gender")).agg(_row_count().alias("patient_count"))
 
 
 GENDER_COUNTS_SQL = "SELECT gender, COUNT(*) AS patient_count FROM patients GROUP BY gender"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelog.operators import approx, documents, reports
+from carelog.operators import approx, documents, lateness, reports
 from carelog.sources.tables import read_table
 
 
@@ -155,3 +155,7 @@ def approx_busiest_day(spark: SparkSession, root: str) -> DataFrame:
 
 def rooms_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     return documents.rooms_by_weekday(read_table(spark, root, "patient_docs"))
+
+
+def late_rows_per_room_month(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.late_rows_per_room_month(read_table(spark, root, "activity_log"))

@@ -108,6 +108,7 @@ def test_null_age_duplicate_key_and_long_gender(spark, clinic):
     dirty = patients.unionByName(extra)
     tables = {"patients": dirty, "rooms": rooms, "activity_log": log, "room_status_log": status}
     assert dict(rows(reports.age_band_counts(dirty)))["Geriátrico"] == 2
+    assert dict(rows(reports.age_band_counts(dirty, null_label="Pediátrico")))["Pediátrico"] == 2
     nulls = {(t, c): n for t, c, n in rows(quality.check_not_null(tables))}
     assert nulls[("patients", "age")] == 1 and nulls[("rooms", "room_name")] == 0
     assert len(nulls) == 10
@@ -116,6 +117,16 @@ def test_null_age_duplicate_key_and_long_gender(spark, clinic):
     assert lengths[("patients", "gender")] == 1 and lengths[("rooms", "room_name")] == 0
 
 
+def test_gender_collation(spark):
+    # Made-up labels differing only in case and accents.
+    df = spark.createDataFrame([(1, 30, "Femenino"), (2, 31, "FEMENINO"), (3, 32, "Fémenino"),
+                                (4, 33, "Otro")], schemas.PATIENTS)
+    exact = dict(rows(reports.gender_counts(df)))
+    assert len(exact) == 4
+    folded = sorted(n for _, n in rows(reports.gender_counts(df, collation="UNICODE_CI_AI")))
+    assert folded == [1, 3]
+
+
 def test_cross_model_parity(clinic):
     patients, rooms, log, _ = clinic
     docs = documents.nest_patient_activities(patients, log, rooms)
