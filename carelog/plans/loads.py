@@ -45,11 +45,10 @@ def _counts(spark: SparkSession, label: str, counts: dict[str, int]) -> DataFram
 
 def append_tables(store: ClinicStore, tables: dict[str, DataFrame]) -> DataFrame:
     """Append the flat tables by column name, parents before logs; counts read back."""
-    for name in schemas.FLAT_TABLES:
-        store.create_if_absent(name)
+    store.create_if_absent(list(schemas.FLAT_TABLES))
     for name in schemas.FLAT_TABLES:
         if name in tables:
-            store.append(name, tables[name])
+            store.append(name, tables[name], count=False)
     return _counts(store.spark, "table_name",
                    {name: store.read(name).count() for name in schemas.FLAT_TABLES if name in tables})
 
@@ -139,13 +138,15 @@ def append_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFram
     before.  Returns the appended rows.
     """
     files = batch_files(sheet_rows)
-    if store.loaded_files(sheet_rows).limit(1).count():
-        raise AlreadyLoaded(f"files already appended: {files[:5]}")
+    if store.loaded_files(files):
+        raise AlreadyLoaded(f"files already appended: {store.loaded_files(files)[:5]}")
     key = batch_key(files)
     judged = _judged_batch(store, sheet_rows)
     new_rows = _numbered(store, judged).persist()
-    store.append(QUARANTINE, judged.where(F.col("reason").isNotNull()), batch_key=key)
-    store.append("activity_log", new_rows, batch_key=key, files=files)
+    q_attempt, _ = store.stage(QUARANTINE, judged.where(F.col("reason").isNotNull()), count=False)
+    log_attempt, rows = store.stage("activity_log", new_rows)
+    store.commit([(QUARANTINE, "append", q_attempt, key, None, None),
+                  ("activity_log", "append", log_attempt, key, files, rows)])
     judged.unpersist()
     new_rows.unpersist()
     return store.read_parts("activity_log", store.batch_parts("activity_log", key))
@@ -154,7 +155,7 @@ def append_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFram
 def stage_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> str:
     """First half of :func:`resume_activity_batch`: write the rows, do not commit."""
     judged = _judged_batch(store, sheet_rows)
-    attempt, _ = store.stage("activity_log", _numbered(store, judged))
+    attempt, _ = store.stage("activity_log", _numbered(store, judged), count=False)
     judged.unpersist()
     return attempt
 
@@ -166,17 +167,17 @@ def resume_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFram
     that key exists, the work is done and its rows are returned.  Otherwise the
     rows are numbered from the committed log only (abandoned attempts are
     invisible), so the ids equal those of an uninterrupted run; the quarantine
-    and the log rows are staged, and the log commit comes last.
+    and the log rows are staged and then committed together.
     """
     files = batch_files(sheet_rows)
     key = batch_key(files)
-    done = store.committed_batch(key).where(F.col("table_name") == "activity_log")
-    if not done.limit(1).count():
+    if not store.is_committed(key, "activity_log"):
         judged = _judged_batch(store, sheet_rows)
-        quarantine_done = store.committed_batch(key).where(F.col("table_name") == QUARANTINE)
-        if not quarantine_done.limit(1).count():
-            store.append(QUARANTINE, judged.where(F.col("reason").isNotNull()), batch_key=key)
-        store.append("activity_log", _numbered(store, judged), batch_key=key, files=files)
+        q_attempt, _ = store.stage(QUARANTINE, judged.where(F.col("reason").isNotNull()),
+                                   count=False)
+        log_attempt, rows = store.stage("activity_log", _numbered(store, judged))
+        store.commit([(QUARANTINE, "append", q_attempt, key, None, None),
+                      ("activity_log", "append", log_attempt, key, files, rows)])
         judged.unpersist()
     return store.read_parts("activity_log", store.batch_parts("activity_log", key))
 
@@ -227,12 +228,14 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
 
     The inputs' quality report (keys, references, nulls, lengths) and the
     verdict on every sheet row are computed before the first write, and the
-    report is stored with the load.  A second load of the same sheet files is
-    refused.
+    report is stored with the load.  Every table is staged first and one commit
+    publishes them together, so readers see the whole load or none of it; a
+    stopped load leaves only invisible attempts.  A second load of the same
+    sheet files is refused.
     """
     files = batch_files(sheet_rows)
-    if store.loaded_files(sheet_rows).limit(1).count():
-        raise AlreadyLoaded(f"files already loaded: {files[:5]}")
+    if store.loaded_files(files):
+        raise AlreadyLoaded(f"files already loaded: {store.loaded_files(files)[:5]}")
     key = batch_key(files)
 
     clean_patients, patient_conflicts = quality.dedupe_patient_registry(patients)
@@ -255,23 +258,30 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
                                          schemas.QUALITY_REPORT)
     judged.count()
 
-    counts = {}
-    counts["patients"] = store.append("patients", clean_patients, batch_key=key)
-    counts["rooms"] = store.append("rooms", clean_rooms, batch_key=key)
-    counts["activity_log"] = store.append("activity_log", full_log, batch_key=key)
-    counts["room_status_log"] = store.append("room_status_log", room_status_log, batch_key=key)
-    quarantine_rows = store.append(QUARANTINE, quarantined, batch_key=key)
-    conflict_rows = store.append(PATIENT_CONFLICTS, patient_conflicts, batch_key=key)
-    counts["patient_documents"] = store.replace(
-        "patient_docs", documents.nest_patient_activities(store.read("patients"),
-                                                          store.read("activity_log"),
-                                                          store.read("rooms")))
-    counts["room_documents"] = store.replace(
-        "room_docs", documents.nest_room_statuses(store.read("rooms"),
-                                                  store.read("room_status_log")))
+    staged, counts = [], {}
+
+    def stage(table, df, output=None, kind="append"):
+        attempt, rows = store.stage(table, df)
+        staged.append((table, kind, attempt, key, None, rows))
+        if output:
+            counts[output] = rows
+        return store.read_parts(table, [attempt])
+
+    loaded_patients = stage("patients", clean_patients, "patients")
+    loaded_rooms = stage("rooms", clean_rooms, "rooms")
+    loaded_log = stage("activity_log", full_log, "activity_log")
+    loaded_status = stage("room_status_log", room_status_log, "room_status_log")
+    quarantine_rows = stage(QUARANTINE, quarantined).count()
+    conflict_rows = stage(PATIENT_CONFLICTS, patient_conflicts).count()
+    stage("patient_docs", documents.nest_patient_activities(loaded_patients, loaded_log,
+                                                            loaded_rooms),
+          "patient_documents", kind="replace")
+    stage("room_docs", documents.nest_room_statuses(loaded_rooms, loaded_status),
+          "room_documents", kind="replace")
+    stage(QUALITY_REPORT, report, kind="replace")
     counts["rejected"] = quarantine_rows + conflict_rows + bad_rooms.count()
-    store.replace(QUALITY_REPORT, report)
-    store.record(key, files)
+    # One commit makes the whole load visible at once, with its files marked loaded.
+    store.commit(staged + [store.load_record(key, files)])
     for df in (clean_patients, clean_rooms, judged):
         df.unpersist()
     return _counts(store.spark, "output", counts)

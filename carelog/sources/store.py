@@ -13,7 +13,9 @@ the table before it.  Consequences:
 * a job stopped at any point is rerun by writing a new attempt; the abandoned
   attempt folder is never read and nothing is deleted;
 * each commit records its ``batch_key`` and source files, so a batch can be
-  recognised (and refused or skipped) when it comes again.
+  recognised (and refused or skipped) when it comes again;
+* one commit can cover several tables (one commit file, several rows), so a
+  load that stages all its tables first becomes visible all at once.
 
 The store assumes a single writer at a time.  All paths are under ``root``,
 which should be a folder shared by the whole cluster.
@@ -25,7 +27,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +55,7 @@ class ClinicStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas.TABLES if table_schemas is None else table_schemas)
+        self._rows = None
 
     # ------------------------------------------------------------ paths
 
@@ -65,42 +68,60 @@ class ClinicStore:
 
     # ------------------------------------------------------------ commit log
 
+    def _log(self) -> list:
+        """The commit rows, replayed once per store handle and kept current by its commits.
+
+        The log is metadata (one row per commit), so it lives on the driver
+        like any table format's log; a single writer keeps it in step.
+        """
+        if self._rows is None:
+            try:
+                self._rows = self.spark.read.schema(COMMITS).parquet(self._log_dir).collect()
+            except Exception as err:  # the log folder does not exist yet
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._rows = []
+        return self._rows
+
     def commits(self) -> DataFrame:
-        """The commit log; empty before the first commit."""
-        try:
-            return self.spark.read.schema(COMMITS).parquet(self._log_dir)
-        except Exception as err:  # the log folder does not exist yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], COMMITS)
-
-    def _commit(self, table: str, kind: str, attempt: str, batch_key: str | None,
-                files: list[str] | None, row_count: int) -> None:
-        row = [(time.time_ns(), table, kind, attempt, batch_key, files, row_count)]
-        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(
+        """The commit log as a DataFrame."""
+        return self.spark.createDataFrame(self._log(), COMMITS)
+
+    def commit(self, entries: list[tuple]) -> None:
+        """Make staged attempts visible in one commit file.
+
+        Each entry is (table, kind, attempt, batch_key, files, row_count); kind
+        is 'append' or 'replace', attempt may be None for a commit without data.
+        """
+        self._log()
+        seq = time.time_ns()
+        rows = [(seq, *entry) for entry in entries]
+        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(
             self._log_dir)
+        self._rows.extend(Row(**dict(zip(COMMITS.fieldNames(), r))) for r in rows)
+
+    def _commits_of(self, table: str | None = None, batch_key: str | None = None) -> list:
+        return [r for r in self._log() if (table is None or r.table_name == table)
+                and (batch_key is None or r.batch_key == batch_key)]
 
-    def committed_batch(self, batch_key: str) -> DataFrame:
-        return self.commits().where(F.col("batch_key") == batch_key)
+    def is_committed(self, batch_key: str, table: str | None = None) -> bool:
+        return bool(self._commits_of(table, batch_key))
 
-    def loaded_files(self, files: DataFrame) -> DataFrame:
-        """Which of the ``source_file`` values in ``files`` some commit already lists."""
-        loaded = self.commits().select(F.explode("files").alias("source_file"))
-        return files.select("source_file").dropDuplicates().join(loaded, "source_file",
-                                                                 "left_semi")
+    def loaded_files(self, files: list[str]) -> list[str]:
+        """Which of ``files`` some commit already lists."""
+        loaded = {f for r in self._log() for f in (r.files or [])}
+        return sorted(set(files) & loaded)
 
     # ------------------------------------------------------------ tables
 
     def exists(self, table: str) -> bool:
-        return self.commits().where(F.col("table_name") == table).limit(1).count() > 0
+        return bool(self._commits_of(table))
 
     def visible_parts(self, table: str) -> list[str]:
-        """Attempts whose rows make up the table now (one entry per commit, metadata only)."""
-        log = self.commits().where(F.col("table_name") == table)
-        last_replace = log.where(F.col("kind") == "replace").select(
-            F.coalesce(F.max("seq"), F.lit(-1))).scalar()
-        visible = log.where((F.col("seq") >= last_replace) & F.col(PART).isNotNull())
-        return [r[0] for r in visible.select(PART).collect()]
+        """Attempts whose rows make up the table now."""
+        log = self._commits_of(table)
+        last_replace = max((r.seq for r in log if r.kind == "replace"), default=-1)
+        return [r[PART] for r in log if r.seq >= last_replace and r[PART] is not None]
 
     def read_parts(self, table: str, parts: list[str]) -> DataFrame:
         """Rows of the given attempts of ``table``; the filter prunes the scan to their folders."""
@@ -120,31 +141,36 @@ class ClinicStore:
         return self.read_parts(table, self.visible_parts(table))
 
     def batch_parts(self, table: str, batch_key: str) -> list[str]:
-        rows = self.committed_batch(batch_key).where(F.col("table_name") == table)
-        return [r[0] for r in rows.select(PART).collect()]
+        return [r[PART] for r in self._commits_of(table, batch_key)]
 
-    def record(self, batch_key: str, files: list[str]) -> None:
-        """Mark the files of a batch as loaded (a commit row without data)."""
-        self._commit("_loads", "load", None, batch_key, files, 0)
+    @staticmethod
+    def load_record(batch_key: str, files: list[str]) -> tuple:
+        """Commit entry marking the files of a batch as loaded (no data)."""
+        return ("_loads", "load", None, batch_key, files, 0)
 
     def conform(self, table: str, df: DataFrame) -> DataFrame:
         """Columns matched by name and cast to the declared types, in declared order."""
         schema = self.schemas[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def stage(self, table: str, df: DataFrame) -> tuple[str, int]:
-        """Write ``df`` to a new attempt folder (invisible until committed); return (attempt, rows)."""
+    def stage(self, table: str, df: DataFrame, count: bool = True) -> tuple[str, int | None]:
+        """Write ``df`` to a new attempt folder, invisible until committed.
+
+        Returns (attempt, rows written), the count read back from the attempt
+        when ``count`` is set.
+        """
         attempt = uuid.uuid4().hex
         path = os.path.join(self._dir(table), f"{PART}={attempt}")
         self.conform(table, df).write.mode("errorifexists").parquet(path)
-        written = self.spark.read.schema(self.schemas[table]).parquet(path).count()
+        written = self.read_parts(table, [attempt]).count() if count else None
         return attempt, written
 
     def write(self, table: str, df: DataFrame, kind: str = "append",
-              batch_key: str | None = None, files: list[str] | None = None) -> int:
+              batch_key: str | None = None, files: list[str] | None = None,
+              count: bool = False) -> int | None:
         """Stage then commit one write; returns the number of rows written."""
-        attempt, rows = self.stage(table, df)
-        self._commit(table, kind, attempt, batch_key, files, rows)
+        attempt, rows = self.stage(table, df, count)
+        self.commit([(table, kind, attempt, batch_key, files, rows)])
         return rows
 
     def append(self, table: str, df: DataFrame, **kw) -> int:
@@ -153,7 +179,8 @@ class ClinicStore:
     def replace(self, table: str, df: DataFrame, **kw) -> int:
         return self.write(table, df, "replace", **kw)
 
-    def create_if_absent(self, table: str) -> None:
-        """Create ``table`` empty with its declared schema unless it exists."""
-        if not self.exists(table):
-            self.write(table, self.spark.createDataFrame([], self.schemas[table]), "append")
+    def create_if_absent(self, tables: list[str]) -> None:
+        """Create the ``tables`` that do not exist yet, empty, in one commit."""
+        missing = [t for t in tables if not self.exists(t)]
+        if missing:
+            self.commit([(t, "append", None, None, None, 0) for t in missing])

@@ -65,7 +65,7 @@ class Changelog:
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         key = f"{self.name}:{batch_id}"
-        if self.store.committed_batch(key).limit(1).count():
+        if self.store.is_committed(key):
             return
         self.store.append(self.name, updates.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")),
                           batch_key=key)
@@ -184,20 +184,24 @@ def ingest_activity_sheets(spark: SparkSession, landing: str, patients: DataFram
                            max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse and judge arriving sheet rows; (accepted rows, quarantined rows with reasons).
 
-    Each micro-batch is judged against the static registry and catalog and
-    committed to both tables under its batch id; a replayed batch skips the
-    commits it already has.
+    Each micro-batch is judged against the static registry and catalog, staged
+    to both tables and committed to both at once under its batch id; a
+    replayed batch finds its commit and is skipped.
     """
     store = ClinicStore(spark, os.path.join(work_dir, "tables"),
                         {ACCEPTED: ACCEPTED_SCHEMA, REJECTED: schemas.QUARANTINE})
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        key = f"ingest:{batch_id}"
+        if store.is_committed(key):
+            return
         judged = ingest.judge(ingest.parse_activity_sheets(batch), patients, rooms).persist()
+        entries = []
         for table, rows in ((REJECTED, judged.where(F.col("reason").isNotNull())),
                             (ACCEPTED, judged.where(F.col("reason").isNull()))):
-            key = f"{table}:{batch_id}"
-            if not store.committed_batch(key).limit(1).count():
-                store.append(table, rows, batch_key=key)
+            attempt, _ = store.stage(table, rows, count=False)
+            entries.append((table, "append", attempt, key, None, None))
+        store.commit(entries)
         judged.unpersist()
 
     stream = landing_stream(spark, landing, schemas.ACTIVITY_SHEET_ROWS, max_files_per_trigger)
