@@ -123,3 +123,13 @@ def union_activity_batches(activity_log: DataFrame, sheet_rows: DataFrame) -> Da
     stored = activity_log.select(*ACTIVITY_COLUMNS).withColumn("batch", F.lit(1))
     new = parse_activity_sheets(sheet_rows).select(*ACTIVITY_COLUMNS).withColumn("batch", F.lit(2))
     return stored.unionByName(new, allowMissingColumns=True).select("batch", *ACTIVITY_COLUMNS)
+
+
+CAST_INTEGER_CELLS_SQL = r"""
+SELECT source_file, source_row,
+       TRY_CAST(NULLIF(regexp_extract(regexp_replace(patient, '^\s+|\s+$', '', 'g'),
+                                      '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS patient_id,
+       TRY_CAST(NULLIF(regexp_extract(regexp_replace(room, '^\s+|\s+$', '', 'g'),
+                                      '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS room_id
+FROM activity_sheet_rows
+"""

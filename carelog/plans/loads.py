@@ -290,3 +290,15 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
 def room_use_records(activity_log: DataFrame, rooms: DataFrame, path: str) -> DataFrame:
     """The patients-per-room report exported as JSON lines."""
     return export_json_records(reports.patients_per_room(activity_log, rooms), path)
+
+
+APPEND_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}"
+    for name in schemas.FLAT_TABLES)
+
+REPLACE_DOCUMENTS_SQL = """
+SELECT 'patient_docs' AS collection, COUNT(*) AS row_count
+FROM (SELECT DISTINCT patient_id, age, gender FROM patients) p
+UNION ALL
+SELECT 'room_docs', COUNT(*) FROM (SELECT DISTINCT room_id, room_name FROM rooms) r
+"""

@@ -207,3 +207,6 @@ def ingest_activity_sheets(spark: SparkSession, landing: str, patients: DataFram
     stream = landing_stream(spark, landing, schemas.ACTIVITY_SHEET_ROWS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), work_dir, "ingest_activity_sheets")
     return store.read(ACCEPTED), store.read(REJECTED)
+
+
+COPY_ACTIVITY_SQL = "SELECT log_id, patient_id, room_id, event_time, activity FROM activity_log"

@@ -10,7 +10,7 @@ from carelog.functions import integer_cell, wall_clock_time
 from carelog.operators import ingest
 from carelog.plans import checks as jobs
 from tests.conftest import data_root
-from tests.oracle import duck_rows
+from tests.oracle import assert_matches_sql, duck_rows
 
 TIME_CASES = [
     ("2021-05-31 07:12:14", dt.datetime(2021, 5, 31, 7, 12, 14)),
@@ -62,6 +62,12 @@ def test_integer_cells(spark):
     assert got == [want for _, want in INT_CASES]
 
 
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_integer_cells_match_sql(spark, copy):
+    root = data_root(copy)
+    assert_matches_sql(jobs.cast_integer_cells(spark, root), root, ingest.CAST_INTEGER_CELLS_SQL)
+
+
 def brute_force_time(raw):
     """Reference reading of a typed time, by trying formats one at a time."""
     if raw is None:

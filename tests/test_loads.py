@@ -30,6 +30,13 @@ def test_append_tables_round_trip(spark, copy):
         assert out[name] == duck_rows(root, f"SELECT COUNT(*) FROM {name}")[0][0]
 
 
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_counts_match_sql(spark, copy):
+    root = data_root(copy)
+    assert_matches_sql(jobs.append_tables(spark, root), root, loads.APPEND_TABLES_SQL)
+    assert_matches_sql(jobs.replace_documents(spark, root), root, loads.REPLACE_DOCUMENTS_SQL)
+
+
 def test_append_matches_columns_by_name(spark):
     store = fresh_store(spark)
     rooms = spark.createDataFrame([("Caja", 20)], "room_name string, room_id int")
