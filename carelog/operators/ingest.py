@@ -133,3 +133,93 @@ SELECT source_file, source_row,
                                       '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS room_id
 FROM activity_sheet_rows
 """
+
+
+_PARSED_SHEETS_SQL = r"""
+WITH s AS (
+  SELECT source_file, source_row, timestamp AS raw, patient, room, activity,
+         regexp_replace(timestamp, '^\s+|\s+$', '', 'g') AS t
+  FROM activity_sheet_rows),
+f AS (
+  SELECT *,
+    regexp_replace(regexp_replace(regexp_replace(t, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$', ''),
+                                  'T', ' '), '(\.[0-9]{6})[0-9]+', '\1') AS iso,
+    regexp_replace(t, '\s*([AaPp][Mm])$', ' \1') AS twelve
+  FROM s),
+parsed AS (
+  SELECT source_file, source_row, raw, activity,
+    TRY_CAST(NULLIF(regexp_extract(regexp_replace(patient, '^\s+|\s+$', '', 'g'),
+                                   '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS patient_id,
+    TRY_CAST(NULLIF(regexp_extract(regexp_replace(room, '^\s+|\s+$', '', 'g'),
+                                   '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS room_id,
+    CASE
+      WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(t, '%Y-%m-%d')
+      WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{1,2}:[0-9]{2}'
+                                || '(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
+        THEN coalesce(try_strptime(iso, '%Y-%m-%d %H:%M:%S.%f'),
+                      try_strptime(iso, '%Y-%m-%d %H:%M:%S'), try_strptime(iso, '%Y-%m-%d %H:%M'))
+      WHEN regexp_full_match(t, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+        THEN coalesce(try_strptime(t, '%Y/%m/%d %H:%M:%S'), try_strptime(t, '%Y/%m/%d %H:%M'))
+      WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+        THEN CASE WHEN CAST(split_part(t, '/', 1) AS INTEGER) > 12
+                  THEN coalesce(try_strptime(t, '%d/%m/%Y %H:%M:%S'),
+                                try_strptime(t, '%d/%m/%Y %H:%M'))
+                  ELSE coalesce(try_strptime(t, '%m/%d/%Y %H:%M:%S'),
+                                try_strptime(t, '%m/%d/%Y %H:%M')) END
+      WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?'
+                                || '\s*[AaPp][Mm]')
+        THEN coalesce(try_strptime(twelve, '%m/%d/%Y %I:%M:%S %p'),
+                      try_strptime(twelve, '%m/%d/%Y %I:%M %p'))
+      WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(t, '%m/%d/%Y')
+    END AS event_time
+  FROM f)
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = _PARSED_SHEETS_SQL + """
+SELECT source_file, source_row, raw, event_time FROM parsed
+"""
+
+PARSE_ACTIVITY_SHEETS_SQL = _PARSED_SHEETS_SQL + """
+SELECT source_file, source_row, patient_id, room_id, event_time, activity FROM parsed
+"""
+
+_JUDGED_SHEETS_SQL = _PARSED_SHEETS_SQL + r""",
+judged AS (
+  SELECT *, CASE
+    WHEN event_time IS NULL THEN 'bad_time'
+    WHEN patient_id IS NULL THEN 'bad_patient'
+    WHEN room_id IS NULL THEN 'bad_room'
+    WHEN activity IS NULL OR length(regexp_replace(activity, '^\s+|\s+$', '', 'g')) = 0
+         OR length(activity) > 255 THEN 'bad_activity'
+    WHEN patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+         THEN 'unknown_patient'
+    WHEN room_id NOT IN (SELECT room_id FROM rooms WHERE room_id IS NOT NULL)
+         THEN 'unknown_room' END AS reason
+  FROM parsed),
+numbered AS (
+  SELECT *, (SELECT COALESCE(MAX(log_id), 0) FROM activity_log)
+            + ROW_NUMBER() OVER (ORDER BY source_file, source_row) AS log_id
+  FROM judged WHERE reason IS NULL)
+"""
+
+QUARANTINE_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
+SELECT source_file, source_row, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+ACCEPTED_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
+SELECT source_file, source_row, patient_id, room_id, event_time, activity FROM numbered
+"""
+
+ASSIGN_LOG_IDS_SQL = _JUDGED_SHEETS_SQL + """
+SELECT source_file, source_row, log_id FROM numbered
+"""
+
+NEW_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
+SELECT log_id, patient_id, room_id, event_time, activity FROM numbered
+"""
+
+UNION_ACTIVITY_BATCHES_SQL = _PARSED_SHEETS_SQL + """
+SELECT 1 AS batch, patient_id, room_id, event_time, activity FROM activity_log
+UNION ALL
+SELECT 2 AS batch, patient_id, room_id, event_time, activity FROM parsed
+"""

@@ -68,6 +68,22 @@ def test_integer_cells_match_sql(spark, copy):
     assert_matches_sql(jobs.cast_integer_cells(spark, root), root, ingest.CAST_INTEGER_CELLS_SQL)
 
 
+SHEET_SQL = [
+    ("normalize_timestamps", ingest.NORMALIZE_TIMESTAMPS_SQL),
+    ("parse_activity_sheets", ingest.PARSE_ACTIVITY_SHEETS_SQL),
+    ("quarantine_rows", ingest.QUARANTINE_ACTIVITY_ROWS_SQL),
+    ("assign_log_ids", ingest.ASSIGN_LOG_IDS_SQL),
+    ("union_activity_batches", ingest.UNION_ACTIVITY_BATCHES_SQL),
+]
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SHEET_SQL, ids=[n for n, _ in SHEET_SQL])
+def test_sheet_jobs_match_sql(spark, copy, name, sql):
+    root = data_root(copy)
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)
+
+
 def brute_force_time(raw):
     """Reference reading of a typed time, by trying formats one at a time."""
     if raw is None:
