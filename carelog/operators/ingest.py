@@ -183,7 +183,9 @@ PARSE_ACTIVITY_SHEETS_SQL = _PARSED_SHEETS_SQL + """
 SELECT source_file, source_row, patient_id, room_id, event_time, activity FROM parsed
 """
 
-_JUDGED_SHEETS_SQL = _PARSED_SHEETS_SQL + r""",
+def judged_sheets_sql(patient_ids: str, room_ids: str) -> str:
+    """Parsed sheet rows with their first fault, judged against the given id queries."""
+    return _PARSED_SHEETS_SQL + rf""",
 judged AS (
   SELECT *, CASE
     WHEN event_time IS NULL THEN 'bad_time'
@@ -191,10 +193,8 @@ judged AS (
     WHEN room_id IS NULL THEN 'bad_room'
     WHEN activity IS NULL OR length(regexp_replace(activity, '^\s+|\s+$', '', 'g')) = 0
          OR length(activity) > 255 THEN 'bad_activity'
-    WHEN patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
-         THEN 'unknown_patient'
-    WHEN room_id NOT IN (SELECT room_id FROM rooms WHERE room_id IS NOT NULL)
-         THEN 'unknown_room' END AS reason
+    WHEN patient_id NOT IN ({patient_ids}) THEN 'unknown_patient'
+    WHEN room_id NOT IN ({room_ids}) THEN 'unknown_room' END AS reason
   FROM parsed),
 numbered AS (
   SELECT *, (SELECT COALESCE(MAX(log_id), 0) FROM activity_log)
@@ -202,6 +202,11 @@ numbered AS (
   FROM judged WHERE reason IS NULL)
 """
 
+
+_JUDGED_SHEETS_SQL = judged_sheets_sql(
+    "SELECT patient_id FROM patients WHERE patient_id IS NOT NULL",
+    "SELECT room_id FROM rooms WHERE room_id IS NOT NULL")
+
 QUARANTINE_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
 SELECT source_file, source_row, reason FROM judged WHERE reason IS NOT NULL
 """

@@ -302,3 +302,21 @@ FROM (SELECT DISTINCT patient_id, age, gender FROM patients) p
 UNION ALL
 SELECT 'room_docs', COUNT(*) FROM (SELECT DISTINCT room_id, room_name FROM rooms) r
 """
+
+_CLEAN_PATIENT_IDS = ("SELECT patient_id FROM (SELECT DISTINCT patient_id, age, gender FROM "
+                      "patients) d GROUP BY patient_id HAVING COUNT(*) = 1")
+_CLEAN_ROOM_IDS = "SELECT room_id FROM rooms GROUP BY room_id HAVING COUNT(*) = 1"
+
+LOAD_CLINIC_SQL = ingest.judged_sheets_sql(_CLEAN_PATIENT_IDS, _CLEAN_ROOM_IDS) + f"""
+SELECT 'patients' AS output, (SELECT COUNT(*) FROM ({_CLEAN_PATIENT_IDS})) AS row_count
+UNION ALL SELECT 'rooms', (SELECT COUNT(*) FROM ({_CLEAN_ROOM_IDS}))
+UNION ALL SELECT 'activity_log',
+  (SELECT COUNT(*) FROM activity_log) + (SELECT COUNT(*) FROM judged WHERE reason IS NULL)
+UNION ALL SELECT 'room_status_log', (SELECT COUNT(*) FROM room_status_log)
+UNION ALL SELECT 'patient_documents', (SELECT COUNT(*) FROM ({_CLEAN_PATIENT_IDS}))
+UNION ALL SELECT 'room_documents', (SELECT COUNT(*) FROM ({_CLEAN_ROOM_IDS}))
+UNION ALL SELECT 'rejected',
+  (SELECT COUNT(*) FROM judged WHERE reason IS NOT NULL)
+  + (SELECT COUNT(*) FROM patients WHERE patient_id NOT IN ({_CLEAN_PATIENT_IDS}))
+  + (SELECT COUNT(*) FROM rooms WHERE room_id NOT IN ({_CLEAN_ROOM_IDS}))
+"""

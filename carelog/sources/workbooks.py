@@ -172,3 +172,9 @@ ACTIVITY_SHEET_COLUMNS = ("timestamp", "patient", "room", "activity")
 def read_activity_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Activity workbooks as raw sheet rows, ready for ``parse_activity_sheets``."""
     return read_workbooks(spark, folder, ACTIVITY_SHEET_COLUMNS)
+
+
+# Decoding the workbooks written from a sheet-rows table gives that table back.
+WORKBOOK_ROUND_TRIP_SQL = """
+SELECT source_file, source_row, timestamp, patient, room, activity FROM activity_sheet_rows
+"""

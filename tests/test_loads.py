@@ -147,6 +147,7 @@ def test_load_clinic_counts_and_refusal(spark):
         (SELECT DISTINCT * FROM patients) GROUP BY patient_id HAVING COUNT(*) = 1)""")[0][0]
     clean_rooms = duck_rows(root, """SELECT COUNT(*) FROM rooms WHERE room_id IN
         (SELECT room_id FROM rooms GROUP BY room_id HAVING COUNT(*) = 1)""")[0][0]
+    assert sorted(out.items()) == sorted(duck_rows(root, loads.LOAD_CLINIC_SQL))
     assert out["patients"] == clean_patients == out["patient_documents"]
     assert out["rooms"] == clean_rooms == out["room_documents"]
     assert out["room_status_log"] == duck_rows(root, "SELECT COUNT(*) FROM room_status_log")[0][0]
