@@ -85,8 +85,9 @@ def number_rows(accepted: DataFrame, start_after) -> DataFrame:
 
     Row numbers are taken within each file (a sheet holds at most 1,048,576
     rows, so a file is a bounded group), and each file is offset by the row
-    counts of the files before it, a table with one row per file.  The ids are
-    consecutive and independent of how the input is split.
+    counts of the files before it, a table with one row per file that the
+    planner broadcasts when small.  The ids are consecutive and independent of
+    how the input is split.
     """
     within = Window.partitionBy("source_file").orderBy("source_row")
     numbered = accepted.withColumn("_n", F.row_number().over(within))
@@ -94,7 +95,7 @@ def number_rows(accepted: DataFrame, start_after) -> DataFrame:
     before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("source_file",
                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "source_file")
+    return (numbered.join(offsets, "source_file")
             .withColumn("log_id", (start_after + F.col("_offset") + F.col("_n")).cast("bigint"))
             .drop("_n", "_offset"))
 

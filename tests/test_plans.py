@@ -61,3 +61,8 @@ def test_top_k_is_bounded(spark, name):
 def test_room_catalog_is_broadcast(spark):
     text = plan(jobs.patients_per_room(spark, data_root("sf0.01")))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_room_names_are_broadcast_to_the_log(spark):
+    text = plan(jobs.enrich_room_names(spark, data_root("sf0.01")))
+    assert "BroadcastHashJoin LeftOuter" in text and "SortMergeJoin" not in text
