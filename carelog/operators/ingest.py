@@ -43,7 +43,7 @@ def parse_activity_sheets(sheet_rows: DataFrame) -> DataFrame:
                              F.col("activity"))
 
 
-def judge(parsed: DataFrame, patients: DataFrame, rooms: DataFrame) -> DataFrame:
+def flag_faults(parsed: DataFrame, patients: DataFrame, rooms: DataFrame) -> DataFrame:
     """Parsed rows with ``reason``: the first fault that applies, null when none.
 
     The registry and catalog are reduced to their distinct ids and joined with
@@ -71,13 +71,13 @@ def judge(parsed: DataFrame, patients: DataFrame, rooms: DataFrame) -> DataFrame
 def quarantine_activity_rows(sheet_rows: DataFrame, patients: DataFrame,
                              rooms: DataFrame) -> DataFrame:
     """(source_file, source_row, reason) for each sheet row that cannot be loaded."""
-    judged = judge(parse_activity_sheets(sheet_rows), patients, rooms)
-    return judged.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason")
+    flagged = flag_faults(parse_activity_sheets(sheet_rows), patients, rooms)
+    return flagged.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason")
 
 
 def accepted_rows(sheet_rows: DataFrame, patients: DataFrame, rooms: DataFrame) -> DataFrame:
-    judged = judge(parse_activity_sheets(sheet_rows), patients, rooms)
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    flagged = flag_faults(parse_activity_sheets(sheet_rows), patients, rooms)
+    return flagged.where(F.col("reason").isNull()).drop("reason")
 
 
 def number_rows(accepted: DataFrame, start_after) -> DataFrame:
@@ -184,10 +184,10 @@ PARSE_ACTIVITY_SHEETS_SQL = _PARSED_SHEETS_SQL + """
 SELECT source_file, source_row, patient_id, room_id, event_time, activity FROM parsed
 """
 
-def judged_sheets_sql(patient_ids: str, room_ids: str) -> str:
-    """Parsed sheet rows with their first fault, judged against the given id queries."""
+def flagged_sheets_sql(patient_ids: str, room_ids: str) -> str:
+    """Parsed sheet rows with their first fault, flagged against the given id queries."""
     return _PARSED_SHEETS_SQL + rf""",
-judged AS (
+flagged AS (
   SELECT *, CASE
     WHEN event_time IS NULL THEN 'bad_time'
     WHEN patient_id IS NULL THEN 'bad_patient'
@@ -200,27 +200,27 @@ judged AS (
 numbered AS (
   SELECT *, (SELECT COALESCE(MAX(log_id), 0) FROM activity_log)
             + ROW_NUMBER() OVER (ORDER BY source_file, source_row) AS log_id
-  FROM judged WHERE reason IS NULL)
+  FROM flagged WHERE reason IS NULL)
 """
 
 
-_JUDGED_SHEETS_SQL = judged_sheets_sql(
+_FLAGGED_SHEETS_SQL = flagged_sheets_sql(
     "SELECT patient_id FROM patients WHERE patient_id IS NOT NULL",
     "SELECT room_id FROM rooms WHERE room_id IS NOT NULL")
 
-QUARANTINE_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
-SELECT source_file, source_row, reason FROM judged WHERE reason IS NOT NULL
+QUARANTINE_ACTIVITY_ROWS_SQL = _FLAGGED_SHEETS_SQL + """
+SELECT source_file, source_row, reason FROM flagged WHERE reason IS NOT NULL
 """
 
-ACCEPTED_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
+ACCEPTED_ACTIVITY_ROWS_SQL = _FLAGGED_SHEETS_SQL + """
 SELECT source_file, source_row, patient_id, room_id, event_time, activity FROM numbered
 """
 
-ASSIGN_LOG_IDS_SQL = _JUDGED_SHEETS_SQL + """
+ASSIGN_LOG_IDS_SQL = _FLAGGED_SHEETS_SQL + """
 SELECT source_file, source_row, log_id FROM numbered
 """
 
-NEW_ACTIVITY_ROWS_SQL = _JUDGED_SHEETS_SQL + """
+NEW_ACTIVITY_ROWS_SQL = _FLAGGED_SHEETS_SQL + """
 SELECT log_id, patient_id, room_id, event_time, activity FROM numbered
 """
 

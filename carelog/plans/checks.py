@@ -68,7 +68,7 @@ def parse_activity_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine verdicts without writing them (see plans.loads for the writing job)."""
+    """Quarantine fault checks without writing them (see plans.loads for the writing job)."""
     return ingest.quarantine_activity_rows(read_table(spark, root, "activity_sheet_rows"),
                                            read_table(spark, root, "patients"),
                                            read_table(spark, root, "rooms"))

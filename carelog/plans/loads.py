@@ -119,14 +119,14 @@ def batch_key(files: list[str]) -> str:
     return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
 
 
-def _judged_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFrame:
-    judged = ingest.judge(ingest.parse_activity_sheets(sheet_rows), store.read("patients"),
+def _flagged_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFrame:
+    flagged = ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows), store.read("patients"),
                           store.read("rooms"))
-    return judged.persist()
+    return flagged.persist()
 
 
-def _numbered(store: ClinicStore, judged: DataFrame) -> DataFrame:
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+def _numbered(store: ClinicStore, flagged: DataFrame) -> DataFrame:
+    accepted = flagged.where(F.col("reason").isNull()).drop("reason")
     numbered = ingest.number_rows(accepted, ingest.max_log_id(store.read("activity_log")))
     return numbered.select("log_id", *ingest.ACTIVITY_COLUMNS)
 
@@ -141,22 +141,22 @@ def append_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFram
     if store.loaded_files(files):
         raise AlreadyLoaded(f"files already appended: {store.loaded_files(files)[:5]}")
     key = batch_key(files)
-    judged = _judged_batch(store, sheet_rows)
-    new_rows = _numbered(store, judged).persist()
-    q_attempt, _ = store.stage(QUARANTINE, judged.where(F.col("reason").isNotNull()), count=False)
+    flagged = _flagged_batch(store, sheet_rows)
+    new_rows = _numbered(store, flagged).persist()
+    q_attempt, _ = store.stage(QUARANTINE, flagged.where(F.col("reason").isNotNull()), count=False)
     log_attempt, rows = store.stage("activity_log", new_rows)
     store.commit([(QUARANTINE, "append", q_attempt, key, None, None),
                   ("activity_log", "append", log_attempt, key, files, rows)])
-    judged.unpersist()
+    flagged.unpersist()
     new_rows.unpersist()
     return store.read_parts("activity_log", store.batch_parts("activity_log", key))
 
 
 def stage_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> str:
     """First half of :func:`resume_activity_batch`: write the rows, do not commit."""
-    judged = _judged_batch(store, sheet_rows)
-    attempt, _ = store.stage("activity_log", _numbered(store, judged), count=False)
-    judged.unpersist()
+    flagged = _flagged_batch(store, sheet_rows)
+    attempt, _ = store.stage("activity_log", _numbered(store, flagged), count=False)
+    flagged.unpersist()
     return attempt
 
 
@@ -172,13 +172,13 @@ def resume_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFram
     files = batch_files(sheet_rows)
     key = batch_key(files)
     if not store.is_committed(key, "activity_log"):
-        judged = _judged_batch(store, sheet_rows)
-        q_attempt, _ = store.stage(QUARANTINE, judged.where(F.col("reason").isNotNull()),
+        flagged = _flagged_batch(store, sheet_rows)
+        q_attempt, _ = store.stage(QUARANTINE, flagged.where(F.col("reason").isNotNull()),
                                    count=False)
-        log_attempt, rows = store.stage("activity_log", _numbered(store, judged))
+        log_attempt, rows = store.stage("activity_log", _numbered(store, flagged))
         store.commit([(QUARANTINE, "append", q_attempt, key, None, None),
                       ("activity_log", "append", log_attempt, key, files, rows)])
-        judged.unpersist()
+        flagged.unpersist()
     return store.read_parts("activity_log", store.batch_parts("activity_log", key))
 
 
@@ -227,7 +227,7 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
     * patient and room documents built from the loaded tables.
 
     The inputs' quality report (keys, references, nulls, lengths) and the
-    verdict on every sheet row are computed before the first write, and the
+    fault check of every sheet row are computed before the first write, and the
     report is stored with the load.  Every table is staged first and one commit
     publishes them together, so readers see the whole load or none of it; a
     stopped load leaves only invisible attempts.  A second load of the same
@@ -245,18 +245,18 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
 
     clean_patients = clean_patients.persist()
     clean_rooms = clean_rooms.persist()
-    judged = ingest.judge(ingest.parse_activity_sheets(sheet_rows), clean_patients,
+    flagged = ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows), clean_patients,
                           clean_rooms).persist()
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    accepted = flagged.where(F.col("reason").isNull()).drop("reason")
     new_rows = ingest.number_rows(accepted, ingest.max_log_id(activity_log)).select(
         "log_id", *ingest.ACTIVITY_COLUMNS)
     full_log = activity_log.select(*schemas.ACTIVITY_LOG.fieldNames()).unionByName(new_rows)
-    quarantined = judged.where(F.col("reason").isNotNull()).select(*ingest.ORIGIN, "reason")
+    quarantined = flagged.where(F.col("reason").isNotNull()).select(*ingest.ORIGIN, "reason")
     inputs = {"patients": patients, "rooms": rooms, "activity_log": activity_log,
               "room_status_log": room_status_log}
     report = store.spark.createDataFrame(quality.validate_clinic_tables(inputs).collect(),
                                          schemas.QUALITY_REPORT)
-    judged.count()
+    flagged.count()
 
     staged, counts = [], {}
 
@@ -282,7 +282,7 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
     counts["rejected"] = quarantine_rows + conflict_rows + bad_rooms.count()
     # One commit makes the whole load visible at once, with its files marked loaded.
     store.commit(staged + [store.load_record(key, files)])
-    for df in (clean_patients, clean_rooms, judged):
+    for df in (clean_patients, clean_rooms, flagged):
         df.unpersist()
     return _counts(store.spark, "output", counts)
 
@@ -307,16 +307,16 @@ _CLEAN_PATIENT_IDS = ("SELECT patient_id FROM (SELECT DISTINCT patient_id, age,
                       "patients) d GROUP BY patient_id HAVING COUNT(*) = 1")
 _CLEAN_ROOM_IDS = "SELECT room_id FROM rooms GROUP BY room_id HAVING COUNT(*) = 1"
 
-LOAD_CLINIC_SQL = ingest.judged_sheets_sql(_CLEAN_PATIENT_IDS, _CLEAN_ROOM_IDS) + f"""
+LOAD_CLINIC_SQL = ingest.flagged_sheets_sql(_CLEAN_PATIENT_IDS, _CLEAN_ROOM_IDS) + f"""
 SELECT 'patients' AS output, (SELECT COUNT(*) FROM ({_CLEAN_PATIENT_IDS})) AS row_count
 UNION ALL SELECT 'rooms', (SELECT COUNT(*) FROM ({_CLEAN_ROOM_IDS}))
 UNION ALL SELECT 'activity_log',
-  (SELECT COUNT(*) FROM activity_log) + (SELECT COUNT(*) FROM judged WHERE reason IS NULL)
+  (SELECT COUNT(*) FROM activity_log) + (SELECT COUNT(*) FROM flagged WHERE reason IS NULL)
 UNION ALL SELECT 'room_status_log', (SELECT COUNT(*) FROM room_status_log)
 UNION ALL SELECT 'patient_documents', (SELECT COUNT(*) FROM ({_CLEAN_PATIENT_IDS}))
 UNION ALL SELECT 'room_documents', (SELECT COUNT(*) FROM ({_CLEAN_ROOM_IDS}))
 UNION ALL SELECT 'rejected',
-  (SELECT COUNT(*) FROM judged WHERE reason IS NOT NULL)
+  (SELECT COUNT(*) FROM flagged WHERE reason IS NOT NULL)
   + (SELECT COUNT(*) FROM patients WHERE patient_id NOT IN ({_CLEAN_PATIENT_IDS}))
   + (SELECT COUNT(*) FROM rooms WHERE room_id NOT IN ({_CLEAN_ROOM_IDS}))
 """

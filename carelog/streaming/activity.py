@@ -182,9 +182,9 @@ ACCEPTED_SCHEMA = T.StructType([
 def ingest_activity_sheets(spark: SparkSession, landing: str, patients: DataFrame,
                            rooms: DataFrame, work_dir: str,
                            max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse and judge arriving sheet rows; (accepted rows, quarantined rows with reasons).
+    """Parse and flag arriving sheet rows; (accepted rows, quarantined rows with reasons).
 
-    Each micro-batch is judged against the static registry and catalog, staged
+    Each micro-batch is flagged against the static registry and catalog, staged
     to both tables and committed to both at once under its batch id; a
     replayed batch finds its commit and is skipped.
     """
@@ -195,14 +195,14 @@ def ingest_activity_sheets(spark: SparkSession, landing: str, patients: DataFram
         key = f"ingest:{batch_id}"
         if store.is_committed(key):
             return
-        judged = ingest.judge(ingest.parse_activity_sheets(batch), patients, rooms).persist()
+        flagged = ingest.flag_faults(ingest.parse_activity_sheets(batch), patients, rooms).persist()
         entries = []
-        for table, rows in ((REJECTED, judged.where(F.col("reason").isNotNull())),
-                            (ACCEPTED, judged.where(F.col("reason").isNull()))):
+        for table, rows in ((REJECTED, flagged.where(F.col("reason").isNotNull())),
+                            (ACCEPTED, flagged.where(F.col("reason").isNull()))):
             attempt, _ = store.stage(table, rows, count=False)
             entries.append((table, "append", attempt, key, None, None))
         store.commit(entries)
-        judged.unpersist()
+        flagged.unpersist()
 
     stream = landing_stream(spark, landing, schemas.ACTIVITY_SHEET_ROWS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), work_dir, "ingest_activity_sheets")

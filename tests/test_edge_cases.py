@@ -14,6 +14,7 @@ T = dt.datetime
 
 @pytest.fixture()
 def clinic(spark):
+    # A small clinic made up for the tests: patients, rooms and log rows are invented.
     patients = spark.createDataFrame(
         [(1, 17, "Femenino"), (2, 18, "Masculino"), (3, 60, "Femenino"), (4, 61, "Otro"),
          (5, 18, "Femenino")], schemas.PATIENTS)

@@ -12,6 +12,7 @@ from carelog.plans import checks as jobs
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql, duck_rows
 
+# Typed times made up for the test, including deliberately malformed ones.
 TIME_CASES = [
     ("2021-05-31 07:12:14", dt.datetime(2021, 5, 31, 7, 12, 14)),
     ("  2021-05-31 07:12:14 ", dt.datetime(2021, 5, 31, 7, 12, 14)),

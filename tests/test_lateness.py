@@ -20,6 +20,7 @@ def test_matches_sql(spark, copy):
 
 def test_block_size_does_not_matter(spark):
     t = dt.datetime
+    # Log rows made up for the test.
     log = spark.createDataFrame([
         (1, 1, 1, t(2022, 1, 5), "a"), (2, 1, 1, t(2022, 1, 6), "a"),
         (3, 2, 2, t(2022, 1, 4, 23), "b"), (4, 2, 2, None, "c"), (5, 3, 2, t(2022, 1, 2), "d"),

@@ -86,6 +86,7 @@ def test_export_json_records(spark):
 
 
 def test_export_keeps_nulls_and_accents(spark):
+    # Report rows made up for the test.
     df = spark.createDataFrame([(1, None, 3), (2, "Admisión", 0)],
                                "room_id bigint, room_name string, patient_count bigint")
     path = os.path.join(tempfile.mkdtemp(prefix="carelog-"), "records")
@@ -160,6 +161,7 @@ def test_load_clinic_counts_and_refusal(spark):
 
 
 def test_upsert_patients(spark):
+    # Registry rows made up for the test.
     store = fresh_store(spark)
     stored = spark.createDataFrame([(1, 30, "Femenino"), (2, 40, "Masculino"), (3, 50, "Otro")],
                                    schemas.PATIENTS)

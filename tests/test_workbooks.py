@@ -39,6 +39,7 @@ STYLES = (f'<styleSheet {NS}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/y
 
 
 def test_decodes_cells(spark):
+    # Workbooks, cell values and activity texts below are made up for the test.
     folder = tempfile.mkdtemp(prefix="carelog-xlsx-")
     sheet = (
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
