@@ -30,8 +30,8 @@ def late_activity_rows(activity_log: DataFrame, tolerance_hours: int = 24,
     blocks = (rows.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
               .select("_block", F.max("_block_max").over(earlier_blocks).alias("_prev_blocks")))
     latest_before = F.greatest("_prev_local", "_prev_blocks")
-    lag_hours = (F.unix_micros(latest_before.cast("timestamp"))
-                 - F.unix_micros(F.col("event_time").cast("timestamp"))) / F.lit(3_600_000_000)
+    lag_hours = (F.timestamp_diff("MICROSECOND", F.col("event_time"), latest_before)
+                 / F.lit(3_600_000_000))
     return (local.join(blocks, "_block")
             .select("log_id", "patient_id", "room_id", "event_time",
                     latest_before.alias("loaded_after"), lag_hours.alias("hours_late"))

@@ -32,3 +32,17 @@ def test_block_size_does_not_matter(spark):
     for block in (1, 2, 3, 100):
         got = sorted(spark_rows(lateness.late_activity_rows(log, 24, block)))
         assert got == expected
+
+
+def test_lateness_is_wall_clock_in_any_session_zone(spark):
+    t = dt.datetime
+    # Two made-up rows around a daylight-saving change in New York.
+    log = spark.createDataFrame([(1, 1, 1, t(2022, 3, 14, 3, 0), "a"),
+                                 (2, 1, 1, t(2022, 3, 13, 1, 30), "b")], schemas.ACTIVITY_LOG)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        (row,) = lateness.late_activity_rows(log, 24).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.log_id == 2 and row.hours_late == 25.5
