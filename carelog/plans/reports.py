@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelog.operators import approx, documents, lateness, reports
+from carelog.operators import approx, documents, lateness, reports, visits
 from carelog.sources.tables import read_table
 
 
@@ -159,3 +159,7 @@ def rooms_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_per_room_month(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_rows_per_room_month(read_table(spark, root, "activity_log"))
+
+
+def patient_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.patient_visits(read_table(spark, root, "activity_log"))
