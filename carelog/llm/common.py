@@ -13,6 +13,9 @@ from carelog.sources.tables import table_path
 SPACES = " \t\n\x0b\f\r"
 """The characters that separate words: ASCII white space."""
 
+TERMS_PER_PASS = 500_000
+"""Terms sent to all executors at once; more terms take further passes over the texts."""
+
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a corpus table (``documents``, ``pages``, ``benchmark``, ``labels``)."""
@@ -36,6 +39,13 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def in_passes(terms: DataFrame, size: int = TERMS_PER_PASS) -> list[DataFrame]:
+    """``terms`` dealt into tables of about ``size`` rows, each marked for broadcast."""
+    passes = -(-terms.count() // size) or 1
+    return [F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k))
+            for k in range(passes)]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -19,13 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelog.llm.common import let, read_corpus, settle
+from carelog.llm.common import in_passes, let, read_corpus, settle
 
 WINDOW = 13
 MAX_SHARE = 20
 """A document is contaminated if at least one word in this many is hit."""
-TERMS_PER_PASS = 500_000
-"""Index terms sent to all executors at once; more terms take further passes."""
 
 
 def phrase_words(text: Column) -> Column:
@@ -50,13 +48,6 @@ def surroundings(words: Column, pos: Column, width: int) -> tuple[Column, Column
             F.slice(words, pos + 2, F.lit(reach)).alias("after"))
 
 
-def in_passes(terms: DataFrame, size: int = TERMS_PER_PASS) -> list[DataFrame]:
-    """``terms`` dealt into tables of about ``size`` rows, each marked for broadcast."""
-    passes = -(-terms.count() // size) or 1
-    return [F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k))
-            for k in range(passes)]
-
-
 def item_positions(items: DataFrame, id_col: str, text: str) -> DataFrame:
     """One row per word of every distinct item: ``item`` key, ``item_id``, ``words``, ``q``."""
     words = items.select(items[id_col].alias("item_id"), phrase_words(items[text]).alias("words"))

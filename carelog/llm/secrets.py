@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelog.llm.common import read_corpus
+from carelog.llm.spans import span_list, without_spans
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 MAX_SPELLINGS = 64
@@ -191,20 +192,6 @@ def secret_spans(text: Column) -> Column:
     return spans(text)
 
 
-def without_spans(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """``text`` with every span, or overlapping group of spans, replaced by ``mark``."""
-    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    cut = F.aggregate(spans, begin, lambda done, s: F.when(
-        s.start >= done.end,
-        F.struct(F.concat(done.text, F.substring(text, done.end + 1, s.start - done.end),
-                          F.lit(mark)).alias("text"), s.end.alias("end")))
-        .otherwise(F.struct(done.text.alias("text"),
-                            F.greatest(done.end, s.end).alias("end"))))
-    rest = F.struct(cut.alias("cut"))["cut"]
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(rest["text"], F.substring(text, rest["end"] + 1, F.length(text))))
-
-
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents, in the same columns, with their secrets replaced by a mark."""
     found = docs.select(F.struct("*").alias("doc"), secret_spans(docs[text]).alias("spans"))
@@ -212,12 +199,6 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(F.col("doc").withField(text, clean).alias("doc")).select("doc.*")
 
 
-def span_list(spans: Column) -> Column:
-    """Spans as text: ``kind:start:end``, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
-
-
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of all documents: counts of the basic kinds, a digest of them, and all spans."""
     found = read_corpus(spark, root, "documents").select(
