@@ -11,11 +11,13 @@ whole.  Repeated rows are encoded one by one.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ SPACE = "▁"
 """Stands for a blank in the vocabulary; a text starts with an extra one."""
 
 MODEL_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS = 500_000
-"""Words a task remembers before it starts afresh."""
+KNOWN_WORDS = 300_000
+"""Words a Python worker remembers, the first it meets; frequent words are among them."""
 
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 NO_RANK = np.iinfo(np.int32).max
@@ -38,8 +40,9 @@ NO_RANK = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces by id with their scores, and the ids of the 256 byte pieces."""
+    """Pieces by id with their scores, and the ids of the 256 byte pieces; ``key`` names them."""
 
+    key: str
     pieces: list[str]
     scores: list[float]
     byte_ids: list[int]
@@ -49,10 +52,20 @@ class Vocabulary:
     def load(cls, model_file: str) -> Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        return cls([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids],
+        return cls(hashlib.sha256(model.serialized_model_proto()).hexdigest(),
+                   [model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids],
                    [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)],
                    frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i)))
 
+    def decoder(self) -> list[bytes]:
+        """The bytes each id stands for."""
+        table = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for value, i in enumerate(self.byte_ids):
+            table[i] = bytes([value])
+        for i in self.special:
+            table[i] = b""
+        return table
+
 
 class PieceEncoder:
     """Encodes and decodes batches of texts.
@@ -80,7 +93,9 @@ class PieceEncoder:
             zip(zip(*sorted(pairs), strict=True), (np.int64, np.int32, np.int64), strict=True))
         self.pairs = {key: (rank, i) for key, rank, i in pairs}
         self.ordered = self.order_dependent(pairs, rank_of, len(order))
-        self.restart()
+        self.known: dict[str, int] = {}
+        self.flat = np.empty(0, dtype=np.int32)
+        self.starts = np.zeros(1, dtype=np.int64)
 
     def symbol(self, text: str) -> int | None:
         found = self.ids.get(text)
@@ -99,11 +114,6 @@ class PieceEncoder:
                     found[own] |= rank <= own
         return found
 
-    def restart(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat = np.empty(0, dtype=np.int32)
-        self.starts = np.zeros(1, dtype=np.int64)
-
     def merge_in_order(self, symbols: list[int]) -> list[int]:
         """One merge at a time: the best pair, the leftmost of equals."""
         after = list(range(1, len(symbols))) + [-1]
@@ -200,8 +210,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids start and end in it."""
         cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.restart()
+        kept = len(self.known)
         new = list(dict.fromkeys(w for words in cut for w in words if w not in self.known))
         if new:
             self.learn(new)
@@ -211,16 +220,13 @@ class PieceEncoder:
         length = self.starts[number + 1] - self.starts[number]
         ends = np.append(0, np.cumsum(length))
         shift = np.repeat(self.starts[number] - ends[:-1], length)
-        return (self.flat[np.arange(ends[-1]) + shift], ends[np.append(0, np.cumsum(n_words))])
-
-    def decoder(self) -> list[bytes]:
-        """The bytes each id stands for."""
-        table = [p.replace(SPACE, " ").encode() for p in self.vocabulary.pieces]
-        for value, i in enumerate(self.vocabulary.byte_ids):
-            table[i] = bytes([value])
-        for i in self.vocabulary.special:
-            table[i] = b""
-        return table
+        ids = self.flat[np.arange(ends[-1]) + shift]
+        if len(self.known) > KNOWN_WORDS:
+            for word in new:
+                del self.known[word]
+            self.starts = self.starts[:kept + 1].copy()
+            self.flat = self.flat[:self.starts[-1]].copy()
+        return ids, ends[np.append(0, np.cumsum(n_words))]
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 1 << 22) -> Iterator[list[str]]:
@@ -236,28 +242,49 @@ def text_slices(texts: pa.Array, max_bytes: int = 1 << 22) -> Iterator[list[str]
         yield part
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a text, without begin and end marks."""
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(vocabulary)
+ENCODERS: dict[str, PieceEncoder] = {}
+"""The encoder of this Python worker, which keeps its known words from task to task."""
+
+
+def worker_encoder(vocabulary: Vocabulary) -> PieceEncoder:
+    if vocabulary.key not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[vocabulary.key] = PieceEncoder(vocabulary)
+    return ENCODERS[vocabulary.key]
+
+
+def decode_ids(flat: np.ndarray, ends: np.ndarray, table: list[bytes]) -> list[str]:
+    """The texts of ids that lie in one array, each up to its end."""
+    return [b"".join(map(table.__getitem__, flat[start:end].tolist())).decode(errors="replace")
+            .removeprefix(" ") for start, end in pairwise(ends.tolist())]
+
+
+def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
+    """The ``ids`` of a text, without begin and end marks, and the text ``decoded`` from them."""
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, table = worker_encoder(vocabulary), vocabulary.decoder()
         for texts in batches:
-            parts = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-                     for flat, ends in map(encoder.encode, text_slices(texts))]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            parts = []
+            for part in text_slices(texts):
+                flat, ends = encoder.encode(part)
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                     pa.array(decode_ids(flat, ends, table), pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts)
 
-    return ids(text)
+    return tokens(text)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of a list of ids."""
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = PieceEncoder(vocabulary).decoder()
+        table = vocabulary.decoder()
         for lists in batches:
-            yield pa.array([b"".join(map(table.__getitem__, row.values.to_pylist() if row.is_valid
-                                         else [])).decode(errors="replace").removeprefix(" ")
-                            for row in lists], pa.string())
+            rows = [np.array(row or [], dtype=np.int64) for row in lists.to_pylist()]
+            yield pa.array([decode_ids(r, np.array([0, len(r)]), table)[0] for r in rows],
+                           pa.string())
 
     return texts(ids)
 
@@ -265,8 +292,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id",
              text: str = "text") -> DataFrame:
     """Each document's id, its token ``ids`` and the text ``decoded`` from them."""
-    ids = docs.select(docs[id_col].alias(id_col), encode(docs[text], vocabulary).alias("ids"))
-    return ids.withColumn("decoded", decode(F.col("ids"), vocabulary))
+    return docs.select(docs[id_col].alias(id_col), encode_and_decode(docs[text], vocabulary)
+                       .alias("t")).select(id_col, "t.ids", "t.decoded")
 
 
 def tokenized_digests(docs: DataFrame, model_dir: str | None = None) -> DataFrame:
