@@ -28,6 +28,8 @@ from carelog.llm.secrets import slices
 ORDERS = 5
 SLOT_BITS = 22
 SLOTS = 1 << SLOT_BITS
+COUNTING_TASKS = 8
+"""Tasks that fill tables from the distinct stretches; each sends at most one row per slot."""
 PRIOR = 0.4
 """Added to both counts of a table entry."""
 
@@ -40,7 +42,7 @@ STEPS = 24
 """Intervals of the mixed prediction in the refinement table."""
 
 FREQUENT = 100_000
-"""Tokens that make up more than one in so many are sent to all executors; there are no more."""
+"""So many of the most frequent tokens are sent to all executors."""
 END = "\n"
 """Stands for the end of a text, which no word can equal."""
 
@@ -80,7 +82,7 @@ def count_stretches(docs: DataFrame) -> DataFrame:
     """How often each ``stretch`` occurs in all rows of ``text``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for texts in slices(batch["text"], 1 << 24):
+            for texts in slices(batch["text"], 1 << 23):
                 value, times = np.unique(stretches(texts)[0], return_counts=True)
                 yield pd.DataFrame({"stretch": value, "n": times})
 
@@ -102,7 +104,7 @@ def count_bits(counted: DataFrame) -> DataFrame:
         seen = np.flatnonzero(zeros + ones)
         yield pd.DataFrame({"slot": seen, "zeros": zeros[seen], "ones": ones[seen]})
 
-    sums = (counted.mapInPandas(count, "slot int, zeros long, ones long")
+    sums = (counted.coalesce(COUNTING_TASKS).mapInPandas(count, "slot int, zeros long, ones long")
             .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")))
     return sums.select("slot", F.log((F.col("ones") + PRIOR) / (F.col("zeros") + PRIOR))
                        .cast("float").alias("logit"))
@@ -189,7 +191,7 @@ def text_bits(text: Column, model: BitMixture) -> Column:
     @F.pandas_udf("double")
     def bits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([b for texts in slices(batch, 1 << 23) for b in model.bits(texts)],
+            yield pd.Series([b for texts in slices(batch) for b in model.bits(texts)],
                             dtype="float64")
 
     return bits(text)
@@ -213,14 +215,15 @@ def token_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.count("*").alias("n")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     scale = F.log10(F.lit(total["n"] + 0.1 * (total["v"] + 1)))
-    frequent = F.broadcast(counts.where(F.col("n") * FREQUENT > total["n"]))
+    frequent = F.broadcast(settle(counts.orderBy(F.desc("n"), "token").limit(FREQUENT)))
     own = ["doc_id", "text_key"]
-    lookup = F.when(F.col("n").isNull(), F.col("token")).otherwise(
-        F.concat_ws(" ", F.lit(""), *own))
+    lookup = F.when(F.col("n").isNull(), F.col("token"))
+    spread = F.coalesce("rare", F.concat_ws(" ", F.lit(""), *own))
     tokens = (token_rows(docs).join(frequent, "token", "left").groupBy(*own, lookup.alias("rare"))
               .agg(F.count("*").alias("times"), F.count("n").alias("found"),
                    F.sum(F.log10(F.col("n") + 0.1)).alias("sum"),
-                   F.sum((F.col("token") == END).cast("long")).alias("ends")))
+                   F.sum((F.col("token") == END).cast("long")).alias("ends"))
+              .withColumn("rare", spread))
     rare = counts.select(F.col("token").alias("rare"), "n")
     each = tokens.join(rare, "rare", "left")
     known = F.when(F.col("found") > 0, F.col("found")).otherwise(
