@@ -24,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from carelog.llm.common import read_corpus
 
@@ -31,7 +32,7 @@ SPACE = "▁"
 """Stands for a blank in the vocabulary; a text starts with an extra one."""
 
 MODEL_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 """Words a Python worker remembers, the first it meets; frequent words are among them."""
 
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -229,7 +230,7 @@ class PieceEncoder:
         return ids, ends[np.append(0, np.cumsum(n_words))]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 22) -> Iterator[list[str]]:
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[list[str]]:
     """Successive texts, null as empty, in lists of about ``max_bytes``; no text is cut."""
     part, size = [], 0
     for text in texts:
@@ -259,23 +260,6 @@ def decode_ids(flat: np.ndarray, ends: np.ndarray, table: list[bytes]) -> list[s
             .removeprefix(" ") for start, end in pairwise(ends.tolist())]
 
 
-def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ``ids`` of a text, without begin and end marks, and the text ``decoded`` from them."""
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, table = worker_encoder(vocabulary), vocabulary.decoder()
-        for texts in batches:
-            parts = []
-            for part in text_slices(texts):
-                flat, ends = encoder.encode(part)
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                     pa.array(decode_ids(flat, ends, table), pa.string())], ["ids", "decoded"]))
-            yield pa.concat_arrays(parts)
-
-    return tokens(text)
-
-
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of a list of ids."""
     @F.arrow_udf("string")
@@ -289,11 +273,30 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return texts(ids)
 
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id",
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ("doc_id",),
              text: str = "text") -> DataFrame:
-    """Each document's id, its token ``ids`` and the text ``decoded`` from them."""
-    return docs.select(docs[id_col].alias(id_col), encode_and_decode(docs[text], vocabulary)
-                       .alias("t")).select(id_col, "t.ids", "t.decoded")
+    """The columns ``keep`` of each document, its ``ids`` and the text ``decoded`` from them.
+
+    Results leave the task slice by slice, so its memory does not grow with a batch of texts.
+    """
+    chosen = docs.select(*keep, docs[text]).toDF(*[f"c{k}" for k in range(len(keep) + 1)])
+    names = [*chosen.columns[:-1], "ids", "decoded"]
+    schema = StructType(chosen.schema.fields[:-1]).add("ids", ArrayType(IntegerType())).add(
+        "decoded", StringType())
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = worker_encoder(vocabulary), vocabulary.decoder()
+        for batch in batches:
+            done = 0
+            for part in text_slices(batch.column(len(keep))):
+                flat, ends = encoder.encode(part)
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+                decoded = pa.array(decode_ids(flat, ends, table), pa.string())
+                own = [batch.column(k).slice(done, len(part)) for k in range(len(keep))]
+                done += len(part)
+                yield pa.RecordBatch.from_arrays([*own, ids, decoded], names)
+
+    return chosen.mapInArrow(tokens, schema).toDF(*keep, "ids", "decoded")
 
 
 def tokenized_digests(docs: DataFrame, model_dir: str | None = None) -> DataFrame:
