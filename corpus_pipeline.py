@@ -42,10 +42,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Token ids of each document, and whether decoding them gives its text back."""
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"],
                                                      pieces.MODEL_FILE))
-    tokens = docs.select("doc_id", "lang", "source", "text", pieces.encode_and_decode(
-        docs["text"], vocabulary).alias("tokens"))
-    return tokens.select("doc_id", "lang", "source", "tokens.ids", (
-        F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    tokens = pieces.tokenize(docs, vocabulary, keep=("doc_id", "lang", "source", "text"))
+    return tokens.select("doc_id", "lang", "source", "ids", (
+        F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [
