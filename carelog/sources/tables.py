@@ -21,16 +21,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one clinic table under ``root`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
-
-
-class ClinicTables:
-    """Lazy accessors for the clinic tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
