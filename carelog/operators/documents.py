@@ -177,15 +177,20 @@ NESTED_LEAST_COMMON_AGES_SQL = reports.LEAST_COMMON_AGES_SQL.replace(
 def nested_patients_per_room(patient_docs: DataFrame) -> DataFrame:
     """Distinct documents per embedded room id (null is a group), largest first.
 
-    Each document contributes each of its rooms once (``array_distinct`` on the
-    embedded room), so the count is a count of documents.  Extracting the field
-    from the array (``activities.room``) lets the scan read only the room.
+    Each document marks one entry per room id, so adding up the marks counts
+    documents in a single shuffle, also where a document spells a room's name
+    in several ways.  Extracting the field from the array (``activities.room``)
+    lets the scan read only the room.
     """
-    rooms = F.array_distinct(F.col("activities.room"))
-    per_doc = patient_docs.select("patient_id", F.explode(rooms).alias("room"))
-    counts = (per_doc.groupBy(F.col("room.room_id").alias("room_id"))
-              .agg(F.min("room.room_name").alias("room_name"),
-                   F.countDistinct("patient_id").alias("patient_count")))
+    per_doc = patient_docs.select(
+        F.sort_array(F.array_distinct("activities.room")).alias("rooms"))
+    marked = F.transform("rooms", lambda room, i: F.struct(
+        room["room_id"].alias("room_id"), room["room_name"].alias("room_name"),
+        ((i == 0) | ~F.get("rooms", i - 1)["room_id"].eqNullSafe(room["room_id"]))
+        .cast("bigint").alias("is_first")))
+    counts = (per_doc.select(F.inline(marked)).groupBy("room_id")
+              .agg(F.min("room_name").alias("room_name"),
+                   F.sum("is_first").alias("patient_count")))
     return counts.orderBy(F.desc("patient_count"), F.asc_nulls_last("room_id"))
 
 
