@@ -10,6 +10,7 @@ is stopped and rerun.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ PATIENT_CONFLICTS = "patient_conflicts"
 PATIENT_CHANGES = "patient_changes"
 BENCHMARK_REPORT = "benchmark_report"
 QUALITY_REPORT = "quality_report"
+REJECTED = "rejected_rows"
 
 STORE_SCHEMAS = dict(schemas.TABLES)
 STORE_SCHEMAS[QUARANTINE] = schemas.QUARANTINE
@@ -30,6 +32,7 @@ STORE_SCHEMAS[PATIENT_CONFLICTS] = schemas.PATIENTS
 STORE_SCHEMAS[PATIENT_CHANGES] = schemas.PATIENT_CHANGES
 STORE_SCHEMAS[BENCHMARK_REPORT] = schemas.BENCHMARK_REPORT
 STORE_SCHEMAS[QUALITY_REPORT] = schemas.QUALITY_REPORT
+STORE_SCHEMAS[REJECTED] = schemas.REJECTED
 
 
 def open_store(spark: SparkSession, root: str) -> ClinicStore:
@@ -85,7 +88,7 @@ def export_json_records(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_benchmark_report(store: ClinicStore, samples: DataFrame) -> DataFrame:
-    store.replace(BENCHMARK_REPORT, latency.benchmark_report(samples).coalesce(1))
+    store.replace(BENCHMARK_REPORT, latency.benchmark_report(samples))
     return store.read(BENCHMARK_REPORT).orderBy("query")
 
 
@@ -97,8 +100,8 @@ def write_quality_report(store: ClinicStore, tables: dict[str, DataFrame]) -> Da
 def write_patient_registry(store: ClinicStore, patients: DataFrame) -> DataFrame:
     """Clean registry rows; all rows of conflicting ids go to the conflicts table."""
     clean, conflicts = quality.dedupe_patient_registry(patients)
-    store.replace(PATIENT_CONFLICTS, conflicts)
-    store.replace("patients", clean)
+    store.commit([(table, "replace", store.stage(table, df, count=False)[0], None, None, None)
+                  for table, df in ((PATIENT_CONFLICTS, conflicts), ("patients", clean))])
     return store.read("patients")
 
 
@@ -167,11 +170,14 @@ def resume_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFram
     that key exists, the work is done and its rows are returned.  Otherwise the
     rows are numbered from the committed log only (abandoned attempts are
     invisible), so the ids equal those of an uninterrupted run; the quarantine
-    and the log rows are staged and then committed together.
+    and the log rows are staged and then committed together.  A different batch
+    that contains an appended file is refused with :class:`AlreadyLoaded`.
     """
     files = batch_files(sheet_rows)
     key = batch_key(files)
     if not store.is_committed(key, "activity_log"):
+        if store.loaded_files(files):
+            raise AlreadyLoaded(f"files already appended: {store.loaded_files(files)[:5]}")
         flagged = _flagged_batch(store, sheet_rows)
         q_attempt, _ = store.stage(QUARANTINE, flagged.where(F.col("reason").isNotNull()),
                                    count=False)
@@ -190,7 +196,8 @@ def upsert_patients(store: ClinicStore, incoming: DataFrame) -> DataFrame:
     Incoming ids with conflicting rows go to the conflicts table and leave the
     stored rows untouched.  The merged registry, with a ``change`` column
     (inserted, updated or unchanged), is written to the changes table and the
-    registry is replaced by it; returns the changes table.
+    registry is replaced by it; returns the changes table.  One commit publishes
+    all three tables, so a stopped merge leaves nothing behind.
     """
     clean, conflicts = quality.dedupe_patient_registry(incoming)
     stored = store.read("patients")
@@ -204,15 +211,37 @@ def upsert_patients(store: ClinicStore, incoming: DataFrame) -> DataFrame:
         .otherwise("updated").alias("change"))
     kept = stored.join(clean.select("patient_id"), "patient_id", "left_anti").withColumn(
         "change", F.lit("unchanged"))
-    store.replace(PATIENT_CHANGES, kept.unionByName(arriving))
-    store.append(PATIENT_CONFLICTS, conflicts)
-    changes = store.read(PATIENT_CHANGES)
-    store.replace("patients", changes.drop("change"))
+    changed, _ = store.stage(PATIENT_CHANGES, kept.unionByName(arriving), count=False)
+    changes = store.read_parts(PATIENT_CHANGES, [changed])
+    refused, _ = store.stage(PATIENT_CONFLICTS, conflicts, count=False)
+    registry, _ = store.stage("patients", changes.drop("change"), count=False)
+    store.commit([(PATIENT_CHANGES, "replace", changed, None, None, None),
+                  (PATIENT_CONFLICTS, "append", refused, None, None, None),
+                  ("patients", "replace", registry, None, None, None)])
     return changes
 
 
 # ---------------------------------------------------------------- whole load
 
+def _not_stored(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(new, clashing): rows whose key is not stored, and rows whose key is stored with other values.
+
+    Rows equal to a stored one (nulls equal) are in neither part.
+    """
+    same = [F.col(f"given.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in stored.columns]
+    unseen = rows.select(*stored.columns).alias("given").join(stored.alias("stored"), same,
+                                                              "left_anti")
+    keys = stored.select(key)
+    return unseen.join(keys, key, "left_anti"), unseen.join(keys, key, "left_semi")
+
+
+def _rejected(table: str, rows: DataFrame, reason: str) -> DataFrame:
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(table).alias("table_name"),
+                       F.col(schemas.PRIMARY_KEYS[table]).alias("key_value"),
+                       record.alias("record"), F.lit(reason).alias("reason"))
+
+
 def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
                 activity_log: DataFrame, room_status_log: DataFrame,
                 sheet_rows: DataFrame) -> DataFrame:
@@ -221,10 +250,15 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
     * patients: distinct rows of ids with exactly one distinct row; the other
       ids' rows are rejected;
     * rooms: rows whose room_id occurs once; the others are rejected;
-    * activity_log: the existing rows plus the sheet rows that pass the
+    * activity_log: the given rows plus the sheet rows that pass the
       quarantine rules against the loaded patients and rooms;
     * room_status_log: all rows;
-    * patient and room documents built from the loaded tables.
+    * patient and room documents built from all stored tables.
+
+    A store that already holds data is extended: rows equal to a stored one are
+    skipped, and rows whose key is stored with other values are rejected.
+    Rejected rows are kept with their reason in the rejected rows table, faulty
+    sheet rows in the quarantine.
 
     The inputs' quality report (keys, references, nulls, lengths) and the
     fault check of every sheet row are computed before the first write, and the
@@ -236,21 +270,33 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
     files = batch_files(sheet_rows)
     if store.loaded_files(files):
         raise AlreadyLoaded(f"files already loaded: {store.loaded_files(files)[:5]}")
-    key = batch_key(files)
+    key = f"clinic-{batch_key(files)}"
 
-    clean_patients, patient_conflicts = quality.dedupe_patient_registry(patients)
+    clean_patients, bad_patients = quality.dedupe_patient_registry(patients)
     room_rows = rooms.groupBy("room_id").agg(F.count(F.lit(1)).alias("_n"))
     clean_rooms = rooms.join(room_rows.where(F.col("_n") == 1), "room_id", "left_semi")
     bad_rooms = rooms.join(room_rows.where(F.col("_n") > 1), "room_id", "left_semi")
-
-    clean_patients = clean_patients.persist()
-    clean_rooms = clean_rooms.persist()
-    flagged = ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows), clean_patients,
-                          clean_rooms).persist()
+    rejected = [_rejected("patients", bad_patients, "conflicting_rows"),
+                _rejected("rooms", bad_rooms, "repeated_key")]
+
+    given = {"patients": clean_patients, "rooms": clean_rooms, "activity_log": activity_log,
+             "room_status_log": room_status_log}
+    stored = {name: store.read(name) for name in given}
+    new = {}
+    for name, rows in given.items():
+        if store.exists(name):
+            rows, clashing = _not_stored(rows, stored[name], schemas.PRIMARY_KEYS[name])
+            rejected.append(_rejected(name, clashing, "stored_with_other_values"))
+        new[name] = rows.select(*stored[name].columns)
+    new["patients"], new["rooms"] = new["patients"].persist(), new["rooms"].persist()
+
+    flagged = ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows),
+                                 stored["patients"].union(new["patients"]),
+                                 stored["rooms"].union(new["rooms"])).persist()
     accepted = flagged.where(F.col("reason").isNull()).drop("reason")
-    new_rows = ingest.number_rows(accepted, ingest.max_log_id(activity_log)).select(
+    log_ids = stored["activity_log"].select("log_id").union(activity_log.select("log_id"))
+    numbered = ingest.number_rows(accepted, ingest.max_log_id(log_ids)).select(
         "log_id", *ingest.ACTIVITY_COLUMNS)
-    full_log = activity_log.select(*schemas.ACTIVITY_LOG.fieldNames()).unionByName(new_rows)
     quarantined = flagged.where(F.col("reason").isNotNull()).select(*ingest.ORIGIN, "reason")
     inputs = {"patients": patients, "rooms": rooms, "activity_log": activity_log,
               "room_status_log": room_status_log}
@@ -260,29 +306,28 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
 
     staged, counts = [], {}
 
-    def stage(table, df, output=None, kind="append"):
-        attempt, rows = store.stage(table, df)
-        staged.append((table, kind, attempt, key, None, rows))
-        if output:
-            counts[output] = rows
-        return store.read_parts(table, [attempt])
-
-    loaded_patients = stage("patients", clean_patients, "patients")
-    loaded_rooms = stage("rooms", clean_rooms, "rooms")
-    loaded_log = stage("activity_log", full_log, "activity_log")
-    loaded_status = stage("room_status_log", room_status_log, "room_status_log")
-    quarantine_rows = stage(QUARANTINE, quarantined).count()
-    conflict_rows = stage(PATIENT_CONFLICTS, patient_conflicts).count()
-    stage("patient_docs", documents.nest_patient_activities(loaded_patients, loaded_log,
-                                                            loaded_rooms),
+    def stage(table, df, output, kind="append"):
+        """Write one output; returns what its table will hold."""
+        attempt, counts[output] = store.stage(table, df)
+        staged.append((table, kind, attempt, key, None, counts[output]))
+        return store.read_parts(table, [*store.visible_parts(table), attempt])
+
+    all_patients = stage("patients", new["patients"], "patients")
+    all_rooms = stage("rooms", new["rooms"], "rooms")
+    full_log = stage("activity_log", new["activity_log"].unionByName(numbered), "activity_log")
+    full_status = stage("room_status_log", new["room_status_log"], "room_status_log")
+    stage("patient_docs", documents.nest_patient_activities(all_patients, full_log, all_rooms),
           "patient_documents", kind="replace")
-    stage("room_docs", documents.nest_room_statuses(loaded_rooms, loaded_status),
+    stage("room_docs", documents.nest_room_statuses(all_rooms, full_status),
           "room_documents", kind="replace")
-    stage(QUALITY_REPORT, report, kind="replace")
-    counts["rejected"] = quarantine_rows + conflict_rows + bad_rooms.count()
+    stage(QUARANTINE, quarantined, "quarantined")
+    stage(REJECTED, reduce(DataFrame.unionByName, rejected), "rejected")
+    stage(QUALITY_REPORT, report, "report", kind="replace")
+    counts["rejected"] += counts.pop("quarantined")
+    del counts["report"]
     # One commit makes the whole load visible at once, with its files marked loaded.
     store.commit(staged + [store.load_record(key, files)])
-    for df in (clean_patients, clean_rooms, flagged):
+    for df in (new["patients"], new["rooms"], flagged):
         df.unpersist()
     return _counts(store.spark, "output", counts)
 

@@ -143,6 +143,14 @@ QUARANTINE = T.StructType([
     T.StructField("reason", TEXT),
 ])
 
+# Rows that a load left out, as JSON, with their key and the reason.
+REJECTED = T.StructType([
+    T.StructField("table_name", TEXT),
+    T.StructField("key_value", LONG),
+    T.StructField("record", TEXT),
+    T.StructField("reason", TEXT),
+])
+
 BENCHMARK_REPORT = T.StructType(
     [T.StructField("query", TEXT)]
     + [T.StructField(f"{engine}_{stat}", T.DoubleType())

@@ -4,6 +4,7 @@ and a stopped batch load ends like an uninterrupted one."""
 import json
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,50 @@ def test_load_clinic_counts_and_refusal(spark):
                           t["room_status_log"], sheets)
 
 
+def test_load_clinic_extends_a_store(spark):
+    # Clinic tables and sheet rows made up for the test.
+    store = fresh_store(spark)
+    log = "log_id long, patient_id long, room_id long, event_time timestamp_ntz, activity string"
+    at = datetime(2024, 3, 1, 9, 30)
+    rooms = spark.createDataFrame([(1, "Caja"), (2, "Lab"), (2, "Otra")], schemas.ROOMS)
+    activity = spark.createDataFrame([(1, 1, 1, at, "Pago"), (2, 1, None, None, None)], log)
+    status = spark.createDataFrame([(1, 1, at, "Libre")], schemas.ROOM_STATUS_LOG)
+
+    def load(patients, file, activity=activity):
+        sheet = spark.createDataFrame([(file, 1, "2024-03-02 10:00:00", "1", "1", "Pago")],
+                                      schemas.TABLES["activity_sheet_rows"])
+        return {r.output: r.row_count for r in loads.load_clinic(
+            store, spark.createDataFrame(patients, schemas.PATIENTS), rooms, activity, status,
+            sheet).collect()}
+
+    first = load([(1, 30, "Otro"), (2, 1, None), (2, 2, None)], "a.xlsx")
+    assert first == {"patients": 1, "rooms": 1, "activity_log": 3, "room_status_log": 1,
+                     "patient_documents": 1, "room_documents": 1, "rejected": 4}
+    clash = activity.union(spark.createDataFrame([(3, 1, 1, at, "Otra")], log))
+    second = load([(1, 31, "Otro"), (3, 8, None)], "b.xlsx", clash)
+    assert second == {"patients": 1, "rooms": 0, "activity_log": 1, "room_status_log": 0,
+                      "patient_documents": 2, "room_documents": 1, "rejected": 4}
+    assert sorted(spark_rows(store.read("patients"))) == [(1, 30, "Otro"), (3, 8, None)]
+    assert sorted(r.log_id for r in store.read("activity_log").collect()) == [1, 2, 3, 4]
+    refused = [(r.table_name, r.key_value, r.reason) for r in store.read(loads.REJECTED).collect()]
+    assert sorted(refused) == sorted(
+        [("patients", 2, "conflicting_rows")] * 2 + [("rooms", 2, "repeated_key")] * 4
+        + [("patients", 1, "stored_with_other_values"),
+           ("activity_log", 3, "stored_with_other_values")])
+
+
+def test_resume_refuses_overlapping_batches(spark):
+    root = data_root("sf0.001")
+    store = seeded_store(spark, root)
+    sheets = read_table(spark, root, "activity_sheet_rows")
+    loads.resume_activity_batch(store, sheets)
+    stored = store.read("activity_log").count()
+    more = sheets.unionByName(sheets.limit(3).withColumn("source_file", F.lit("new.xlsx")))
+    with pytest.raises(AlreadyLoaded):
+        loads.resume_activity_batch(store, more)
+    assert store.read("activity_log").count() == stored
+
+
 def test_upsert_patients(spark):
     # Registry rows made up for the test.
     store = fresh_store(spark)
