@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelog.operators import approx, documents, lateness, reports, visits
+from carelog.operators import approx, documents, lateness, occupancy, reports, visits
 from carelog.sources.tables import read_table
 
 
@@ -163,3 +163,7 @@ def late_rows_per_room_month(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits.patient_visits(read_table(spark, root, "activity_log"))
+
+
+def room_occupancy_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.room_occupancy_timeline(read_table(spark, root, "room_status_log"))

@@ -155,3 +155,13 @@ def test_unnest_inverts_nest(clinic):
     enriched = documents.enrich_room_names(log, rooms).select(
         "patient_id", "event_time", "activity", "room_id", "room_name")
     assert sorted(rows(flat)) == sorted(rows(enriched))
+
+
+def test_room_spelt_two_ways_in_one_document_counts_once(spark):
+    # Patient documents made up for the test.
+    docs = spark.createDataFrame([
+        (1, [(None, None, (5, "Caja")), (None, None, (5, "CAJA")), (None, None, (None, None))]),
+        (2, [(None, None, (5, None)), (None, None, None)]), (3, []), (4, None),
+    ], "patient_id long, activities array<struct<event_time: timestamp_ntz, activity: string, "
+       "room: struct<room_id: long, room_name: string>>>")
+    assert rows(documents.nested_patients_per_room(docs)) == [(5, "CAJA", 2), (None, None, 2)]

@@ -66,3 +66,10 @@ def test_room_catalog_is_broadcast(spark):
 def test_room_names_are_broadcast_to_the_log(spark):
     text = plan(jobs.enrich_room_names(spark, data_root("sf0.01")))
     assert "BroadcastHashJoin LeftOuter" in text and "SortMergeJoin" not in text
+
+
+def test_document_rooms_take_one_shuffle(spark):
+    root = data_root("sf0.01")
+    counted = jobs.nested_busiest_rooms(spark, root)
+    assert counted._jdf.queryExecution().executedPlan().toString().count(
+        "Exchange hashpartitioning") == 1
