@@ -26,17 +26,28 @@ def _stack(rows: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- keys
 
-def key_counts(df: DataFrame, key: str) -> DataFrame:
-    """(key_value, row_count) for key values held by two or more rows, or null."""
-    return (df.groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .where((F.col("row_count") > 1) | F.col("key_value").isNull()))
+def key_counts(df: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+    """(key_value, row_count) for key values of ``df`` held by two or more rows, or null.
+
+    Rows of ``stored`` count too, so a key that is already stored is reported.
+    """
+    found = df.select(F.col(key).alias("key_value"), F.lit(True).alias("_given"))
+    if stored is not None:
+        found = found.union(stored.select(key, F.lit(False)))
+    return (found.groupBy("key_value")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.max("_given").alias("_given"))
+            .where(F.col("_given") & ((F.col("row_count") > 1) | F.col("key_value").isNull()))
+            .drop("_given"))
 
 
-def check_primary_key(tables: Tables, keys: Mapping[str, str] = schemas.PRIMARY_KEYS) -> DataFrame:
-    """Duplicated or null key values of every keyed table present in ``tables``."""
-    parts = [key_counts(tables[name], key).select(F.lit(name).alias("table_name"), "key_value",
-                                                  "row_count")
+def check_primary_key(tables: Tables, keys: Mapping[str, str] = schemas.PRIMARY_KEYS,
+                      stored: Tables | None = None) -> DataFrame:
+    """Duplicated or null key values of every keyed table present in ``tables``.
+
+    With ``stored`` tables, keys that these hold already are duplicates as well.
+    """
+    parts = [key_counts(tables[name], key, (stored or {}).get(name)).select(
+                 F.lit(name).alias("table_name"), "key_value", "row_count")
              for name, key in keys.items() if name in tables]
     return _stack(parts)
 

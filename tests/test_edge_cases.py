@@ -165,3 +165,13 @@ def test_room_spelt_two_ways_in_one_document_counts_once(spark):
     ], "patient_id long, activities array<struct<event_time: timestamp_ntz, activity: string, "
        "room: struct<room_id: long, room_name: string>>>")
     assert rows(documents.nested_patients_per_room(docs)) == [(5, "CAJA", 2), (None, None, 2)]
+
+
+def test_primary_key_check_sees_stored_rows(spark):
+    # Catalog rows made up for the test.
+    new = spark.createDataFrame([(1, "Caja"), (2, "Lab"), (None, "Sala")], schemas.ROOMS)
+    stored = spark.createDataFrame([(2, "Lab"), (3, "Rayos"), (3, "Rayos")], schemas.ROOMS)
+    assert sorted(rows(quality.check_primary_key({"rooms": new})), key=str) == [
+        ("rooms", None, 1)]
+    assert sorted(rows(quality.check_primary_key({"rooms": new}, stored={"rooms": stored})),
+                  key=str) == [("rooms", 2, 2), ("rooms", None, 1)]
