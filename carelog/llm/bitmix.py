@@ -14,6 +14,7 @@ Without training texts every bit has probability one half.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,8 +42,11 @@ RATE = 0.004
 STEPS = 24
 """Intervals of the mixed prediction in the refinement table."""
 
+KNOWN_STRETCHES = 2_000_000
+"""A task stops remembering costs of further stretches beyond so many; it works them out anew."""
+
 FREQUENT = 100_000
-"""So many of the most frequent tokens are sent to all executors."""
+"""So many of the most frequent spellings of tokens are sent to all executors."""
 END = "\n"
 """Stands for the end of a text, which no word can equal."""
 
@@ -158,17 +162,45 @@ class BitMixture:
                     cells += (RATE * 20 * miss / np.sqrt(often)).astype(np.float32)
                     np.clip(cells, -12, 12, out=cells)
 
-    def bits(self, texts: list[str]) -> np.ndarray:
-        """Bits needed for each text and its end."""
-        value, first = stretches(texts)
-        distinct, place = np.unique(value, return_inverse=True)
-        cost = np.zeros(len(distinct))
-        for start in range(0, len(distinct), 1 << 18):
-            part = distinct[start:start + (1 << 18)]
+    def costs(self, value: np.ndarray) -> np.ndarray:
+        """Bits needed for the last byte of each stretch."""
+        cost = np.zeros(len(value))
+        for start in range(0, len(value), 1 << 18):
+            part = value[start:start + (1 << 18)]
             for bit in range(8):
                 _, _, logit, cell, ones = self.predict(part, bit)
                 chance = self.chance(logit, cell)
                 cost[start:start + len(part)] -= np.log2(np.where(ones == 1, chance, 1 - chance))
+        return cost
+
+
+class TextScorer:
+    """Scores texts by a finished model and remembers the costs of stretches it has met."""
+
+    def __init__(self, model: BitMixture):
+        self.model = model
+        self.known = np.full(1, -1, dtype=np.int64)
+        self.cost = np.zeros(1)
+
+    def stretch_costs(self, distinct: np.ndarray) -> np.ndarray:
+        """Costs of distinct, sorted stretches."""
+        spot = np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)
+        new = self.known[spot] != distinct
+        cost = self.cost[spot]
+        cost[new] = self.model.costs(distinct[new])
+        if len(self.known) < KNOWN_STRETCHES:
+            place = np.searchsorted(self.known, distinct[new])
+            self.known = np.insert(self.known, place, distinct[new])
+            self.cost = np.insert(self.cost, place, cost[new])
+        return cost
+
+    def bits(self, texts: list[str]) -> np.ndarray:
+        """Bits needed for each text and its end."""
+        value, first = stretches(texts)
+        place, distinct = pd.factorize(value)
+        order = np.argsort(distinct)
+        cost = np.empty(len(distinct))
+        cost[order] = self.stretch_costs(distinct[order])
         return np.add.reduceat(cost[place], first)
 
 
@@ -190,39 +222,48 @@ def text_bits(text: Column, model: BitMixture) -> Column:
     """The bits that the model needs for a text and its end."""
     @F.pandas_udf("double")
     def bits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = TextScorer(model)
         for batch in batches:
-            yield pd.Series([b for texts in slices(batch) for b in model.bits(texts)],
+            yield pd.Series([b for texts in slices(batch) for b in scorer.bits(texts)],
                             dtype="float64")
 
     return bits(text)
 
 
 def token_rows(docs: DataFrame) -> DataFrame:
-    """One row per token of ``text``: its words, A-Z lower-cased, and its end."""
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_append(split_words(lowered), F.lit(END))
-    return docs.select(*[c for c in docs.columns if c != "text"], F.explode(words).alias("token"))
+    """One row per token of ``text``: its words as they are spelt, and its end."""
+    words = F.array_append(split_words(F.col("text")), F.lit(END))
+    return docs.select(*[c for c in docs.columns if c != "text"],
+                       F.explode(words).alias("spelling"))
+
+
+def lowered(spelling: str) -> Column:
+    return F.translate(spelling, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def token_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Token counts and log-likelihood under smoothed token frequencies of ``training``.
 
-    One row for each distinct ``doc_id`` and ``text_key``.  Frequent tokens are looked up where
-    the text is; only rare ones are moved to their counts.  Each copy of a row has one end, whose
-    number divides the sums.
+    One row for each distinct ``doc_id`` and ``text_key``.  Tokens are words with A-Z lower-cased.
+    Frequent spellings are looked up where the text is; only rare ones are lower-cased there and
+    moved to their counts.  Each copy of a row has one end, whose number divides the sums.
     """
-    counts = settle(token_rows(training.select("text")).groupBy("token").agg(
-        F.count("*").alias("n")))
+    spellings = settle(token_rows(training.select("text")).groupBy("spelling").agg(
+        F.count("*").alias("times")))
+    counts = settle(spellings.groupBy(lowered("spelling").alias("token")).agg(
+        F.sum("times").alias("n")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     scale = F.log10(F.lit(total["n"] + 0.1 * (total["v"] + 1)))
-    frequent = F.broadcast(settle(counts.orderBy(F.desc("n"), "token").limit(FREQUENT)))
+    common = spellings.orderBy(F.desc("times"), "spelling").limit(FREQUENT)
+    frequent = F.broadcast(settle(common.join(counts, lowered("spelling") == F.col("token"))
+                                  .select("spelling", "n")))
     own = ["doc_id", "text_key"]
-    lookup = F.when(F.col("n").isNull(), F.col("token"))
+    lookup = F.when(F.col("n").isNull(), lowered("spelling"))
     spread = F.coalesce("rare", F.concat_ws(" ", F.lit(""), *own))
-    tokens = (token_rows(docs).join(frequent, "token", "left").groupBy(*own, lookup.alias("rare"))
+    tokens = (token_rows(docs).join(frequent, "spelling", "left").groupBy(*own, lookup.alias("rare"))
               .agg(F.count("*").alias("times"), F.count("n").alias("found"),
                    F.sum(F.log10(F.col("n") + 0.1)).alias("sum"),
-                   F.sum((F.col("token") == END).cast("long")).alias("ends"))
+                   F.sum((F.col("spelling") == END).cast("long")).alias("ends"))
               .withColumn("rare", spread))
     rare = counts.select(F.col("token").alias("rare"), "n")
     each = tokens.join(rare, "rare", "left")
