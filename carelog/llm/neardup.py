@@ -77,7 +77,7 @@ def forest(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     while len(rest) > 1:
         group, front, rest = [rest[0]], [rest[0]], rest[1:]
         while front and len(rest):
-            near = np.bitwise_count(rest ^ front.pop()) <= max_bits
+            near = np.bitwise_count((rest ^ front.pop()).view(np.uint64)) <= max_bits
             if near.any():
                 found = rest[near]
                 group.extend(found)

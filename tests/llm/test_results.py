@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -68,6 +69,14 @@ def test_chunks_lose_no_link(spark):
         assert len(roots) == len(values) - 2
 
 
+def test_sign_bit_counts_as_one_bit():
+    values = np.array([0, 1 - (1 << 63), 1 << 20, (1 << 20) + 6 - (1 << 63)], dtype=np.int64)
+    assert {frozenset(link) for link in neardup.forest(values[:2], 2)} == {frozenset(
+        int(v) for v in values[:2])}
+    assert len(neardup.forest(values[2:], 3)) == 1
+    assert neardup.forest(values[2:], 2) == []
+
+
 def test_passages_are_found_word_by_word(spark):
     item = " ".join(f"t{k}" for k in range(20))
     texts = [f"a b {item} c", " ".join(item.split()[3:16]), " ".join(item.split()[3:15]), "T1, t2!"]
