@@ -6,8 +6,9 @@ was removed: if the entity stands near most occurrences of the word in the whole
 the word tells which entity is meant.  The pointwise information between both, over all
 documents, measures this.  Words beyond the limits are reported, and removed, like the entities.
 
-Null and empty texts hold nothing.  Positions count code points, ends are exclusive.  Several
-copies of one passage count as one piece of evidence.  Repeated rows get equal results.
+Null and empty texts hold nothing.  Positions count code points, ends are exclusive.  Copies of a
+whole text count as one piece of evidence; a passage that different texts share counts in each of
+them.  Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ where the last match ended, and never given back."""
 REACH = 80
 """Characters on either side of an entity whose words are its neighbours."""
 MIN_EVIDENCE = 3
-"""Different passages in which a word must stand near the same entity."""
+"""Different texts in which a word must stand near the same entity."""
 MIN_SHARE = 0.5
-"""Share of a word's occurrences that must be near the entity."""
+"""Share of the different texts with a word that must have it near the entity."""
 MIN_BITS = 5.0
 """Information, in bits, that the word must give about the entity."""
 
@@ -125,9 +126,8 @@ def word_rows(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, id_col: str, text: str) -> DataFrame:
     """``entity``, ``term`` and ``bits`` for the words that reveal an entity."""
-    evidence = (found.select(F.explode("mentions").alias("m"))
-                .select("m.entity", F.xxhash64("m.terms").alias("passage"),
-                        F.explode("m.terms").alias("term")).distinct())
+    evidence = (found.select("text_key", F.explode("mentions").alias("m"))
+                .select("text_key", "m.entity", F.explode("m.terms").alias("term")).distinct())
     near = settle(evidence.groupBy("entity", "term").agg(F.count("*").alias("n_near"))
                   .where(F.col("n_near") >= MIN_EVIDENCE))
     terms = settle(near.select("term").distinct())
@@ -135,7 +135,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, id_col: str, text: str)
     counts = reduce(DataFrame.union, [
         words.join(part, "term").distinct().groupBy("term").agg(F.count("*").alias("n_texts"))
         for part in in_passes(terms)])
-    entities = found.select(F.explode("mentions").alias("m")).select("m.entity").groupBy(
+    entities = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity")).groupBy(
         "entity").agg(F.count("*").alias("n_entity"))
     total = found.agg(F.count("*").alias("n")).first()["n"]
     share = F.least(F.col("n_near") / F.col("n_texts"), F.lit(1.0))
