@@ -109,11 +109,15 @@ def entity_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[found(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
-def neighbours(text: Column, span: Column) -> Column:
-    """The whole words of at least three letters within reach of a span."""
+def neighbours(spaced: Column, span: Column) -> Column:
+    """The whole words of at least three letters within reach of a span.
+
+    ``spaced`` is the text between two spaces.  One character beyond the reach is read on either
+    side, so the outermost piece is empty unless a word is cut there.
+    """
     first = F.greatest(span.start - REACH, F.lit(0))
-    before = F.split(F.substring(text, first + 1, span.start - first), TERM_GAP, -1)
-    after = F.split(F.substring(text, span.end + 1, F.lit(REACH)), TERM_GAP, -1)
+    before = F.split(F.substring(spaced, first + 1, span.start - first + 1), TERM_GAP, -1)
+    after = F.split(F.substring(spaced, span.end + 2, F.lit(REACH + 1)), TERM_GAP, -1)
     inner = F.concat(F.slice(before, 2, F.size(before)),
                      F.slice(after, 1, F.greatest(F.size(after) - 1, F.lit(0))))
     return F.array_distinct(F.filter(inner, lambda word: F.length(word) >= 3))
@@ -151,9 +155,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     Spans of revealing words have the kind ``term`` and follow the entities that start with them.
     """
     value = F.coalesce(F.col("text"), F.lit(""))
-    mentions = F.transform("spans", lambda s: F.struct(
-        F.substring(value, s.start + 1, s.end - s.start).alias("entity"),
-        neighbours(value, s).alias("terms")))
+    mentions = let(F.concat(F.lit(" "), value, F.lit(" ")), lambda spaced: F.transform(
+        "spans", lambda s: F.struct(
+            F.substring(spaced, s.start + 2, s.end - s.start).alias("entity"),
+            neighbours(spaced, s).alias("terms"))))
     found = settle(docs.select(docs[id_col].alias("doc_id"), docs[text].alias("text"),
                                entity_spans(docs[text]).alias("spans"))
                    .select("doc_id", F.xxhash64("text").alias("text_key"), "spans",
