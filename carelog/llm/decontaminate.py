@@ -6,6 +6,10 @@ holds document, position and the words around it.  The lists of both words, move
 offsets in the item, are intersected, and the stored surroundings confirm the whole phrase.
 Because every window contains its rarest word, no occurrence is missed.
 
+The same postings show edited passages: two indexed words of an item that stand near each other in
+the right order, though not in an unchanged phrase.  They are listed, but do not count as hits.
+An edit that replaces the indexed words themselves hides the passage.
+
 Null and empty texts have no words and match nothing.  Items with fewer than 13 words are one
 window.  Items without an id mark words as hit but are not listed.  Repeated documents are all
 reported, repeated items count once.
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from carelog.llm.common import in_passes, let, read_corpus, settle
 
 WINDOW = 13
+SLOP = 3
+"""Words by which an edited passage may be longer or shorter between two indexed words."""
 MAX_SHARE = 20
 """A document is contaminated if at least one word in this many is hit."""
 
@@ -119,7 +125,11 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW,
 
     Returns ``doc_id``, ``text_key`` (a hash of the text), ``item_id``, ``first`` and ``last``.
     """
-    aligned, pairs = aligned_postings(word_table(docs, id_col, text), items, width, item_col, text)
+    return phrases(*aligned_postings(word_table(docs, id_col, text), items, width, item_col, text),
+                   width)
+
+
+def phrases(aligned: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     second = aligned.select("doc_id", "text_key", "item", "shift", F.col("q").alias("q2"))
     whole = F.col("left") + F.col("right") + 1 >= F.least(F.lit(width), F.col("length"))
     spot = ["text_key", "item", "shift", "q2"]
@@ -131,22 +141,28 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW,
         (F.col("pos") + F.col("right")).alias("last")).distinct()
 
 
-def proximity_matches(docs: DataFrame, items: DataFrame, slop: int = 3, width: int = WINDOW,
+def proximity_matches(docs: DataFrame, items: DataFrame, slop: int = SLOP, width: int = WINDOW,
                       id_col: str = "doc_id", item_col: str = "item_id",
                       text: str = "text") -> DataFrame:
     """Places where two key words of an item stand in order, up to ``slop`` words out of place.
 
-    These show edited passages that no longer match as phrases.  Columns as in
+    These show edited passages too, which no longer match as phrases.  Columns as in
     ``phrase_matches``; a place covers both key words.
     """
     aligned, _ = aligned_postings(word_table(docs, id_col, text), items, width, item_col, text)
-    by_place = Window.partitionBy("doc_id", "text_key", "item").orderBy("pos", "q")
-    near = aligned.select("*", F.lag("q").over(by_place).alias("last_q"),
-                          F.lag("pos").over(by_place).alias("last_pos"))
-    drift = F.abs(F.col("shift") - (F.col("last_pos") - F.col("last_q")))
-    return near.where((F.col("q") > F.col("last_q")) & (F.col("q") - F.col("last_q") < width)
-                      & drift.between(1, slop)).select(
-        "doc_id", "text_key", "item_id", F.col("last_pos").alias("first"),
+    return proximities(aligned, slop, width)
+
+
+def proximities(aligned: DataFrame, slop: int, width: int) -> DataFrame:
+    """Each posting is compared with all that stand less than ``width + slop`` words before it."""
+    ahead = (Window.partitionBy("doc_id", "text_key", "item").orderBy("pos")
+             .rangeBetween(1 - width - slop, -1))
+    near = aligned.select("doc_id", "text_key", "item_id", "q", "pos", "shift", F.collect_list(
+        F.struct("q", "pos")).over(ahead).alias("earlier"))
+    fitting = F.filter("earlier", lambda e: (F.col("q") - e.q).between(1, width - 1)
+                       & (F.abs(F.col("shift") - (e.pos - e.q)) <= slop))
+    return near.select("doc_id", "text_key", "item_id", F.explode(fitting).alias("e"), "pos").select(
+        "doc_id", "text_key", "item_id", F.col("e.pos").alias("first"),
         F.col("pos").alias("last")).distinct()
 
 
@@ -160,25 +176,38 @@ def covered_words(spans: Column) -> Column:
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW,
                   id_col: str = "doc_id", item_col: str = "item_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", slop: int | None = None) -> DataFrame:
     """For every document: words, words hit, the items found in it and the verdict.
 
-    ``text_key``, a hash of the text, tells documents apart that share an id or have none.
+    ``text_key``, a hash of the text, tells documents apart that share an id or have none.  With a
+    ``slop``, ``near_items`` lists the items of which only edited passages are found.
     """
-    found = (phrase_matches(docs, items, width, id_col, item_col, text)
-             .groupBy("doc_id", "text_key").agg(
-                 covered_words(F.collect_list(F.struct("first", "last"))).alias("n_hit"),
-                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    found = settle(found).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"),
-                                 "n_hit", "items")
+    aligned, pairs = aligned_postings(word_table(docs, id_col, text), items, width, item_col, text)
+    aligned = settle(aligned)
+    item = F.col("item_id").cast("string")
+    matches = phrases(aligned, pairs, width).select(
+        "doc_id", "text_key", F.struct("first", "last").alias("span"), item.alias("item"),
+        F.lit(None).cast("string").alias("near"))
+    if slop is not None:
+        none = F.lit(None)
+        matches = matches.union(proximities(aligned, slop, width).select(
+            "doc_id", "text_key", none, none, item).distinct())
+    found = settle(matches.groupBy("doc_id", "text_key").agg(
+        covered_words(F.collect_list("span")).alias("n_hit"),
+        F.sort_array(F.collect_set("item")).alias("items"),
+        F.sort_array(F.collect_set("near")).alias("near")))
+    found = found.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"),
+                         "n_hit", "items", F.array_except("near", "items").alias("near"))
     counted = word_table(docs, id_col, text).select(
         "doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    none = F.array().cast("array<string>")
+    near_items = [] if slop is None else [F.coalesce("near", none).alias("near_items")]
     return counted.join(found, same, "left").select(
         F.col("doc_id").alias(id_col), "text_key", "n_words", hit.alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        ((hit > 0) & (MAX_SHARE * hit >= F.col("n_words"))).alias("contaminated"))
+        F.coalesce("items", none).alias("items"),
+        ((hit > 0) & (MAX_SHARE * hit >= F.col("n_words"))).alias("contaminated"), *near_items)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW,
@@ -195,9 +224,13 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW,
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """Benchmark contamination of all documents, with a digest of the items found in each."""
+    """Benchmark contamination of all documents, with a digest of the items found in each.
+
+    ``near_items`` names the items of which a document holds only edited passages.
+    """
     found = contamination(read_corpus(spark, root, "documents"),
-                          read_corpus(spark, root, "benchmark"))
+                          read_corpus(spark, root, "benchmark"), slop=SLOP)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+        F.array_join("near_items", ",").alias("near_items"))
