@@ -39,6 +39,17 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def broadcast_within(df: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
+    """Mark a settled table of plain columns for broadcast if its values take few enough bytes.
+
+    A larger one is returned as it is, and the planner shuffles both sides of its join.
+    """
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) if kind in ("string", "binary")
+                else F.lit(0) for name, kind in df.dtypes), F.lit(16 * len(df.columns)))
+    total = df.agg(F.coalesce(F.sum(size.cast("long")), F.lit(0))).first()[0]
+    return F.broadcast(df) if total <= max_bytes else df
+
+
 def in_passes(terms: DataFrame, size: int = TERMS_PER_PASS) -> list[DataFrame]:
     """``terms`` dealt into tables of about ``size`` rows, each marked for broadcast."""
     passes = -(-terms.count() // size) or 1
