@@ -78,7 +78,7 @@ def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
     while start < len(text):
         gap = WORD_GAP.search(text, start + PART_CHARS)
         end = gap.start() if gap else len(text)
-        parts.append(np.array(encoding.encode(text[start:end], allowed_special="all"), "<u4"))
+        parts.append(encoding.encode_to_numpy(text[start:end], allowed_special="all"))
         start = end
     return np.concatenate(parts) if parts else np.empty(0, "<u4")
 
@@ -153,9 +153,10 @@ class SequencePacker:
                 best = int(np.where(fits, product, -1).argmax())
                 size = int(demands[best, 0])
             else:
-                heads = [self.head(example, room) for example in self.waiting]
-                best = int(np.argmax(heads))
-                size = heads[best]
+                free = demands[:, 0] - demands[:, 2]
+                heads = np.minimum(np.minimum(demands[:, 0], room[0]), free + room[2])
+                best = int(heads.argmax())
+                size = int(heads[best])
                 if not size:
                     break
             before = demands[best].copy()
