@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelog.operators import approx, documents, lateness, occupancy, reports, visits
+from carelog.operators import approx, documents, flow, lateness, occupancy, reports, visits
 from carelog.sources.tables import read_table
 
 
@@ -167,3 +167,24 @@ def patient_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def room_occupancy_timeline(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.room_occupancy_timeline(read_table(spark, root, "room_status_log"))
+
+
+def activity_by_room_status(spark: SparkSession, root: str) -> DataFrame:
+    return flow.activity_by_room_status(read_table(spark, root, "activity_log"),
+                                        read_table(spark, root, "room_status_log"))
+
+
+def patient_room_moves(spark: SparkSession, root: str) -> DataFrame:
+    return flow.patient_room_moves(read_table(spark, root, "activity_log"))
+
+
+def room_stay_times(spark: SparkSession, root: str) -> DataFrame:
+    return flow.room_stay_times(read_table(spark, root, "activity_log"))
+
+
+def peak_room_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return flow.peak_room_occupancy(read_table(spark, root, "activity_log"))
+
+
+def patient_return_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return flow.patient_return_cohorts(read_table(spark, root, "activity_log"))
