@@ -57,11 +57,18 @@ def _empty(element: T.DataType) -> F.Column:
     return F.array().cast(T.ArrayType(element))
 
 
+def one_row_per(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row per key: the least of its rows by the given columns, nulls first."""
+    least = df.groupBy(key).agg(F.min(F.struct(*columns)).alias("_least"))
+    return least.select(key, "_least.*")
+
+
 def nest_patient_activities(patients: DataFrame, activity_log: DataFrame,
                             rooms: DataFrame) -> DataFrame:
-    """One document per distinct registry row, activities ordered by log_id.
+    """One document per registered patient, activities ordered by log_id.
 
-    Log rows are grouped once by patient (partial lists per task, merged per
+    Where registry rows of one id differ, the document takes age and gender from the least of
+    them, nulls first.  Log rows are grouped once by patient (partial lists per task, merged per
     patient) and joined once to the registry; a patient without activity gets
     an empty array.  A document holds all of one patient's activities, so its
     size grows with that patient's history: the flat log is the form that
@@ -76,7 +83,7 @@ def nest_patient_activities(patients: DataFrame, activity_log: DataFrame,
     grouped = (enriched.groupBy("patient_id")
                .agg(F.array_sort(F.collect_list(element)).alias("_sorted")))
     activities = F.transform(F.col("_sorted"), lambda e: e.dropFields("log_id"))
-    registry = patients.select("patient_id", "age", "gender").dropDuplicates()
+    registry = one_row_per(patients, "patient_id", "age", "gender")
     docs = registry.join(grouped.select("patient_id", activities.alias("activities")),
                          "patient_id", "left")
     return docs.select(
@@ -85,13 +92,16 @@ def nest_patient_activities(patients: DataFrame, activity_log: DataFrame,
 
 
 def nest_room_statuses(rooms: DataFrame, room_status_log: DataFrame) -> DataFrame:
-    """One document per distinct catalog row, status changes ordered by log_id."""
+    """One document per catalogued room, status changes ordered by log_id.
+
+    A room listed with several names takes the least of them, null first.
+    """
     element = F.struct("log_id", "event_time", "status")
     grouped = (room_status_log.where(F.col("room_id").isNotNull())
                .groupBy("room_id")
                .agg(F.array_sort(F.collect_list(element)).alias("_sorted")))
     statuses = F.transform(F.col("_sorted"), lambda e: e.dropFields("log_id"))
-    docs = reports.catalog_pairs(rooms).join(
+    docs = one_row_per(rooms, "room_id", "room_name").join(
         grouped.select("room_id", statuses.alias("statuses")), "room_id", "left")
     return docs.select("room_id", "room_name",
                        F.coalesce("statuses", _empty(schemas.EMBEDDED_STATUS)).alias("statuses"))
@@ -254,7 +264,8 @@ acts AS (
   FROM activity_log a LEFT JOIN names n ON a.room_id = n.room_id
   WHERE a.patient_id IS NOT NULL GROUP BY a.patient_id)
 SELECT p.patient_id, p.age, p.gender, COALESCE(acts.activities, []) AS activities
-FROM (SELECT DISTINCT patient_id, age, gender FROM patients) p
+FROM (SELECT patient_id, age, gender FROM patients QUALIFY ROW_NUMBER() OVER (
+        PARTITION BY patient_id ORDER BY age NULLS FIRST, gender NULLS FIRST) = 1) p
 LEFT JOIN acts ON p.patient_id = acts.patient_id
 """
 
@@ -264,7 +275,9 @@ WITH s AS (
                        ORDER BY log_id) AS statuses
   FROM room_status_log WHERE room_id IS NOT NULL GROUP BY room_id)
 SELECT r.room_id, r.room_name, COALESCE(s.statuses, []) AS statuses
-FROM (SELECT DISTINCT room_id, room_name FROM rooms) r LEFT JOIN s ON r.room_id = s.room_id
+FROM (SELECT room_id, room_name FROM rooms QUALIFY ROW_NUMBER() OVER (
+        PARTITION BY room_id ORDER BY room_name NULLS FIRST) = 1) r
+LEFT JOIN s ON r.room_id = s.room_id
 """
 
 

@@ -342,10 +342,9 @@ APPEND_TABLES_SQL = "\nUNION ALL\n".join(
     for name in schemas.FLAT_TABLES)
 
 REPLACE_DOCUMENTS_SQL = """
-SELECT 'patient_docs' AS collection, COUNT(*) AS row_count
-FROM (SELECT DISTINCT patient_id, age, gender FROM patients) p
+SELECT 'patient_docs' AS collection, COUNT(DISTINCT patient_id) AS row_count FROM patients
 UNION ALL
-SELECT 'room_docs', COUNT(*) FROM (SELECT DISTINCT room_id, room_name FROM rooms) r
+SELECT 'room_docs', COUNT(DISTINCT room_id) FROM rooms
 """
 
 _CLEAN_PATIENT_IDS = ("SELECT patient_id FROM (SELECT DISTINCT patient_id, age, gender FROM "

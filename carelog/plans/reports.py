@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelog.operators import approx, documents, flow, lateness, occupancy, reports, visits
+from carelog.operators import (
+    approx,
+    documents,
+    flow,
+    lateness,
+    models,
+    occupancy,
+    reports,
+    visits,
+)
 from carelog.sources.tables import read_table
 
 
@@ -188,3 +197,9 @@ def peak_room_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_return_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return flow.patient_return_cohorts(read_table(spark, root, "activity_log"))
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    return models.compare_models(read_table(spark, root, "patients"),
+                                 read_table(spark, root, "activity_log"),
+                                 read_table(spark, root, "rooms"))

@@ -66,8 +66,8 @@ def test_replace_documents_hides_old_content(spark):
     small = t["patients"].limit(3)
     second = {r.collection: r.row_count for r in loads.replace_documents(
         store, small, t["activity_log"], t["rooms"].limit(2), t["room_status_log"]).collect()}
-    assert first["patient_docs"] == t["patients"].dropDuplicates().count()
-    assert second == {"patient_docs": small.dropDuplicates().count(), "room_docs": 2}
+    assert first["patient_docs"] == t["patients"].select("patient_id").distinct().count()
+    assert second == {"patient_docs": small.select("patient_id").distinct().count(), "room_docs": 2}
     assert store.read("patient_docs").count() == second["patient_docs"]
     assert snapshot.count() == first["patient_docs"]
     empty = spark.createDataFrame([], schemas.PATIENTS)
