@@ -85,20 +85,24 @@ FROM s WHERE engine IN ('sql', 'document') GROUP BY query
 """
 
 
-def winner(side: DataFrame, first: str = "sql", second: str = "document") -> DataFrame:
-    """Engine with the lower mean and ``100 * (slower - faster) / slower``; null engine on a tie."""
+def with_winner(side: DataFrame, first: str = "sql", second: str = "document") -> DataFrame:
+    """Add the engine with the lower mean and ``100 * (slower - faster) / slower``.
+
+    The engine is null on a tie; both are null where one engine has no mean.
+    """
     a, b = F.col(f"{first}_avg_s"), F.col(f"{second}_avg_s")
     slower, faster = F.greatest(a, b), F.least(a, b)
-    pct = F.when(a == b, F.lit(0.0)).otherwise(
-        F.try_divide(F.lit(100.0) * (slower - faster), slower))
-    return (side.where(a.isNotNull() & b.isNotNull())
-            .select("query",
-                    F.when(a < b, F.lit(first)).when(b < a, F.lit(second)).alias("faster_engine"),
-                    pct.alias("pct_faster")))
+    margin = F.when(a == b, F.lit(0.0)).when(
+        a != b, F.try_divide(F.lit(100.0) * (slower - faster), slower))
+    engine = F.when(a < b, F.lit(first)).when(b < a, F.lit(second))
+    return side.withColumns({"faster_engine": engine, "pct_faster": margin})
 
 
 def latency_winner(samples: DataFrame) -> DataFrame:
-    return winner(latency_side_by_side(samples))
+    """Per query with a mean on both engines: the faster one and its margin."""
+    both = latency_side_by_side(samples).where(
+        "sql_avg_s IS NOT NULL AND document_avg_s IS NOT NULL")
+    return with_winner(both).select("query", "faster_engine", "pct_faster")
 
 
 LATENCY_WINNER_SQL = f"""
@@ -115,8 +119,7 @@ FROM b WHERE sql_avg_s IS NOT NULL AND document_avg_s IS NOT NULL
 
 def benchmark_report(samples: DataFrame) -> DataFrame:
     """Side-by-side statistics plus the faster engine and its margin, ordered by query."""
-    side = latency_side_by_side(samples)
-    return (side.join(winner(side), "query", "left").orderBy("query"))
+    return with_winner(latency_side_by_side(samples)).orderBy("query")
 
 
 BENCHMARK_REPORT_SQL = f"""

@@ -89,21 +89,35 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 
 # ---------------------------------------------------------------- columns
 
-def _per_column_counts(df: DataFrame, table: str, exprs: dict[str, F.Column]) -> DataFrame:
-    """One scan of ``df`` computing every count, unpivoted to one row per column."""
-    wide = df.agg(*[e.alias(c) for c, e in exprs.items()])
-    return wide.unpivot([], list(exprs), "column_name", "violation_count").select(
-        F.lit(table).alias("table_name"), "column_name", "violation_count")
+def column_checks(tables: Tables, required=schemas.REQUIRED_COLUMNS,
+                  limits=schemas.MAX_LENGTHS) -> DataFrame:
+    """(check, table_name, column_name, max_length, violation_count), zeros included.
+
+    Counts nulls in required columns (``not_null``) and texts over their limit (``max_length``).
+    All counts of a table come from one aggregation over one scan.
+    """
+    counts = {}
+    for table, column in required:
+        counts.setdefault(table, []).append(
+            ("not_null", column, None, F.count_if(F.col(column).isNull())))
+    for table, column, limit in limits:
+        counts.setdefault(table, []).append(
+            ("max_length", column, limit, F.count_if(F.char_length(column) > limit)))
+    parts = []
+    for table, found in counts.items():
+        totals = tables[table].agg(*[count.alias(str(i)) for i, (*_, count) in enumerate(found)])
+        parts.append(totals.select(F.inline(F.array(*[F.struct(
+            F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"), F.lit(limit).cast("int").alias("max_length"),
+            F.col(str(i)).alias("violation_count"))
+            for i, (check, column, limit, _) in enumerate(found)]))))
+    return _stack(parts)
 
 
 def check_not_null(tables: Tables, required=schemas.REQUIRED_COLUMNS) -> DataFrame:
     """Null count of every required column, zeros included."""
-    parts = []
-    for table in dict.fromkeys(t for t, _ in required):
-        cols = [c for t, c in required if t == table]
-        parts.append(_per_column_counts(
-            tables[table], table, {c: F.count_if(F.col(c).isNull()) for c in cols}))
-    return _stack(parts)
+    return column_checks(tables, required, ()).select("table_name", "column_name",
+                                                      "violation_count")
 
 
 CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
@@ -113,13 +127,7 @@ CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
 
 def check_max_length(tables: Tables, limits=schemas.MAX_LENGTHS) -> DataFrame:
     """Count of values longer than the declared limit, in code points, nothing trimmed."""
-    parts = []
-    for table, column, limit in limits:
-        counts = _per_column_counts(tables[table], table,
-                                    {column: F.count_if(F.char_length(column) > limit)})
-        parts.append(counts.select("table_name", "column_name",
-                                   F.lit(limit).alias("max_length"), "violation_count"))
-    return _stack(parts)
+    return column_checks(tables, (), limits).drop("check")
 
 
 CHECK_MAX_LENGTH_SQL = "\nUNION ALL\n".join(
@@ -151,10 +159,7 @@ def validate_clinic_tables(tables: Tables) -> DataFrame:
         parts.append(bad.agg(F.count(F.lit(1)).alias("violation_count")).select(
             F.lit("foreign_key").alias("check"), F.lit(child).alias("table_name"),
             F.lit(column).alias("column_name"), "violation_count"))
-    parts.append(check_not_null(tables).select(F.lit("not_null").alias("check"), "table_name",
-                                               "column_name", "violation_count"))
-    parts.append(check_max_length(tables).select(F.lit("max_length").alias("check"),
-                                                 "table_name", "column_name", "violation_count"))
+    parts.append(column_checks(tables).drop("max_length"))
     return _stack(parts)
 
 

@@ -288,14 +288,21 @@ GROUP BY 1, 2
 
 
 def patient_activity_summary(activity_log: DataFrame) -> DataFrame:
-    """Per patient id in the log: rows, distinct rooms and days, first and last time."""
-    return (activity_log.where(F.col("patient_id").isNotNull())
-            .groupBy("patient_id")
-            .agg(_row_count().alias("activity_count"),
+    """Per patient id in the log: rows, distinct rooms and days, first and last time.
+
+    Rows are added up per patient, room and day first, so distinct counts see few rows, also for a
+    patient who holds a large part of the log.
+    """
+    visits = (activity_log.where(F.col("patient_id").isNotNull())
+              .groupBy("patient_id", "room_id", F.to_date("event_time").alias("day"))
+              .agg(_row_count().alias("rows"), F.min("event_time").alias("first_time"),
+                   F.max("event_time").alias("last_time")))
+    return (visits.groupBy("patient_id")
+            .agg(F.sum("rows").alias("activity_count"),
                  F.countDistinct("room_id").alias("room_count"),
-                 F.countDistinct(F.to_date("event_time")).alias("day_count"),
-                 F.min("event_time").alias("first_time"),
-                 F.max("event_time").alias("last_time")))
+                 F.countDistinct("day").alias("day_count"),
+                 F.min("first_time").alias("first_time"),
+                 F.max("last_time").alias("last_time")))
 
 
 PATIENT_ACTIVITY_SUMMARY_SQL = """

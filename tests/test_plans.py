@@ -6,7 +6,10 @@ import io
 
 import pytest
 
+from carelog import schemas
+from carelog.operators import quality
 from carelog.plans import reports as jobs
+from carelog.sources.tables import read_table
 from tests.conftest import data_root
 
 JVM_ONLY = ["age_band_counts", "gender_counts", "patients_per_room", "busiest_rooms",
@@ -73,3 +76,9 @@ def test_document_rooms_take_one_shuffle(spark):
     counted = jobs.nested_busiest_rooms(spark, root)
     assert counted._jdf.queryExecution().executedPlan().toString().count(
         "Exchange hashpartitioning") == 1
+
+
+def test_column_checks_scan_each_table_once(spark):
+    root = data_root("sf0.01")
+    tables = {name: read_table(spark, root, name) for name in schemas.FLAT_TABLES}
+    assert plan(quality.column_checks(tables)).count("\nLocation: ") == 4

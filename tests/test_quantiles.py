@@ -37,3 +37,11 @@ def test_hot_group_with_ties_and_nulls(spark):
                 min_size=1, max_size=60))
 def test_matches_numpy(spark, rows):
     check(spark, rows, buckets=4)
+
+
+def test_no_join_on_the_group_alone(spark):
+    df = spark.createDataFrame([("hot", float(k)) for k in range(5000)], "g string, v double")
+    found = exact_quantiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("_b#" in line for line in joins)
