@@ -63,6 +63,20 @@ def one_row_per(df: DataFrame, key: str, *columns: str) -> DataFrame:
     return least.select(key, "_least.*")
 
 
+def activities_by_patient(activity_log: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per patient of the log, the activities in order of log_id, each with its room."""
+    enriched = enrich_room_names(activity_log.where(F.col("patient_id").isNotNull()), rooms)
+    element = F.struct(
+        F.col("log_id"),
+        F.col("event_time"),
+        F.col("activity"),
+        F.struct(F.col("room_id"), F.col("room_name")).alias("room"))
+    grouped = (enriched.groupBy("patient_id")
+               .agg(F.array_sort(F.collect_list(element)).alias("_sorted")))
+    activities = F.transform(F.col("_sorted"), lambda e: e.dropFields("log_id"))
+    return grouped.select("patient_id", activities.alias("activities"))
+
+
 def nest_patient_activities(patients: DataFrame, activity_log: DataFrame,
                             rooms: DataFrame) -> DataFrame:
     """One document per registered patient, activities ordered by log_id.
@@ -74,18 +88,8 @@ def nest_patient_activities(patients: DataFrame, activity_log: DataFrame,
     size grows with that patient's history: the flat log is the form that
     scales without bound, the documents are an export of it.
     """
-    enriched = enrich_room_names(activity_log.where(F.col("patient_id").isNotNull()), rooms)
-    element = F.struct(
-        F.col("log_id"),
-        F.col("event_time"),
-        F.col("activity"),
-        F.struct(F.col("room_id"), F.col("room_name")).alias("room"))
-    grouped = (enriched.groupBy("patient_id")
-               .agg(F.array_sort(F.collect_list(element)).alias("_sorted")))
-    activities = F.transform(F.col("_sorted"), lambda e: e.dropFields("log_id"))
     registry = one_row_per(patients, "patient_id", "age", "gender")
-    docs = registry.join(grouped.select("patient_id", activities.alias("activities")),
-                         "patient_id", "left")
+    docs = registry.join(activities_by_patient(activity_log, rooms), "patient_id", "left")
     return docs.select(
         "patient_id", "age", "gender",
         F.coalesce("activities", _empty(schemas.EMBEDDED_ACTIVITY)).alias("activities"))

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelog.functions import integer_cell, trimmed, wall_clock_time
+from carelog.session import shared_dir
 
 ORIGIN = ("source_file", "source_row")
 ACTIVITY_COLUMNS = ("patient_id", "room_id", "event_time", "activity")
 MAX_ACTIVITY_LENGTH = 255
+BLOCK_ROWS = 100_000
 
 # Fault codes, in the order they are checked.
 REASONS = ("bad_time", "bad_patient", "bad_room", "bad_activity", "unknown_patient",
@@ -80,24 +82,24 @@ def accepted_rows(sheet_rows: DataFrame, patients: DataFrame, rooms: DataFrame)
     return flagged.where(F.col("reason").isNull()).drop("reason")
 
 
-def number_rows(accepted: DataFrame, start_after) -> DataFrame:
+def number_rows(accepted: DataFrame, start_after, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``log_id = start_after + n`` for the n-th row in (source_file, source_row) order.
 
-    Row numbers are taken within each file (a sheet holds at most 1,048,576
-    rows, so a file is a bounded group), and each file is offset by the row
-    counts of the files before it, a table with one row per file that the
-    planner broadcasts when small.  The ids are consecutive and independent of
-    how the input is split.
+    Files are cut into blocks of ``block_rows`` sheet rows.  Rows are numbered within their block,
+    and each block is offset by the row counts of the blocks before it, a table with one row per
+    block.  The ids are consecutive and depend neither on the blocks nor on how the input is split.
+    ``accepted`` is read twice, so pass stored or cached rows where they are costly to derive.
     """
-    within = Window.partitionBy("source_file").orderBy("source_row")
-    numbered = accepted.withColumn("_n", F.row_number().over(within))
-    files = accepted.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("source_file",
-                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, "source_file")
+    blocks = accepted.withColumn("_block", F.floor(F.col("source_row") / block_rows))
+    keys = ["source_file", "_block"]
+    numbered = blocks.withColumn("_n", F.row_number().over(
+        Window.partitionBy(*keys).orderBy("source_row")))
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(*keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    return (numbered.join(offsets, keys)
             .withColumn("log_id", (start_after + F.col("_offset") + F.col("_n")).cast("bigint"))
-            .drop("_n", "_offset"))
+            .drop("_n", "_offset", "_block"))
 
 
 def max_log_id(activity_log: DataFrame):
@@ -107,8 +109,13 @@ def max_log_id(activity_log: DataFrame):
 
 def assign_log_ids(sheet_rows: DataFrame, activity_log: DataFrame, patients: DataFrame,
                    rooms: DataFrame) -> DataFrame:
-    """Accepted sheet rows numbered after the highest stored log id."""
-    numbered = number_rows(accepted_rows(sheet_rows, patients, rooms), max_log_id(activity_log))
+    """Accepted sheet rows numbered after the highest stored log id.
+
+    Their origins are kept in the shared work folder first, so sheets are parsed once.
+    """
+    shared_dir(sheet_rows.sparkSession)
+    origins = accepted_rows(sheet_rows, patients, rooms).select(*ORIGIN).checkpoint()
+    numbered = number_rows(origins, max_log_id(activity_log))
     return numbered.select(*ORIGIN, "log_id")
 
 
@@ -126,17 +133,20 @@ def union_activity_batches(activity_log: DataFrame, sheet_rows: DataFrame) -> Da
     return stored.unionByName(new, allowMissingColumns=True).select("batch", *ACTIVITY_COLUMNS)
 
 
-CAST_INTEGER_CELLS_SQL = r"""
-SELECT source_file, source_row,
-       TRY_CAST(NULLIF(regexp_extract(regexp_replace(patient, '^\s+|\s+$', '', 'g'),
-                                      '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS patient_id,
-       TRY_CAST(NULLIF(regexp_extract(regexp_replace(room, '^\s+|\s+$', '', 'g'),
-                                      '^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT) AS room_id
+def integer_sql(cell: str) -> str:
+    """SQL for the 64-bit integer typed in a text cell."""
+    return (rf"TRY_CAST(NULLIF(regexp_extract(regexp_replace({cell}, '^\s+|\s+$', '', 'g'), "
+            r"'^(-?[0-9]+)(\.0+)?$', 1), '') AS BIGINT)")
+
+
+CAST_INTEGER_CELLS_SQL = f"""
+SELECT source_file, source_row, {integer_sql("patient")} AS patient_id,
+       {integer_sql("room")} AS room_id
 FROM activity_sheet_rows
 """
 
 
-_PARSED_SHEETS_SQL = r"""
+PARSED_SHEETS_SQL = r"""
 WITH s AS (
   SELECT source_file, source_row, timestamp AS raw, patient, room, activity,
          regexp_replace(timestamp, '^\s+|\s+$', '', 'g') AS t
@@ -176,17 +186,17 @@ parsed AS (
   FROM f)
 """
 
-NORMALIZE_TIMESTAMPS_SQL = _PARSED_SHEETS_SQL + """
+NORMALIZE_TIMESTAMPS_SQL = PARSED_SHEETS_SQL + """
 SELECT source_file, source_row, raw, event_time FROM parsed
 """
 
-PARSE_ACTIVITY_SHEETS_SQL = _PARSED_SHEETS_SQL + """
+PARSE_ACTIVITY_SHEETS_SQL = PARSED_SHEETS_SQL + """
 SELECT source_file, source_row, patient_id, room_id, event_time, activity FROM parsed
 """
 
 def flagged_sheets_sql(patient_ids: str, room_ids: str) -> str:
     """Parsed sheet rows with their first fault, flagged against the given id queries."""
-    return _PARSED_SHEETS_SQL + rf""",
+    return PARSED_SHEETS_SQL + rf""",
 flagged AS (
   SELECT *, CASE
     WHEN event_time IS NULL THEN 'bad_time'
@@ -224,7 +234,7 @@ NEW_ACTIVITY_ROWS_SQL = _FLAGGED_SHEETS_SQL + """
 SELECT log_id, patient_id, room_id, event_time, activity FROM numbered
 """
 
-UNION_ACTIVITY_BATCHES_SQL = _PARSED_SHEETS_SQL + """
+UNION_ACTIVITY_BATCHES_SQL = PARSED_SHEETS_SQL + """
 SELECT 1 AS batch, patient_id, room_id, event_time, activity FROM activity_log
 UNION ALL
 SELECT 2 AS batch, patient_id, room_id, event_time, activity FROM parsed

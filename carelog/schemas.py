@@ -48,6 +48,29 @@ ACTIVITY_SHEET_ROWS = T.StructType([
     T.StructField("activity", TEXT),
 ])
 
+PATIENT_SHEET_ROWS = T.StructType([
+    T.StructField("source_file", TEXT),
+    T.StructField("source_row", LONG),
+    T.StructField("patient", TEXT),
+    T.StructField("age", TEXT),
+    T.StructField("gender", TEXT),
+])
+
+ROOM_SHEET_ROWS = T.StructType([
+    T.StructField("source_file", TEXT),
+    T.StructField("source_row", LONG),
+    T.StructField("room", TEXT),
+    T.StructField("name", TEXT),
+])
+
+STATUS_SHEET_ROWS = T.StructType([
+    T.StructField("source_file", TEXT),
+    T.StructField("source_row", LONG),
+    T.StructField("timestamp", TEXT),
+    T.StructField("room", TEXT),
+    T.StructField("status", TEXT),
+])
+
 EMBEDDED_ROOM = T.StructType([
     T.StructField("room_id", LONG),
     T.StructField("room_name", TEXT),
@@ -90,6 +113,9 @@ TABLES = {
     "activity_log": ACTIVITY_LOG,
     "room_status_log": ROOM_STATUS_LOG,
     "activity_sheet_rows": ACTIVITY_SHEET_ROWS,
+    "patient_sheet_rows": PATIENT_SHEET_ROWS,
+    "room_sheet_rows": ROOM_SHEET_ROWS,
+    "status_sheet_rows": STATUS_SHEET_ROWS,
     "patient_docs": PATIENT_DOCS,
     "room_docs": ROOM_DOCS,
     "latency_samples": LATENCY_SAMPLES,

@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ("patients", "rooms", "activity_log", "room_status_log", "activity_sheet_rows",
-               "patient_docs", "latency_samples")
+               "patient_docs", "latency_samples", "patient_sheet_rows", "room_sheet_rows",
+               "status_sheet_rows")
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:
