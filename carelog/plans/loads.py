@@ -1,15 +1,13 @@
-"""Jobs that write: table appends, collection replacement, exports, batch loads.
+"""Jobs that write: table appends, collection replacement, exports, registry merges, whole loads.
 
-Every job writes through :class:`carelog.sources.store.ClinicStore` and returns
-what it reads back, so a result always reflects committed data.  Validation
-runs before the first write; a batch whose source files were loaded before is
-refused, and the restartable append produces the same log ids however often it
-is stopped and rerun.
+Every job writes to :class:`carelog.sources.batches.BatchTables` and returns what it reads back, so
+a result always reflects stored data.  Validation runs before the first write, and a batch whose
+source files were loaded before is refused.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +15,28 @@ from pyspark.sql import functions as F
 
 from carelog import schemas
 from carelog.operators import documents, ingest, latency, quality, reports
-from carelog.sources.store import AlreadyLoaded, ClinicStore
+from carelog.plans import sheet_loads
+from carelog.plans.sheet_loads import REFUSED_ROWS, VERSION, current_documents, keep_judged
+from carelog.sources.batches import BatchTables, batch_of
 
-QUARANTINE = "activity_quarantine"
 PATIENT_CONFLICTS = "patient_conflicts"
 PATIENT_CHANGES = "patient_changes"
 BENCHMARK_REPORT = "benchmark_report"
 QUALITY_REPORT = "quality_report"
 REJECTED = "rejected_rows"
 
-STORE_SCHEMAS = dict(schemas.TABLES)
-STORE_SCHEMAS[QUARANTINE] = schemas.QUARANTINE
-STORE_SCHEMAS[PATIENT_CONFLICTS] = schemas.PATIENTS
-STORE_SCHEMAS[PATIENT_CHANGES] = schemas.PATIENT_CHANGES
-STORE_SCHEMAS[BENCHMARK_REPORT] = schemas.BENCHMARK_REPORT
-STORE_SCHEMAS[QUALITY_REPORT] = schemas.QUALITY_REPORT
-STORE_SCHEMAS[REJECTED] = schemas.REJECTED
+TABLES = sheet_loads.TABLES | {
+    PATIENT_CONFLICTS: schemas.PATIENTS,
+    PATIENT_CHANGES: schemas.PATIENT_CHANGES,
+    BENCHMARK_REPORT: schemas.BENCHMARK_REPORT,
+    QUALITY_REPORT: schemas.QUALITY_REPORT,
+    REJECTED: schemas.REJECTED,
+}
 
 
-def open_store(spark: SparkSession, root: str) -> ClinicStore:
-    """A store at ``root`` that knows the clinic tables and the report tables."""
-    return ClinicStore(spark, root, STORE_SCHEMAS)
+def open_store(spark: SparkSession, root: str) -> BatchTables:
+    """The clinic tables and the report tables under ``root``."""
+    return BatchTables(spark, root, TABLES)
 
 
 def _counts(spark: SparkSession, label: str, counts: dict[str, int]) -> DataFrame:
@@ -46,33 +45,33 @@ def _counts(spark: SparkSession, label: str, counts: dict[str, int]) -> DataFram
 
 # ---------------------------------------------------------------- flat tables
 
-def append_tables(store: ClinicStore, tables: dict[str, DataFrame]) -> DataFrame:
+def append_tables(store: BatchTables, tables: dict[str, DataFrame]) -> DataFrame:
     """Append the flat tables by column name, parents before logs; counts read back."""
-    store.create_if_absent(list(schemas.FLAT_TABLES))
-    for name in schemas.FLAT_TABLES:
-        if name in tables:
-            store.append(name, tables[name], count=False)
-    return _counts(store.spark, "table_name",
-                   {name: store.read(name).count() for name in schemas.FLAT_TABLES if name in tables})
+    batch = f"tables-{uuid.uuid4().hex}"
+    given = [name for name in schemas.FLAT_TABLES if name in tables]
+    for name in given:
+        store.write(name, tables[name], batch)
+    return _counts(store.spark, "table_name", {name: store.read(name).count() for name in given})
 
 
 # ---------------------------------------------------------------- documents
 
-def write_patient_documents(store: ClinicStore, patients: DataFrame, activity_log: DataFrame,
+def write_patient_documents(store: BatchTables, patients: DataFrame, activity_log: DataFrame,
                             rooms: DataFrame) -> DataFrame:
-    store.replace("patient_docs", documents.nest_patient_activities(patients, activity_log, rooms))
-    return store.read("patient_docs")
+    docs = documents.nest_patient_activities(patients, activity_log, rooms)
+    store.replace("patient_docs", docs.withColumn(VERSION, F.lit(0)))
+    return current_documents(store)
 
 
-def write_room_documents(store: ClinicStore, rooms: DataFrame,
+def write_room_documents(store: BatchTables, rooms: DataFrame,
                          room_status_log: DataFrame) -> DataFrame:
     store.replace("room_docs", documents.nest_room_statuses(rooms, room_status_log))
     return store.read("room_docs")
 
 
-def replace_documents(store: ClinicStore, patients: DataFrame, activity_log: DataFrame,
+def replace_documents(store: BatchTables, patients: DataFrame, activity_log: DataFrame,
                       rooms: DataFrame, room_status_log: DataFrame) -> DataFrame:
-    """Replace both collections whole; earlier content stays readable until each commit."""
+    """Replace both collections whole; earlier content stays readable until each is complete."""
     patient_docs = write_patient_documents(store, patients, activity_log, rooms)
     room_docs = write_room_documents(store, rooms, room_status_log)
     return _counts(store.spark, "collection",
@@ -87,117 +86,41 @@ def export_json_records(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.text(path).withColumnRenamed("value", "record")
 
 
-def write_benchmark_report(store: ClinicStore, samples: DataFrame) -> DataFrame:
+def write_benchmark_report(store: BatchTables, samples: DataFrame) -> DataFrame:
     store.replace(BENCHMARK_REPORT, latency.benchmark_report(samples))
     return store.read(BENCHMARK_REPORT).orderBy("query")
 
 
-def write_quality_report(store: ClinicStore, tables: dict[str, DataFrame]) -> DataFrame:
+def write_quality_report(store: BatchTables, tables: dict[str, DataFrame]) -> DataFrame:
     store.replace(QUALITY_REPORT, quality.validate_clinic_tables(tables))
     return store.read(QUALITY_REPORT)
 
 
-def write_patient_registry(store: ClinicStore, patients: DataFrame) -> DataFrame:
+def write_patient_registry(store: BatchTables, patients: DataFrame) -> DataFrame:
     """Clean registry rows; all rows of conflicting ids go to the conflicts table."""
     clean, conflicts = quality.dedupe_patient_registry(patients)
-    store.commit([(table, "replace", store.stage(table, df, count=False)[0], None, None, None)
-                  for table, df in ((PATIENT_CONFLICTS, conflicts), ("patients", clean))])
+    store.replace(PATIENT_CONFLICTS, conflicts)
+    store.replace("patients", clean)
     return store.read("patients")
 
 
-def write_quarantine(store: ClinicStore, sheet_rows: DataFrame, patients: DataFrame,
+def write_quarantine(store: BatchTables, sheet_rows: DataFrame, patients: DataFrame,
                      rooms: DataFrame) -> DataFrame:
-    store.replace(QUARANTINE, ingest.quarantine_activity_rows(sheet_rows, patients, rooms))
-    return store.read(QUARANTINE)
-
-
-# ---------------------------------------------------------------- activity batches
-
-def batch_files(sheet_rows: DataFrame) -> list[str]:
-    """Source file names of a batch (a file listing, small by nature)."""
-    return sorted(r[0] for r in sheet_rows.select("source_file").distinct().collect())
-
-
-def batch_key(files: list[str]) -> str:
-    return hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
-
-
-def _flagged_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFrame:
-    flagged = ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows), store.read("patients"),
-                          store.read("rooms"))
-    return flagged.persist()
-
-
-def _numbered(store: ClinicStore, flagged: DataFrame) -> DataFrame:
-    accepted = flagged.where(F.col("reason").isNull()).drop("reason")
-    numbered = ingest.number_rows(accepted, ingest.max_log_id(store.read("activity_log")))
-    return numbered.select("log_id", *ingest.ACTIVITY_COLUMNS)
-
-
-def append_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFrame:
-    """Validate a sheet batch, quarantine its faults and append the accepted rows.
-
-    Refused with :class:`AlreadyLoaded` when any of its files was appended
-    before.  Returns the appended rows.
-    """
-    files = batch_files(sheet_rows)
-    if store.loaded_files(files):
-        raise AlreadyLoaded(f"files already appended: {store.loaded_files(files)[:5]}")
-    key = batch_key(files)
-    flagged = _flagged_batch(store, sheet_rows)
-    new_rows = _numbered(store, flagged).persist()
-    q_attempt, _ = store.stage(QUARANTINE, flagged.where(F.col("reason").isNotNull()), count=False)
-    log_attempt, rows = store.stage("activity_log", new_rows)
-    store.commit([(QUARANTINE, "append", q_attempt, key, None, None),
-                  ("activity_log", "append", log_attempt, key, files, rows)])
-    flagged.unpersist()
-    new_rows.unpersist()
-    return store.read_parts("activity_log", store.batch_parts("activity_log", key))
-
-
-def stage_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> str:
-    """First half of :func:`resume_activity_batch`: write the rows, do not commit."""
-    flagged = _flagged_batch(store, sheet_rows)
-    attempt, _ = store.stage("activity_log", _numbered(store, flagged), count=False)
-    flagged.unpersist()
-    return attempt
-
-
-def resume_activity_batch(store: ClinicStore, sheet_rows: DataFrame) -> DataFrame:
-    """Restartable append: stopped and rerun any number of times, it ends as one clean run.
-
-    The batch key is derived from the batch's file names.  If a commit with
-    that key exists, the work is done and its rows are returned.  Otherwise the
-    rows are numbered from the committed log only (abandoned attempts are
-    invisible), so the ids equal those of an uninterrupted run; the quarantine
-    and the log rows are staged and then committed together.  A different batch
-    that contains an appended file is refused with :class:`AlreadyLoaded`.
-    """
-    files = batch_files(sheet_rows)
-    key = batch_key(files)
-    if not store.is_committed(key, "activity_log"):
-        if store.loaded_files(files):
-            raise AlreadyLoaded(f"files already appended: {store.loaded_files(files)[:5]}")
-        flagged = _flagged_batch(store, sheet_rows)
-        q_attempt, _ = store.stage(QUARANTINE, flagged.where(F.col("reason").isNotNull()),
-                                   count=False)
-        log_attempt, rows = store.stage("activity_log", _numbered(store, flagged))
-        store.commit([(QUARANTINE, "append", q_attempt, key, None, None),
-                      ("activity_log", "append", log_attempt, key, files, rows)])
-        flagged.unpersist()
-    return store.read_parts("activity_log", store.batch_parts("activity_log", key))
+    refused = ingest.quarantine_activity_rows(sheet_rows, patients, rooms)
+    store.replace(REFUSED_ROWS, refused.withColumn("kind", F.lit("activity_log")))
+    return store.read(REFUSED_ROWS).drop("kind")
 
 
 # ---------------------------------------------------------------- registry merge
 
-def upsert_patients(store: ClinicStore, incoming: DataFrame) -> DataFrame:
+def upsert_patients(store: BatchTables, incoming: DataFrame) -> DataFrame:
     """Merge incoming registry rows: new ids are inserted, changed rows replace stored ones.
 
     Incoming ids with conflicting rows go to the conflicts table and leave the
     stored rows untouched.  The merged registry, with a ``change`` column
-    (inserted, updated or unchanged), is written to the changes table and the
-    registry is replaced by it; returns the changes table.  One commit publishes
-    all three tables, so a stopped merge leaves nothing behind.
+    (inserted, updated or unchanged), is written to the changes table and then
+    becomes the registry; returns the changes table.  A merge stopped before
+    that leaves the registry as it was.
     """
     clean, conflicts = quality.dedupe_patient_registry(incoming)
     stored = store.read("patients")
@@ -211,13 +134,10 @@ def upsert_patients(store: ClinicStore, incoming: DataFrame) -> DataFrame:
         .otherwise("updated").alias("change"))
     kept = stored.join(clean.select("patient_id"), "patient_id", "left_anti").withColumn(
         "change", F.lit("unchanged"))
-    changed, _ = store.stage(PATIENT_CHANGES, kept.unionByName(arriving), count=False)
-    changes = store.read_parts(PATIENT_CHANGES, [changed])
-    refused, _ = store.stage(PATIENT_CONFLICTS, conflicts, count=False)
-    registry, _ = store.stage("patients", changes.drop("change"), count=False)
-    store.commit([(PATIENT_CHANGES, "replace", changed, None, None, None),
-                  (PATIENT_CONFLICTS, "append", refused, None, None, None),
-                  ("patients", "replace", registry, None, None, None)])
+    store.replace(PATIENT_CHANGES, kept.unionByName(arriving))
+    store.write(PATIENT_CONFLICTS, conflicts, f"merge-{uuid.uuid4().hex}")
+    changes = store.read(PATIENT_CHANGES)
+    store.replace("patients", changes)
     return changes
 
 
@@ -242,7 +162,7 @@ def _rejected(table: str, rows: DataFrame, reason: str) -> DataFrame:
                        record.alias("record"), F.lit(reason).alias("reason"))
 
 
-def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
+def load_clinic(store: BatchTables, patients: DataFrame, rooms: DataFrame,
                 activity_log: DataFrame, room_status_log: DataFrame,
                 sheet_rows: DataFrame) -> DataFrame:
     """Validate, then load the flat tables and both collections; row count per output.
@@ -262,15 +182,12 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
 
     The inputs' quality report (keys, references, nulls, lengths) and the
     fault check of every sheet row are computed before the first write, and the
-    report is stored with the load.  Every table is staged first and one commit
-    publishes them together, so readers see the whole load or none of it; a
-    stopped load leaves only invisible attempts.  A second load of the same
-    sheet files is refused.
+    report is stored with the load.  A load stopped half-way is run again with
+    the same rows, which replaces what it had written.  A second load of the
+    same sheet files is refused.
     """
-    files = batch_files(sheet_rows)
-    if store.loaded_files(files):
-        raise AlreadyLoaded(f"files already loaded: {store.loaded_files(files)[:5]}")
-    key = f"clinic-{batch_key(files)}"
+    batch = f"clinic-{batch_of(sheet_rows)}"
+    store.refuse_finished(batch, sheet_rows)
 
     clean_patients, bad_patients = quality.dedupe_patient_registry(patients)
     room_rows = rooms.groupBy("room_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -281,54 +198,40 @@ def load_clinic(store: ClinicStore, patients: DataFrame, rooms: DataFrame,
 
     given = {"patients": clean_patients, "rooms": clean_rooms, "activity_log": activity_log,
              "room_status_log": room_status_log}
-    stored = {name: store.read(name) for name in given}
+    stored = {name: store.read(name, without=batch) for name in given}
     new = {}
     for name, rows in given.items():
-        if store.exists(name):
+        if not stored[name].isEmpty():
             rows, clashing = _not_stored(rows, stored[name], schemas.PRIMARY_KEYS[name])
             rejected.append(_rejected(name, clashing, "stored_with_other_values"))
         new[name] = rows.select(*stored[name].columns)
-    new["patients"], new["rooms"] = new["patients"].persist(), new["rooms"].persist()
+    new["patients"], new["rooms"] = keep_judged(new["patients"]), keep_judged(new["rooms"])
 
-    flagged = ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows),
-                                 stored["patients"].union(new["patients"]),
-                                 stored["rooms"].union(new["rooms"])).persist()
-    accepted = flagged.where(F.col("reason").isNull()).drop("reason")
+    flagged = keep_judged(ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows),
+                                             stored["patients"].union(new["patients"]),
+                                             stored["rooms"].union(new["rooms"])))
     log_ids = stored["activity_log"].select("log_id").union(activity_log.select("log_id"))
-    numbered = ingest.number_rows(accepted, ingest.max_log_id(log_ids)).select(
-        "log_id", *ingest.ACTIVITY_COLUMNS)
-    quarantined = flagged.where(F.col("reason").isNotNull()).select(*ingest.ORIGIN, "reason")
-    inputs = {"patients": patients, "rooms": rooms, "activity_log": activity_log,
-              "room_status_log": room_status_log}
-    report = store.spark.createDataFrame(quality.validate_clinic_tables(inputs).collect(),
-                                         schemas.QUALITY_REPORT)
-    flagged.count()
-
-    staged, counts = [], {}
-
-    def stage(table, df, output, kind="append"):
-        """Write one output; returns what its table will hold."""
-        attempt, counts[output] = store.stage(table, df)
-        staged.append((table, kind, attempt, key, None, counts[output]))
-        return store.read_parts(table, [*store.visible_parts(table), attempt])
-
-    all_patients = stage("patients", new["patients"], "patients")
-    all_rooms = stage("rooms", new["rooms"], "rooms")
-    full_log = stage("activity_log", new["activity_log"].unionByName(numbered), "activity_log")
-    full_status = stage("room_status_log", new["room_status_log"], "room_status_log")
-    stage("patient_docs", documents.nest_patient_activities(all_patients, full_log, all_rooms),
-          "patient_documents", kind="replace")
-    stage("room_docs", documents.nest_room_statuses(all_rooms, full_status),
-          "room_documents", kind="replace")
-    stage(QUARANTINE, quarantined, "quarantined")
-    stage(REJECTED, reduce(DataFrame.unionByName, rejected), "rejected")
-    stage(QUALITY_REPORT, report, "report", kind="replace")
-    counts["rejected"] += counts.pop("quarantined")
-    del counts["report"]
-    # One commit makes the whole load visible at once, with its files marked loaded.
-    store.commit(staged + [store.load_record(key, files)])
-    for df in (new["patients"], new["rooms"], flagged):
-        df.unpersist()
+    numbered = ingest.number_rows(flagged.where("reason IS NULL"), ingest.max_log_id(log_ids))
+    new["activity_log"] = new["activity_log"].unionByName(
+        numbered.select("log_id", *ingest.ACTIVITY_COLUMNS))
+    refused = flagged.where("reason IS NOT NULL").withColumn("kind", F.lit("activity_log"))
+    left_out = keep_judged(reduce(DataFrame.unionByName, rejected))
+    report = keep_judged(quality.validate_clinic_tables(
+        {"patients": patients, "rooms": rooms, "activity_log": activity_log,
+         "room_status_log": room_status_log}))
+
+    store.write(REFUSED_ROWS, refused, batch)
+    store.write(REJECTED, left_out, batch)
+    store.replace(QUALITY_REPORT, report)
+    for name in schemas.FLAT_TABLES:
+        store.write(name, new[name], batch)
+    counts = {name: store.read(name, only=batch).count() for name in schemas.FLAT_TABLES}
+    built = replace_documents(store, *(store.read(name) for name in (
+        "patients", "activity_log", "rooms", "room_status_log")))
+    for row in built.collect():
+        counts[row.collection.replace("docs", "documents")] = row.row_count
+    counts["rejected"] = refused.count() + left_out.count()
+    store.finish(batch, sheet_rows)
     return _counts(store.spark, "output", counts)
 
 

@@ -7,14 +7,14 @@ ends like one clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelog import schemas
 from carelog.operators import documents, ingest, sheets
 from carelog.session import shared_dir
-from carelog.sources.batches import BatchTables, KnownFiles, batch_of
+from carelog.sources.batches import BatchTables, batch_of
 
 REFUSED_ROWS = "refused_rows"
 """Refused rows of any sheet: its kind, the row's origin and the reason."""
@@ -23,18 +23,14 @@ REFUSED_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), *schemas.Q
 VERSION = "version"
 """Of a patient's documents the one with the greatest version counts."""
 
-TABLES = {name: schemas.TABLES[name] for name in schemas.FLAT_TABLES} | {
+TABLES = schemas.TABLES | {
     "patient_docs": T.StructType([*schemas.PATIENT_DOCS.fields,
                                   T.StructField(VERSION, T.LongType())]),
     REFUSED_ROWS: REFUSED_SCHEMA,
 }
 
 
-def open_tables(spark: SparkSession, root: str) -> BatchTables:
-    return BatchTables(spark, root, TABLES)
-
-
-def _judged(flagged: DataFrame) -> DataFrame:
+def keep_judged(flagged: DataFrame) -> DataFrame:
     """The rows with their reasons, kept in the shared work folder: sheets are parsed once."""
     shared_dir(flagged.sparkSession)
     return flagged.checkpoint()
@@ -49,7 +45,7 @@ def _append_keys(tables: BatchTables, table: str, sheet_rows: DataFrame, flag) -
     batch = f"{table}-{batch_of(sheet_rows)}"
     if tables.is_finished(batch, sheet_rows):
         return flag(sheet_rows, tables.read(table))
-    flagged = _judged(flag(sheet_rows, tables.read(table, without=batch)))
+    flagged = keep_judged(flag(sheet_rows, tables.read(table, without=batch)))
     _refuse(tables, table, flagged, batch)
     tables.write(table, flagged.where("reason IS NULL"), batch)
     tables.finish(batch, sheet_rows)
@@ -74,7 +70,7 @@ def _append_log(tables: BatchTables, table: str, flagged: DataFrame, batch: str)
     _refuse(tables, table, flagged, batch)
     accepted = flagged.where("reason IS NULL")
     numbered = ingest.number_rows(accepted, ingest.max_log_id(tables.read(table, without=batch)))
-    numbered = _judged(numbered.select(*flagged.columns, "log_id"))
+    numbered = keep_judged(numbered.select(*flagged.columns, "log_id"))
     tables.write(table, numbered, batch)
     return numbered
 
@@ -82,12 +78,11 @@ def _append_log(tables: BatchTables, table: str, flagged: DataFrame, batch: str)
 def append_status_sheets(tables: BatchTables, sheet_rows: DataFrame) -> DataFrame:
     """Append room status changes to their log; every sheet row with its log id or its reason.
 
-    Raises :class:`KnownFiles` if some of the files were appended before.
+    Raises :class:`carelog.sources.batches.AlreadyLoaded` if some of the files were appended before.
     """
     batch = f"statuses-{batch_of(sheet_rows)}"
-    if tables.is_finished(batch, sheet_rows):
-        raise KnownFiles("these files were loaded before")
-    flagged = _judged(sheets.flag_status_sheets(sheet_rows, tables.read("rooms")))
+    tables.refuse_finished(batch, sheet_rows)
+    flagged = keep_judged(sheets.flag_status_sheets(sheet_rows, tables.read("rooms")))
     numbered = _append_log(tables, "room_status_log", flagged, batch)
     tables.finish(batch, sheet_rows)
     refused = flagged.where("reason IS NOT NULL").withColumn("log_id", F.lit(None).cast("long"))
@@ -95,22 +90,44 @@ def append_status_sheets(tables: BatchTables, sheet_rows: DataFrame) -> DataFram
                                                 "status", "reason")
 
 
+def _append_activities(tables: BatchTables, sheet_rows: DataFrame, batch: str) -> None:
+    flagged = keep_judged(ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows),
+                                             tables.read("patients"), tables.read("rooms")))
+    _append_log(tables, "activity_log", flagged, batch)
+
+
+def append_activity_sheets(tables: BatchTables, sheet_rows: DataFrame,
+                           repeat: bool = False) -> DataFrame:
+    """Append the accepted rows of activity sheets to the log; returns what was appended.
+
+    A batch whose files were appended before is refused, unless ``repeat`` asks for what it had
+    appended then.
+    """
+    batch = f"activities-{batch_of(sheet_rows)}"
+    if not repeat:
+        tables.refuse_finished(batch, sheet_rows)
+    if not tables.is_finished(batch, sheet_rows):
+        _append_activities(tables, sheet_rows, batch)
+        tables.finish(batch, sheet_rows)
+    return tables.read("activity_log", only=batch)
+
+
 # ---------------------------------------------------------------- patient documents
 
-def write_documents(tables: BatchTables, batch: str) -> None:
-    """Build the documents of all patients, as the collection's first version."""
+def write_documents(tables: BatchTables) -> None:
+    """Replace the collection by documents of all patients, in their first version."""
     docs = documents.nest_patient_activities(tables.read("patients"), tables.read("activity_log"),
                                              tables.read("rooms"))
-    tables.write("patient_docs", docs.withColumn(VERSION, F.lit(0)), batch)
+    tables.replace("patient_docs", docs.withColumn(VERSION, F.lit(0)))
 
 
-def current_documents(tables: BatchTables, without: str | None = None) -> DataFrame:
+def current_documents(tables: BatchTables) -> DataFrame:
     """One document per patient: the latest version.
 
     Only patients with new activities have later versions.  Those are few, so they are looked up
     beside the collection, which itself isn't shuffled.
     """
-    docs = tables.read("patient_docs", without)
+    docs = tables.read("patient_docs")
     later = (docs.where(F.col(VERSION) > 0).groupBy("patient_id")
              .agg(F.max(VERSION).alias("_latest")))
     return (docs.join(later, "patient_id", "left")
@@ -121,22 +138,19 @@ def current_documents(tables: BatchTables, without: str | None = None) -> DataFr
 def refresh_patient_documents(tables: BatchTables, sheet_rows: DataFrame) -> DataFrame:
     """Append a sheet batch to the activity log and to its patients' documents.
 
-    Only documents of patients with new activities are written, as new versions that appear all at
-    once.  Returns those patients with the numbers of new and of all activities.  A repeated batch
-    changes nothing.
+    Only documents of patients with new activities are built, from their rows of the log, and
+    written as new versions that appear all at once.  Returns those patients with the numbers of
+    new and of all activities.  A repeated batch changes nothing.
     """
-    batch = f"activities-{batch_of(sheet_rows)}"
+    batch = f"documents-{batch_of(sheet_rows)}"
     if not tables.is_finished(batch, sheet_rows):
-        patients, rooms = tables.read("patients"), tables.read("rooms")
-        flagged = _judged(ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows), patients,
-                                             rooms))
-        added = documents.activities_by_patient(_append_log(tables, "activity_log", flagged, batch),
-                                                rooms)
-        docs = current_documents(tables, without=batch).join(
-            added.withColumnRenamed("activities", "_added"), "patient_id")
-        version = ingest.max_log_id(tables.read("activity_log", without=batch)) + 1
-        tables.write("patient_docs", docs.withColumns(
-            {"activities": F.concat("activities", "_added"), VERSION: version}), batch)
+        _append_activities(tables, sheet_rows, batch)
+        log = tables.read("activity_log")
+        touched = tables.read("activity_log", only=batch).select("patient_id").distinct()
+        docs = documents.nest_patient_activities(
+            tables.read("patients").join(touched, "patient_id", "left_semi"),
+            log.join(touched, "patient_id", "left_semi"), tables.read("rooms"))
+        tables.write("patient_docs", docs.withColumn(VERSION, ingest.max_log_id(log)), batch)
         tables.finish(batch, sheet_rows)
     counts = (tables.read("activity_log", only=batch).groupBy("patient_id")
               .agg(F.count(F.lit(1)).alias("added_count")))

@@ -1,9 +1,12 @@
-"""Tables that grow batch by batch, in plain Parquet.
+"""Tables that grow batch by batch or are rebuilt, in plain Parquet.
 
-Every table is partitioned by ``batch``, the load that brought its rows.  Writing a batch replaces
-that partition alone and puts it in place when it is complete, so a load that was stopped, or runs
-again, ends like one that ran once.  The files of a finished load are listed last, in
-``loaded_files``; an anti-join against them tells new files from known ones.
+Rows lie in partitions by ``build`` and ``batch``.  A load writes the partition of its own batch and
+puts it in place when it is complete; run again, it replaces that partition alone.  So a load that
+was stopped is simply repeated and ends like one that ran once.  The files of a finished load are
+listed last, in ``loaded_files``, where later loads look them up.
+
+Replacing a table's whole content starts a new build.  Readers see the old build until the new one
+is complete and listed in ``builds``, and later batches extend the new one.
 
 One load should write at a time.
 """
@@ -11,17 +14,23 @@ One load should write at a time.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH = "batch"
+BUILD, BATCH = "build", "batch"
 LOADED_FILES = "loaded_files"
+BUILDS = "builds"
+FIRST_BUILD = 0
+
+TEXT_COLUMN = {name: T.StructType([T.StructField(column, T.StringType())])
+               for name, column in ((LOADED_FILES, "source_file"), (BUILDS, "table_name"))}
 
 
-class KnownFiles(RuntimeError):
+class AlreadyLoaded(RuntimeError):
     """A load names files that an earlier load brought."""
 
 
@@ -40,48 +49,77 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType]):
         self.spark = spark
         self.root = root
-        self.schemas = {LOADED_FILES: T.StructType([T.StructField("source_file", T.StringType())]),
-                        **schemas}
+        self.schemas = TEXT_COLUMN | dict(schemas)
         self.created = set()
+        self.builds = {}
 
     def _path(self, table: str) -> str:
         path = os.path.join(self.root, table)
         if table not in self.created:
             empty = self.spark.createDataFrame([], self._stored_schema(table))
-            empty.write.mode("ignore").partitionBy(BATCH).parquet(path)
+            empty.write.mode("ignore").partitionBy(BUILD, BATCH).parquet(path)
             self.created.add(table)
         return path
 
     def _stored_schema(self, table: str) -> T.StructType:
-        return T.StructType([*self.schemas[table].fields, T.StructField(BATCH, T.StringType())])
+        return T.StructType([*self.schemas[table].fields, T.StructField(BUILD, T.LongType()),
+                             T.StructField(BATCH, T.StringType())])
+
+    def _all_builds(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema(table)).parquet(self._path(table))
+
+    def _build(self, table: str) -> int:
+        """The table's current build."""
+        if table in TEXT_COLUMN:
+            return FIRST_BUILD
+        if table not in self.builds:
+            listed = self._all_builds(BUILDS).where(F.col("table_name") == table)
+            self.builds[table] = listed.agg(F.max(F.col(BATCH).cast("long"))).first()[0] or FIRST_BUILD
+        return self.builds[table]
 
     def read(self, table: str, without: str | None = None, only: str | None = None) -> DataFrame:
         """The table's rows: all, those of the batch ``only``, or all ``without`` one batch."""
-        rows = self.spark.read.schema(self._stored_schema(table)).parquet(self._path(table))
+        rows = self._all_builds(table).where(F.col(BUILD) == self._build(table))
         if without is not None:
             rows = rows.where(F.col(BATCH) != without)
         if only is not None:
             rows = rows.where(F.col(BATCH) == only)
-        return rows.drop(BATCH)
+        return rows.drop(BUILD, BATCH)
 
     def write(self, table: str, rows: DataFrame, batch: str) -> None:
         """Make these rows, matched by column name, the batch's part of the table."""
+        self._write(table, rows, self._build(table), batch)
+
+    def _write(self, table: str, rows: DataFrame, build: int, batch: str) -> None:
         named = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[table].fields]
-        (rows.select(*named, F.lit(batch).alias(BATCH)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self._path(table)))
+        (rows.select(*named, F.lit(build).alias(BUILD), F.lit(batch).alias(BATCH))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUILD, BATCH).parquet(self._path(table)))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make these rows the table's whole content; readers keep the old one until then."""
+        build = time.time_ns()
+        self._write(table, rows, build, "whole")
+        name = self.spark.createDataFrame([(table,)], TEXT_COLUMN[BUILDS])
+        self._write(BUILDS, name, FIRST_BUILD, str(build))
+        self.builds[table] = build
 
     def is_finished(self, batch: str, rows: DataFrame) -> bool:
         """Whether the load of these rows has finished before.
 
-        Raises :class:`KnownFiles` if another load brought some of their files.
+        Raises :class:`AlreadyLoaded` if another load brought some of their files.
         """
-        files = self.read(LOADED_FILES, without=batch).join(
-            rows.select("source_file").distinct(), "source_file", "left_semi")
-        known = files.first()
+        known = self.read(LOADED_FILES, without=batch).join(
+            rows.select("source_file").distinct(), "source_file", "left_semi").first()
         if known:
-            raise KnownFiles(f"{known.source_file} was loaded before")
+            raise AlreadyLoaded(f"{known.source_file} was loaded before")
         return not self.read(LOADED_FILES, only=batch).isEmpty()
 
+    def refuse_finished(self, batch: str, rows: DataFrame) -> None:
+        """Raise :class:`AlreadyLoaded` if any of these rows' files was loaded before."""
+        if self.is_finished(batch, rows):
+            raise AlreadyLoaded("these files were loaded before")
+
     def finish(self, batch: str, rows: DataFrame) -> None:
         """List the files of these rows as loaded, which ends the load."""
         self.write(LOADED_FILES, rows.select("source_file").distinct(), batch)

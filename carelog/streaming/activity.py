@@ -5,9 +5,8 @@ declared schema).  Exact distinct-patient counts keep the distinct
 (key, patient) pairs in streaming state with ``dropDuplicates`` and no
 watermark, so a row that arrives days late still counts, and a repeated row
 counts once.  The aggregate runs in update mode; each micro-batch's changed
-rows are appended to a changelog table of a :class:`ClinicStore` under the
-batch's id, and a replayed batch (after a restart) finds its commit and is
-skipped, which makes the output exactly once.  The current result is the
+rows become that batch's partition of a changelog table, which a replayed batch
+(after a restart) replaces, so the output is exactly once.  The current result is the
 latest changelog row per key.
 
 State grows with the number of distinct keys; on a cluster use the RocksDB
@@ -29,7 +28,7 @@ from carelog.operators import ingest, reports
 from carelog.operators import latency
 from carelog.operators.latency import DECIMALS
 from carelog.operators.topk import top_k
-from carelog.sources.store import ClinicStore
+from carelog.sources.batches import BatchTables
 
 BATCH_ID = "batch_id"
 
@@ -53,7 +52,7 @@ def _run(writer, work_dir: str, name: str) -> None:
 
 
 class Changelog:
-    """Update-mode output of a streaming aggregate, committed once per micro-batch."""
+    """Update-mode output of a streaming aggregate, one partition per micro-batch."""
 
     def __init__(self, spark: SparkSession, work_dir: str, name: str, schema: T.StructType,
                  keys: Sequence[str]):
@@ -61,14 +60,10 @@ class Changelog:
         self.keys = list(keys)
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
         logged = T.StructType(list(schema.fields) + [T.StructField(BATCH_ID, T.LongType())])
-        self.store = ClinicStore(spark, os.path.join(work_dir, "tables"), {name: logged})
+        self.tables = BatchTables(spark, os.path.join(work_dir, "tables"), {name: logged})
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        key = f"{self.name}:{batch_id}"
-        if self.store.is_committed(key):
-            return
-        self.store.append(self.name, updates.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")),
-                          batch_key=key)
+        self.tables.write(self.name, updates.withColumn(BATCH_ID, F.lit(batch_id)), str(batch_id))
 
     def maintain(self, aggregated: DataFrame, work_dir: str) -> None:
         writer = aggregated.writeStream.outputMode("update").foreachBatch(self.write_batch)
@@ -76,7 +71,7 @@ class Changelog:
 
     def current(self) -> DataFrame:
         """Latest value of every key."""
-        latest = (self.store.read(self.name).groupBy(*self.keys)
+        latest = (self.tables.read(self.name).groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*self.values), BATCH_ID).alias("_v")))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
@@ -184,29 +179,21 @@ def ingest_activity_sheets(spark: SparkSession, landing: str, patients: DataFram
                            max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse and flag arriving sheet rows; (accepted rows, quarantined rows with reasons).
 
-    Each micro-batch is flagged against the static registry and catalog, staged
-    to both tables and committed to both at once under its batch id; a
-    replayed batch finds its commit and is skipped.
+    Each micro-batch is flagged against the static registry and catalog and
+    becomes a partition of both tables, which a replayed batch replaces.
     """
-    store = ClinicStore(spark, os.path.join(work_dir, "tables"),
-                        {ACCEPTED: ACCEPTED_SCHEMA, REJECTED: schemas.QUARANTINE})
+    tables = BatchTables(spark, os.path.join(work_dir, "tables"),
+                         {ACCEPTED: ACCEPTED_SCHEMA, REJECTED: schemas.QUARANTINE})
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"ingest:{batch_id}"
-        if store.is_committed(key):
-            return
         flagged = ingest.flag_faults(ingest.parse_activity_sheets(batch), patients, rooms).persist()
-        entries = []
-        for table, rows in ((REJECTED, flagged.where(F.col("reason").isNotNull())),
-                            (ACCEPTED, flagged.where(F.col("reason").isNull()))):
-            attempt, _ = store.stage(table, rows, count=False)
-            entries.append((table, "append", attempt, key, None, None))
-        store.commit(entries)
+        tables.write(REJECTED, flagged.where("reason IS NOT NULL"), str(batch_id))
+        tables.write(ACCEPTED, flagged.where("reason IS NULL"), str(batch_id))
         flagged.unpersist()
 
     stream = landing_stream(spark, landing, schemas.ACTIVITY_SHEET_ROWS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), work_dir, "ingest_activity_sheets")
-    return store.read(ACCEPTED), store.read(REJECTED)
+    return tables.read(ACCEPTED), tables.read(REJECTED)
 
 
 COPY_ACTIVITY_SQL = "SELECT log_id, patient_id, room_id, event_time, activity FROM activity_log"

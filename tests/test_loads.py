@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from carelog import schemas
 from carelog.operators import documents, ingest, reports
-from carelog.plans import loads
+from carelog.plans import loads, sheet_loads
 from carelog.plans import writes as jobs
-from carelog.sources.store import AlreadyLoaded
+from carelog.sources.batches import AlreadyLoaded, BatchTables
 from carelog.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql, duck_rows, spark_rows
@@ -62,17 +62,17 @@ def test_replace_documents_hides_old_content(spark):
     t = {n: read_table(spark, root, n) for n in schemas.FLAT_TABLES}
     first = {r.collection: r.row_count for r in loads.replace_documents(
         store, t["patients"], t["activity_log"], t["rooms"], t["room_status_log"]).collect()}
-    snapshot = store.read("patient_docs")
+    snapshot = loads.current_documents(store)
     small = t["patients"].limit(3)
     second = {r.collection: r.row_count for r in loads.replace_documents(
         store, small, t["activity_log"], t["rooms"].limit(2), t["room_status_log"]).collect()}
     assert first["patient_docs"] == t["patients"].select("patient_id").distinct().count()
     assert second == {"patient_docs": small.select("patient_id").distinct().count(), "room_docs": 2}
-    assert store.read("patient_docs").count() == second["patient_docs"]
+    assert loads.current_documents(store).count() == second["patient_docs"]
     assert snapshot.count() == first["patient_docs"]
     empty = spark.createDataFrame([], schemas.PATIENTS)
     loads.replace_documents(store, empty, t["activity_log"], t["rooms"], t["room_status_log"])
-    assert store.read("patient_docs").count() == 0
+    assert loads.current_documents(store).count() == 0
 
 
 def test_export_json_records(spark):
@@ -111,25 +111,40 @@ def test_append_batch_and_refuse_repeat(spark):
                                         read_table(spark, root, "patients"),
                                         read_table(spark, root, "rooms"))
     want = sorted(spark_rows(expected))
-    got = loads.append_activity_batch(store, sheets)
+    got = sheet_loads.append_activity_sheets(store, sheets)
     assert sorted(spark_rows(got)) == want
     n_log = duck_rows(root, "SELECT COUNT(*) FROM activity_log")[0][0]
     assert store.read("activity_log").count() == n_log + len(want)
     with pytest.raises(AlreadyLoaded):
-        loads.append_activity_batch(store, sheets)
+        sheet_loads.append_activity_sheets(store, sheets)
     assert store.read("activity_log").count() == n_log + len(want)
 
 
-def test_resume_after_stop_equals_clean_run(spark):
+def stop_after(monkeypatch, writes):
+    """Stop the next load after so many written partitions."""
+    write = BatchTables._write
+    left = iter(range(writes))
+
+    def counted(self, *args):
+        if next(left, None) is None:
+            raise InterruptedError("stopped by the test")
+        write(self, *args)
+
+    monkeypatch.setattr(BatchTables, "_write", counted)
+
+
+def test_resume_after_stop_equals_clean_run(spark, monkeypatch):
     root = data_root("odd")
     sheets = read_table(spark, root, "activity_sheet_rows")
-    clean = sorted(spark_rows(loads.resume_activity_batch(seeded_store(spark, root), sheets)))
-
+    clean = sorted(spark_rows(sheet_loads.append_activity_sheets(seeded_store(spark, root), sheets)))
     store = seeded_store(spark, root)
-    loads.stage_activity_batch(store, sheets)      # stopped before the commit
-    loads.stage_activity_batch(store, sheets)      # and once more
-    first = sorted(spark_rows(loads.resume_activity_batch(store, sheets)))
-    again = sorted(spark_rows(loads.resume_activity_batch(store, sheets)))
+    for writes in range(3):
+        with monkeypatch.context() as patch:
+            stop_after(patch, writes)
+            with pytest.raises(InterruptedError):
+                sheet_loads.append_activity_sheets(store, sheets)
+    first = sorted(spark_rows(sheet_loads.append_activity_sheets(store, sheets, repeat=True)))
+    again = sorted(spark_rows(sheet_loads.append_activity_sheets(store, sheets, repeat=True)))
     assert first == clean == again
     n_log = duck_rows(root, "SELECT COUNT(*) FROM activity_log")[0][0]
     log = store.read("activity_log")
@@ -154,14 +169,14 @@ def test_load_clinic_counts_and_refusal(spark):
     assert out["rooms"] == clean_rooms == out["room_documents"]
     assert out["room_status_log"] == duck_rows(root, "SELECT COUNT(*) FROM room_status_log")[0][0]
     accepted = out["activity_log"] - duck_rows(root, "SELECT COUNT(*) FROM activity_log")[0][0]
-    assert accepted + store.read(loads.QUARANTINE).count() == sheets.count()
+    assert accepted + store.read(loads.REFUSED_ROWS).count() == sheets.count()
     assert store.read(loads.QUALITY_REPORT).count() == 21
     with pytest.raises(AlreadyLoaded):
         loads.load_clinic(store, t["patients"], t["rooms"], t["activity_log"],
                           t["room_status_log"], sheets)
 
 
-def test_load_clinic_extends_a_store(spark):
+def test_load_clinic_extends_a_store(spark, monkeypatch):
     # Clinic tables and sheet rows made up for the test.
     store = fresh_store(spark)
     log = "log_id long, patient_id long, room_id long, event_time timestamp_ntz, activity string"
@@ -177,6 +192,11 @@ def test_load_clinic_extends_a_store(spark):
             store, spark.createDataFrame(patients, schemas.PATIENTS), rooms, activity, status,
             sheet).collect()}
 
+    for writes in (2, 6, 9, 12):
+        with monkeypatch.context() as patch:
+            stop_after(patch, writes)
+            with pytest.raises(InterruptedError):
+                load([(1, 30, "Otro"), (2, 1, None), (2, 2, None)], "a.xlsx")
     first = load([(1, 30, "Otro"), (2, 1, None), (2, 2, None)], "a.xlsx")
     assert first == {"patients": 1, "rooms": 1, "activity_log": 3, "room_status_log": 1,
                      "patient_documents": 1, "room_documents": 1, "rejected": 4}
@@ -197,11 +217,11 @@ def test_resume_refuses_overlapping_batches(spark):
     root = data_root("sf0.001")
     store = seeded_store(spark, root)
     sheets = read_table(spark, root, "activity_sheet_rows")
-    loads.resume_activity_batch(store, sheets)
+    sheet_loads.append_activity_sheets(store, sheets, repeat=True)
     stored = store.read("activity_log").count()
     more = sheets.unionByName(sheets.limit(3).withColumn("source_file", F.lit("new.xlsx")))
     with pytest.raises(AlreadyLoaded):
-        loads.resume_activity_batch(store, more)
+        sheet_loads.append_activity_sheets(store, more, repeat=True)
     assert store.read("activity_log").count() == stored
 
 

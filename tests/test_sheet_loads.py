@@ -8,7 +8,8 @@ import pytest
 from carelog import schemas
 from carelog.operators import documents, ingest, sheets
 from carelog.plans import sheet_loads as loads
-from carelog.sources.batches import BatchTables, KnownFiles
+from carelog.plans.loads import open_store
+from carelog.sources.batches import AlreadyLoaded, BatchTables
 from carelog.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql, duck_rows, spark_rows
@@ -24,7 +25,7 @@ LOADS = {
 
 def new_tables(spark, given=None):
     folder = os.path.join(tempfile.mkdtemp(prefix="carelog-"), "tables")
-    tables = loads.open_tables(spark, folder)
+    tables = open_store(spark, folder)
     for name, rows in (given or {}).items():
         tables.write(name, rows, "given")
     return tables
@@ -47,7 +48,7 @@ def test_loads_match_sql(spark, table, copy):
     assert tables.read(table).count() == total
     assert tables.read(loads.REFUSED_ROWS).count() == rows.count() - added
     if table == "room_status_log":
-        with pytest.raises(KnownFiles):
+        with pytest.raises(AlreadyLoaded):
             load(tables, rows)
     else:
         assert load(tables, rows).where("reason IS NULL").count() == 0
@@ -84,7 +85,7 @@ def clinic(spark):
         "patients": spark.createDataFrame([(1, 30, "Otro"), (2, 4, None), (3, 5, None)],
                                           schemas.PATIENTS),
         "rooms": spark.createDataFrame([(1, "Caja")], schemas.ROOMS), "activity_log": log})
-    loads.write_documents(tables, "given")
+    loads.write_documents(tables)
     return tables
 
 
@@ -142,7 +143,7 @@ def test_stopped_refresh_ends_like_a_clean_one(spark, monkeypatch, writes):
 def test_known_files_in_a_new_batch_are_refused(spark):
     tables, (first, second) = clinic(spark), batches(spark)
     loads.refresh_patient_documents(tables, first)
-    with pytest.raises(KnownFiles):
+    with pytest.raises(AlreadyLoaded):
         loads.refresh_patient_documents(tables, first.union(second))
 
 
