@@ -1,48 +1,34 @@
 """Patient visits: a patient's activity split where the gap between rows is long.
 
 Rows of a patient ordered by (event_time, log_id) form one visit until the gap
-to the previous row exceeds ``gap_minutes``.  A window over each patient would
-put the walk-in placeholder's rows (a tenth of the log) in one task, so the
-windows run over (patient, day) chunks instead: each chunk takes its gaps and
-running visit starts locally, the first row of a chunk looks back to the last
-time of the patient's previous active day through a table with one row per
-(patient, day), and each chunk's visit numbers are offset by the visit starts
-of the chunks before it.  Per-visit figures are ordinary partial aggregates.
+to the previous row exceeds ``gap_minutes``.  Gaps and visit numbers are found
+in blocks of time (:mod:`carelog.operators.sequences`), so the walk-in
+placeholder's rows, a tenth of the log, never sit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelog.operators.sequences import latest_before, running_total
+
 GAP_MINUTES = 120
+BLOCK_SECONDS = 86400
 
 
-def patient_visits(activity_log: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def patient_visits(activity_log: DataFrame, gap_minutes: int = GAP_MINUTES,
+                   block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """(patient_id, visit_number, visit_start, visit_end, activity_count, room_count)."""
-    keys = ["patient_id", "_day"]
-    rows = (activity_log.where(F.col("patient_id").isNotNull() & F.col("event_time").isNotNull())
-            .select("patient_id", "room_id", "event_time", "log_id")
-            .withColumn("_day", F.to_date("event_time")))
-    in_chunk = Window.partitionBy(*keys).orderBy("event_time", "log_id")
-    rows = rows.withColumn("_prev", F.lag("event_time").over(in_chunk))
-
-    by_day = Window.partitionBy("patient_id").orderBy("_day")
-    chunks = (rows.groupBy(*keys).agg(F.max("event_time").alias("_last"))
-              .withColumn("_prev_last", F.lag("_last").over(by_day)))
-    rows = rows.join(chunks.select(*keys, "_prev_last"), keys)
-    prev = F.coalesce("_prev", "_prev_last")
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("event_time"))
-    starts = rows.withColumn(
-        "_start", F.when(prev.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0))
-
-    offsets = (starts.groupBy(*keys).agg(F.sum("_start").alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    numbered = (starts.withColumn("_local", F.sum("_start").over(
-                    in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-                .join(offsets.select(*keys, "_offset"), keys)
-                .withColumn("visit_number", (F.col("_offset") + F.col("_local")).cast("bigint")))
+    rows = (activity_log.where("patient_id IS NOT NULL AND event_time IS NOT NULL")
+            .select("patient_id", "room_id", "event_time", "log_id"))
+    order = ["event_time", "log_id"]
+    seen = latest_before(rows, ["patient_id"], order, F.col("event_time"), "_previous",
+                         block_seconds)
+    gap = F.timestamp_diff("MICROSECOND", F.col("_previous"), F.col("event_time"))
+    starts = seen.withColumn("_starts", F.when(gap <= gap_minutes * 60_000_000, 0).otherwise(1))
+    numbered = running_total(starts, ["patient_id"], order, "_starts", "visit_number",
+                             block_seconds)
     return (numbered.groupBy("patient_id", "visit_number")
             .agg(F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"),
                  F.count(F.lit(1)).alias("activity_count"),
