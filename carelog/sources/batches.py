@@ -50,32 +50,34 @@ class BatchTables:
         self.spark = spark
         self.root = root
         self.schemas = TEXT_COLUMN | dict(schemas)
-        self.created = set()
-        self.builds = {}
+        self.created: set[str] = set()
+        self.builds: dict[str, int] | None = None
 
     def _path(self, table: str) -> str:
-        path = os.path.join(self.root, table)
-        if table not in self.created:
-            empty = self.spark.createDataFrame([], self._stored_schema(table))
-            empty.write.mode("ignore").partitionBy(BUILD, BATCH).parquet(path)
-            self.created.add(table)
-        return path
+        return os.path.join(self.root, table)
 
     def _stored_schema(self, table: str) -> T.StructType:
         return T.StructType([*self.schemas[table].fields, T.StructField(BUILD, T.LongType()),
                              T.StructField(BATCH, T.StringType())])
 
     def _all_builds(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema(table)).parquet(self._path(table))
+        """All stored rows of a table, which is made, empty, unless it is there."""
+        schema = self._stored_schema(table)
+        if table not in self.created:
+            (self.spark.createDataFrame([], schema).write.mode("ignore")
+             .partitionBy(BUILD, BATCH).parquet(self._path(table)))
+            self.created.add(table)
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
     def _build(self, table: str) -> int:
-        """The table's current build."""
+        """The table's current build; those of all tables are looked up once."""
         if table in TEXT_COLUMN:
             return FIRST_BUILD
-        if table not in self.builds:
-            listed = self._all_builds(BUILDS).where(F.col("table_name") == table)
-            self.builds[table] = listed.agg(F.max(F.col(BATCH).cast("long"))).first()[0] or FIRST_BUILD
-        return self.builds[table]
+        if self.builds is None:
+            listed = self._all_builds(BUILDS).groupBy("table_name").agg(
+                F.max(F.col(BATCH).cast("long")))
+            self.builds = dict(map(tuple, listed.collect()))
+        return self.builds.get(table, FIRST_BUILD)
 
     def read(self, table: str, without: str | None = None, only: str | None = None) -> DataFrame:
         """The table's rows: all, those of the batch ``only``, or all ``without`` one batch."""
@@ -98,7 +100,7 @@ class BatchTables:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make these rows the table's whole content; readers keep the old one until then."""
-        build = time.time_ns()
+        build = max(time.time_ns(), self._build(table) + 1)
         self._write(table, rows, build, "whole")
         name = self.spark.createDataFrame([(table,)], TEXT_COLUMN[BUILDS])
         self._write(BUILDS, name, FIRST_BUILD, str(build))
