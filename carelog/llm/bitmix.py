@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.llm.common import bucket_of, read_corpus, settle, split_words
+from carelog.llm.common import bucket_of, in_share, read_corpus, settle, split_words
 from carelog.llm.secrets import slices
 
 ORDERS = 5
@@ -206,9 +206,7 @@ class TextScorer:
 
 def learn_mixture(docs: DataFrame, tuning_texts: int = TUNING_TEXTS) -> BitMixture:
     """A model of the texts in ``docs``; all but the tuning texts fill its tables."""
-    n_texts = docs.count()
-    share = int(min(0.2, tuning_texts / max(n_texts, 1)) * 1_000_000)
-    tuning = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share
+    tuning = in_share(F.xxhash64("text"), tuning_texts, docs.count(), at_most=0.2)
     counts = count_bits(count_stretches(docs.where(tuning.isNull() | ~tuning)))
     model = BitMixture.from_counts(counts.toArrow().to_pandas())
     texts = [row.text for row in docs.where(tuning & F.col("text").isNotNull())

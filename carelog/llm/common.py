@@ -57,6 +57,15 @@ def in_passes(terms: DataFrame, size: int = TERMS_PER_PASS) -> list[DataFrame]:
             for k in range(passes)]
 
 
+def in_share(hashed: Column, wanted: int, total: int, at_most: float = 1.0) -> Column:
+    """Whether a row's hash puts it into a fixed share of about ``wanted`` of ``total`` rows.
+
+    The steps of the share get finer as the table grows, so it never rounds to nothing.
+    """
+    steps = 1_000_000 * max(1, total // 100_000_000)
+    return F.pmod(hashed, F.lit(steps)) < int(min(at_most, wanted / max(total, 1)) * steps)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

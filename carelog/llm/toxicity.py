@@ -24,7 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.llm.common import bucket_of, read_corpus, settle
+from carelog.llm.common import bucket_of, in_share, read_corpus, settle
 
 MAX_EXAMPLES = 20_000
 """About how many labelled texts are learned from, chosen by hash."""
@@ -32,7 +32,6 @@ MAX_EXAMPLES = 20_000
 MIN_CONTEXTS = 5
 """A term must follow at least so many different words, which copies of one text do not give."""
 MIN_PRECISION = 0.9
-MAX_TERMS = 2_000
 SHORT_TERM = 5
 """Terms with fewer letters must be spelt exactly."""
 
@@ -154,15 +153,14 @@ def learn_terms(examples: DataFrame) -> list[str]:
     found = (pairs.groupBy("p.term").agg(F.count("*").alias("n"), F.sum("every").alias("n_toxic"))
              .where((F.col("n_toxic") >= MIN_CONTEXTS)
                     & (F.col("n_toxic") >= MIN_PRECISION * F.col("n")) & (F.length("term") > 2)))
-    return [row.term for row in found.orderBy(F.desc("n_toxic"), "term").limit(MAX_TERMS).collect()]
+    return [row.term for row in found.orderBy(F.desc("n_toxic"), "term").collect()]
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
                    id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """About ``max_examples`` rows ``text``, ``toxic``; the bound lets the labels be broadcast."""
     known = labels.where("toxic IS NOT NULL").select(labels[id_col].alias("label_id"), "toxic")
-    share = int(min(1.0, max_examples / max(known.count(), 1)) * 1_000_000)
-    chosen = known.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < share)
+    chosen = known.where(in_share(F.xxhash64("label_id"), max_examples, known.count()))
     return docs.join(F.broadcast(chosen), docs[id_col] == F.col("label_id")).select(
         docs[text].alias("text"), "toxic")
 

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.llm.common import read_corpus, settle
+from carelog.llm.common import in_share, read_corpus, settle
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 20_000
@@ -76,8 +76,8 @@ def learn_verdicts(judged: DataFrame, max_examples: int = MAX_EXAMPLES):
     counts = {row["verdict"]: row["count"] for row in labelled.groupBy("verdict").count().collect()}
     if len(counts) < 2:
         return next(iter(counts), ALLOW)
-    share = int(min(1.0, max_examples / sum(counts.values())) * 1_000_000)
-    examples = settle(labelled.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < share)
+    chosen = in_share(F.xxhash64("host", "path"), max_examples, sum(counts.values()))
+    examples = settle(labelled.where(chosen)
                       .select(ngrams(F.col("host"), F.col("path")).alias("ngrams"),
                               (F.col("verdict") == BLOCK).cast("double").alias("label")))
     return Pipeline(stages=[
