@@ -12,7 +12,6 @@ Texts are read whole, whatever their length; repeated rows get equal results.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +28,6 @@ SMOOTHING = 0.5
 ROUNDS = 8
 """Expectation-maximisation steps for each set of languages."""
 
-LETTER = re.compile(r"[^\W\d_]")
-
-
 def sequence_buckets(data: np.ndarray) -> np.ndarray:
     """The bucket of the 4-byte sequence at each byte but the last three."""
     d = data.astype(np.uint32)
@@ -138,7 +134,7 @@ def language_mixture(text: Column, model: LanguageModel) -> Column:
                 shares = (model.mixtures(texts) if model.languages
                           else np.zeros((len(texts), 0)))
                 for words, share in zip(texts, shares, strict=True):
-                    if not len(share) or not LETTER.search(words):
+                    if not len(share) or not any(map(str.isalpha, words)):
                         rows.append((UNKNOWN, 0.0, {}))
                         continue
                     lead = int(share.argmax())
