@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelog import schemas
 from carelog.operators import ingest, latency, quality
 from carelog.sources.tables import read_table
+from carelog.sources.workbooks import workbook_rows
 
 
 def _flat(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -84,3 +85,8 @@ def assign_log_ids(spark: SparkSession, root: str) -> DataFrame:
 def union_activity_batches(spark: SparkSession, root: str) -> DataFrame:
     return ingest.union_activity_batches(read_table(spark, root, "activity_log"),
                                          read_table(spark, root, "activity_sheet_rows"))
+
+
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all stored activity workbooks, as text."""
+    return workbook_rows(read_table(spark, root, "activity_workbooks"))

@@ -15,6 +15,7 @@ from carelog import schemas
 from carelog.operators import documents, ingest, sheets
 from carelog.session import shared_dir
 from carelog.sources.batches import BatchTables, batch_of
+from carelog.sources.workbooks import workbook_rows
 
 REFUSED_ROWS = "refused_rows"
 """Refused rows of any sheet: its kind, the row's origin and the reason."""
@@ -66,13 +67,15 @@ def append_room_sheets(tables: BatchTables, sheet_rows: DataFrame) -> DataFrame:
 
 
 def _append_log(tables: BatchTables, table: str, flagged: DataFrame, batch: str) -> DataFrame:
-    """Number the accepted rows after the log's greatest id and append them."""
+    """Number the accepted rows after the log's greatest id and append them.
+
+    Returns all rows; ``log_id`` is null for refused ones.
+    """
     _refuse(tables, table, flagged, batch)
-    accepted = flagged.where("reason IS NULL")
-    numbered = ingest.number_rows(accepted, ingest.max_log_id(tables.read(table, without=batch)))
-    numbered = keep_judged(numbered.select(*flagged.columns, "log_id"))
+    last = ingest.max_log_id(tables.read(table, without=batch))
+    numbered = keep_judged(ingest.number_rows(flagged.where("reason IS NULL"), last))
     tables.write(table, numbered, batch)
-    return numbered
+    return numbered.unionByName(flagged.where("reason IS NOT NULL"), allowMissingColumns=True)
 
 
 def append_status_sheets(tables: BatchTables, sheet_rows: DataFrame) -> DataFrame:
@@ -83,17 +86,15 @@ def append_status_sheets(tables: BatchTables, sheet_rows: DataFrame) -> DataFram
     batch = f"statuses-{batch_of(sheet_rows)}"
     tables.refuse_finished(batch, sheet_rows)
     flagged = keep_judged(sheets.flag_status_sheets(sheet_rows, tables.read("rooms")))
-    numbered = _append_log(tables, "room_status_log", flagged, batch)
+    judged = _append_log(tables, "room_status_log", flagged, batch)
     tables.finish(batch, sheet_rows)
-    refused = flagged.where("reason IS NOT NULL").withColumn("log_id", F.lit(None).cast("long"))
-    return numbered.unionByName(refused).select(*ingest.ORIGIN, "log_id", "room_id", "event_time",
-                                                "status", "reason")
+    return judged.select(*ingest.ORIGIN, "log_id", "room_id", "event_time", "status", "reason")
 
 
-def _append_activities(tables: BatchTables, sheet_rows: DataFrame, batch: str) -> None:
+def _append_activities(tables: BatchTables, sheet_rows: DataFrame, batch: str) -> DataFrame:
     flagged = keep_judged(ingest.flag_faults(ingest.parse_activity_sheets(sheet_rows),
                                              tables.read("patients"), tables.read("rooms")))
-    _append_log(tables, "activity_log", flagged, batch)
+    return _append_log(tables, "activity_log", flagged, batch)
 
 
 def append_activity_sheets(tables: BatchTables, sheet_rows: DataFrame,
@@ -112,6 +113,20 @@ def append_activity_sheets(tables: BatchTables, sheet_rows: DataFrame,
     return tables.read("activity_log", only=batch)
 
 
+def append_activity_workbooks(tables: BatchTables, workbooks: DataFrame) -> DataFrame:
+    """Append the activities of whole workbooks; every row with its log id or its reason.
+
+    Raises :class:`carelog.sources.batches.AlreadyLoaded` if some workbooks were appended before.
+    """
+    files = workbooks.select(F.col("file_name").alias("source_file"))
+    batch = f"workbooks-{batch_of(files)}"
+    tables.refuse_finished(batch, files)
+    judged = _append_activities(tables, workbook_rows(workbooks), batch)
+    tables.finish(batch, files)
+    return judged.select(F.col("source_file").alias("file_name"), "source_row", "log_id",
+                         *ingest.ACTIVITY_COLUMNS, "reason")
+
+
 # ---------------------------------------------------------------- patient documents
 
 def write_documents(tables: BatchTables) -> None:

@@ -71,6 +71,11 @@ STATUS_SHEET_ROWS = T.StructType([
     T.StructField("status", TEXT),
 ])
 
+ACTIVITY_WORKBOOKS = T.StructType([
+    T.StructField("file_name", TEXT),
+    T.StructField("content", TEXT),
+])
+
 EMBEDDED_ROOM = T.StructType([
     T.StructField("room_id", LONG),
     T.StructField("room_name", TEXT),
@@ -113,6 +118,7 @@ TABLES = {
     "activity_log": ACTIVITY_LOG,
     "room_status_log": ROOM_STATUS_LOG,
     "activity_sheet_rows": ACTIVITY_SHEET_ROWS,
+    "activity_workbooks": ACTIVITY_WORKBOOKS,
     "patient_sheet_rows": PATIENT_SHEET_ROWS,
     "room_sheet_rows": ROOM_SHEET_ROWS,
     "status_sheet_rows": STATUS_SHEET_ROWS,

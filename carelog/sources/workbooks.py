@@ -1,180 +1,112 @@
-"""Decode spreadsheet workbooks (.xlsx) into text rows, in parallel across files.
-
-Spark lists and reads the folder with the ``binaryFile`` source; each task
-decodes the workbooks of its rows with ``zipfile`` and a streaming XML parser
-inside ``mapInArrow``, so the driver never touches file content.  A workbook
-cannot be split, so parallelism comes from the number of files; a sheet holds
-at most 1,048,576 rows, which bounds the work of one file.
-
-What is decoded: the first sheet of each workbook; row 1 is the header, and
-each later row becomes one output row with its sheet row number.  Cells can be
-shared strings, inline strings, formula strings, booleans, errors or numbers;
-numbers whose cell style is a date or time format are turned into ISO text
-(``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, 1900 and 1904 date systems).
-Cells that are absent stay null; empty text stays empty.
+"""Rows of spreadsheet workbooks, from a folder or from a table with one whole .xlsx file per row.
+
+Tasks only unpack the files; their XML parts are then read by Spark.  Cells are numbered, looked up
+among the shared texts and given their column names by joins and windows within a workbook.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import base64
 import io
-import os
-import re
 import zipfile
-from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-
-# Built-in number formats that show dates or times.
-BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(45, 48))
-
-CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-
-
-def _column_index(letters: str) -> int:
-    index = 0
-    for ch in letters:
-        index = index * 26 + (ord(ch) - 64)
-    return index - 1
-
-
-def _is_date_code(code: str) -> bool:
-    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code).lower()
-    return bool(re.search(r"[ymdhs]", code))
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
-
-
-class _Workbook:
-    def __init__(self, content: bytes):
-        self.zip = zipfile.ZipFile(io.BytesIO(content))
-        names = set(self.zip.namelist())
-        book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
-        props = book.find(f"{MAIN}workbookPr")
-        self.base = (dt.datetime(1904, 1, 1) if props is not None
-                     and props.get("date1904") in ("1", "true") else dt.datetime(1899, 12, 30))
-        first = book.find(f"{MAIN}sheets/{MAIN}sheet")
-        rel_id = first.get(f"{REL}id")
-        rels = ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.iter(f"{PKG_REL}Relationship")
-                      if r.get("Id") == rel_id)
-        self.sheet = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        self.strings = []
-        if "xl/sharedStrings.xml" in names:
-            sst = ElementTree.fromstring(self.zip.read("xl/sharedStrings.xml"))
-            self.strings = [_text(si) for si in sst.iter(f"{MAIN}si")]
-        self.date_styles = set()
-        if "xl/styles.xml" in names:
-            styles = ElementTree.fromstring(self.zip.read("xl/styles.xml"))
-            custom = {int(f.get("numFmtId")): f.get("formatCode", "")
-                      for f in styles.iter(f"{MAIN}numFmt")}
-            xfs = styles.find(f"{MAIN}cellXfs")
-            for i, xf in enumerate([] if xfs is None else xfs.findall(f"{MAIN}xf")):
-                fmt = int(xf.get("numFmtId", "0"))
-                if fmt in BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_code(custom[fmt])):
-                    self.date_styles.add(i)
-
-    def _serial_text(self, raw: str) -> str:
-        serial = float(raw)
-        if self.base.year == 1899 and serial < 61:
-            serial += 1  # serials before March 1900 count a 29 February that never was
-        moment = self.base + dt.timedelta(days=serial)
-        moment = moment.replace(microsecond=0) + dt.timedelta(
-            seconds=round(moment.microsecond / 1e6))
-        if serial == int(serial):
-            return moment.strftime("%Y-%m-%d")
-        return moment.strftime("%Y-%m-%d %H:%M:%S")
-
-    def _value(self, cell) -> str | None:
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            node = cell.find(f"{MAIN}is")
-            return "" if node is None else _text(node)
-        v = cell.find(f"{MAIN}v")
-        raw = None if v is None else (v.text or "")
-        if raw is None:
-            return None
-        if kind == "s":
-            return self.strings[int(raw)]
-        if kind == "b":
-            return "TRUE" if raw == "1" else "FALSE"
-        if kind in ("str", "e"):
-            return raw
-        if int(cell.get("s", "0")) in self.date_styles and raw:
-            return self._serial_text(raw)
-        return raw
-
-    def rows(self) -> Iterator[tuple[int, dict[int, str | None]]]:
-        with self.zip.open(self.sheet) as handle:
-            for _, node in ElementTree.iterparse(handle, events=("end",)):
-                if node.tag != f"{MAIN}row":
-                    continue
-                number = int(node.get("r"))
-                cells = {}
-                for pos, cell in enumerate(node.findall(f"{MAIN}c")):
-                    ref = cell.get("r")
-                    col = _column_index(CELL_REF.match(ref).group(1)) if ref else pos
-                    cells[col] = self._value(cell)
-                node.clear()
-                yield number, cells
-
-
-def _decoder(columns: Sequence[str]):
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                out = {"source_file": [], "source_row": [], **{c: [] for c in columns}}
-                header = None
-                for number, cells in _Workbook(content).rows():
-                    if header is None:
-                        header = {(v or "").strip(): k for k, v in cells.items()}
-                        continue
-                    if all(v is None for v in cells.values()):
-                        continue
-                    out["source_file"].append(os.path.basename(path))
-                    out["source_row"].append(number)
-                    for c in columns:
-                        out[c].append(cells.get(header.get(c, -1)))
-                yield pa.RecordBatch.from_pydict(
-                    out, schema=pa.schema([("source_file", pa.string()), ("source_row", pa.int64())]
-                                          + [(c, pa.string()) for c in columns]))
-    return decode
-
-
-def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """(source_file, source_row, *columns) text rows of every ``.xlsx`` in ``folder``.
-
-    Columns are matched to header cells by name; a column missing from a
-    file's header is null for its rows.
-    """
-    schema = T.StructType([T.StructField("source_file", T.StringType()),
-                           T.StructField("source_row", T.LongType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(folder))
-    return files.select("path", "content").mapInArrow(_decoder(list(columns)), schema)
 
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
-ACTIVITY_SHEET_COLUMNS = ("timestamp", "patient", "room", "activity")
+WORKBOOK = "sheets struct<sheet: array<struct<`_r:id`: string>>>"
+RELATIONS = "Relationship array<struct<_Id: string, _Target: string>>"
+TEXT = "struct<t: string, r: array<struct<t: string>>>"
+SHARED = f"si array<{TEXT}>"
+SHEET = ("sheetData struct<row: array<struct<_r: bigint, c: array<struct<_r: string, _t: string, "
+         f"v: string, `is`: {TEXT}>>>>>")
+XML = {"ignoreSurroundingSpaces": "false", "nullValue": ""}
+COLUMNS = ("timestamp", "patient", "room", "activity")
 
 
-def read_activity_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Activity workbooks as raw sheet rows, ready for ``parse_activity_sheets``."""
-    return read_workbooks(spark, folder, ACTIVITY_SHEET_COLUMNS)
+@F.pandas_udf(MapType(StringType(), StringType()))
+def unpacked(contents: pd.Series) -> pd.Series:
+    """The XML parts of Base64-encoded workbooks, by name."""
+    def parts(content: str) -> dict[str, str]:
+        with zipfile.ZipFile(io.BytesIO(base64.b64decode(content))) as book:
+            return {name: book.read(name).decode("utf-8") for name in book.namelist()
+                    if name.startswith("xl/") and name.endswith((".xml", ".rels"))}
 
+    return contents.map(parts)
 
-# Decoding the workbooks written from a sheet-rows table gives that table back.
-WORKBOOK_ROUND_TRIP_SQL = """
-SELECT source_file, source_row, timestamp, patient, room, activity FROM activity_sheet_rows
-"""
+
+def _joined_text(item: Column) -> Column:
+    """A text as it stands, or the runs it is formatted in."""
+    return F.coalesce(item["t"], F.array_join(item["r"]["t"], ""))
+
+
+def _counting_on(given: Column, position: str, within: list[str]) -> Column:
+    """The given number, or where there is none the one after the item before."""
+    before = Window.partitionBy(*within).orderBy(position)
+    return F.col(position) + F.coalesce(
+        F.last(given - F.col(position), ignorenulls=True).over(before), F.lit(1))
+
+
+def _column_number(reference: Column) -> Column:
+    letters = F.split(F.regexp_extract(reference, "^([A-Z]+)", 1), "")
+    number = F.aggregate(letters, F.lit(0), lambda n, c: F.when(c == "", n).otherwise(
+        n * 26 + F.ascii(c) - 64))
+    return F.when(reference.isNotNull(), number)
+
+
+def _serial_time(serial: Column) -> Column:
+    """A day number of the 1900 date system as a time of whole seconds."""
+    seconds = F.round(serial.try_cast("double") * 86400).cast("bigint")
+    start = F.lit("1899-12-30 00:00:00").cast("timestamp_ntz")
+    return F.date_format(start + F.make_dt_interval(secs=seconds), "yyyy-MM-dd HH:mm:ss")
+
+
+def workbook_rows(workbooks: DataFrame, columns: tuple[str, ...] = COLUMNS,
+                  times: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+    """(source_file, source_row, *columns) from each workbook's first sheet, all cells as text.
+
+    Row 1 names the columns.  Rows without any text are left out.  A number in one of the columns
+    ``times`` is a date serial.
+    """
+    books = workbooks.select(F.col("file_name").alias("source_file"), unpacked("content").alias("p"))
+    first = F.from_xml(F.col("p")["xl/workbook.xml"], WORKBOOK)["sheets"]["sheet"][0]["_r:id"]
+    targets = F.from_xml(F.col("p")["xl/_rels/workbook.xml.rels"], RELATIONS)["Relationship"]
+    books = books.withColumn("first", first).withColumn("targets", targets).withColumn(
+        "path", F.expr("filter(targets, t -> t._Id = first)[0]._Target"))
+    path = F.when(F.col("path").startswith("/"), F.substring("path", 2, 1000)).otherwise(
+        F.concat(F.lit("xl/"), F.col("path")))
+    books = books.select("source_file", F.col("p")[path].alias("sheet"),
+                         F.col("p")["xl/sharedStrings.xml"].alias("shared"))
+
+    shared = (books.select("source_file", F.posexplode(F.from_xml("shared", SHARED, XML)["si"]))
+              .select("source_file", F.col("pos").cast("string").alias("v"),
+                      _joined_text(F.col("col")).alias("shared")))
+    rows = books.select("source_file", F.posexplode(
+        F.from_xml("sheet", SHEET, XML)["sheetData"]["row"]).alias("row_at", "row"))
+    rows = rows.withColumn("source_row", _counting_on(F.col("row._r"), "row_at", ["source_file"]))
+    place = ["source_file", "source_row"]
+    cells = rows.select(*place, F.posexplode("row.c").alias("cell_at", "c")).select(
+        *place, _counting_on(_column_number(F.col("c._r")), "cell_at", place).alias("place"),
+        F.coalesce("c._t", F.lit("n")).alias("kind"), F.col("c.v").alias("v"),
+        _joined_text(F.col("c.is")).alias("inline"))
+    is_shared = F.col("kind") == "s"
+    texts = (cells.withColumn("v", F.trim("v"))
+             .join(shared, ["source_file", "v"], "left")
+             .withColumn("text", F.when(is_shared, F.col("shared"))
+                         .when(F.col("kind") == "inlineStr", F.col("inline")).otherwise(F.col("v")))
+             .where(F.length("text") > 0))
+    names = texts.where("source_row = 1").select("source_file", "place", F.col("text").alias("name"))
+    named = texts.where("source_row > 1").join(names, ["source_file", "place"], "left")
+    serial = F.col("name").isin(*times) & (F.col("kind") == "n")
+    value = F.when(serial, F.coalesce(_serial_time(F.col("text")), "text")).otherwise(F.col("text"))
+    return named.withColumn("value", value).groupBy(*place).agg(*[
+        F.max(F.when(F.col("name") == column, F.col("value"))).alias(column) for column in columns])
+
+
+def workbooks_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks of a folder and those below it: ``file_name`` and Base64 ``content``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select(F.regexp_extract("path", "[^/]+$", 0).alias("file_name"),
+                        F.base64("content").alias("content"))

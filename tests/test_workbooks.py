@@ -1,71 +1,112 @@
-"""Decoding hand-built workbooks: string kinds, numbers, dates, gaps and headers."""
+"""Workbook rows equal those of a plain reader, also without positions and from a folder."""
 
+import base64
+import datetime as dt
+import io
 import os
-import tempfile
+import re
 import zipfile
+from xml.etree import ElementTree
 
-from carelog.sources.workbooks import read_workbooks
-
-NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-
-
-def make_workbook(path, sheet_xml, shared=None, styles=None, date1904=False):
-    pr = '<workbookPr date1904="1"/>' if date1904 else ""
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {NS} {REL_NS}>{pr}<sheets>'
-                   '<sheet name="Datos" sheetId="1" r:id="rId7"/>'
-                   '<sheet name="Otra" sheetId="2" r:id="rId8"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
-                   'relationships"><Relationship Id="rId8" Target="worksheets/sheet2.xml"/>'
-                   '<Relationship Id="rId7" Target="worksheets/data.xml"/></Relationships>')
-        z.writestr("xl/worksheets/data.xml",
-                   f'<worksheet {NS}><sheetData>{sheet_xml}</sheetData></worksheet>')
-        z.writestr("xl/worksheets/sheet2.xml",
-                   f'<worksheet {NS}><sheetData><row r="1"><c r="A1" t="inlineStr"><is>'
-                   '<t>otra</t></is></c></row></sheetData></worksheet>')
-        if shared is not None:
-            items = "".join(f"<si><t>{s}</t></si>" for s in shared)
-            z.writestr("xl/sharedStrings.xml", f"<sst {NS}>{items}</sst>")
-        if styles is not None:
-            z.writestr("xl/styles.xml", styles)
-
-
-STYLES = (f'<styleSheet {NS}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/>'
-          '<numFmt numFmtId="165" formatCode="0.00"/></numFmts><cellXfs>'
-          '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
-          '</cellXfs></styleSheet>')
-
-
-def test_decodes_cells(spark):
-    # Workbooks, cell values and activity texts below are made up for the test.
-    folder = tempfile.mkdtemp(prefix="carelog-xlsx-")
-    sheet = (
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
-        '<c r="C1" t="inlineStr"><is><t>room</t></is></c><c r="D1" t="s"><v>2</v></c></row>'
-        '<row r="2"><c r="A2" s="2"><v>44347.30155092593</v></c><c r="B2"><v>1001</v></c>'
-        '<c r="C2"><v>5</v></c><c r="D2" t="s"><v>3</v></c></row>'
-        '<row r="4"><c r="A4" s="1"><v>44348</v></c><c r="C4" s="3"><v>7</v></c>'
-        '<c r="D4" t="inlineStr"><is><r><t>Se toma </t></r><r><t>muestra</t></r></is></c></row>'
-        '<row r="5"><c r="A5" t="str"><v>5/31/2021 7:13:16 PM</v></c><c r="B5" t="b"><v>1</v></c>'
-        '<c r="D5" t="inlineStr"><is><t></t></is></c></row>'
-        '<row r="6"></row>')
-    make_workbook(os.path.join(folder, "lote_a.xlsx"), sheet,
-                  shared=["timestamp", "patient", "activity", "Paciente llega a ventanilla."],
-                  styles=STYLES)
-    make_workbook(os.path.join(folder, "lote_b.xlsx"),
-                  '<row r="1"><c r="A1" t="inlineStr"><is><t>patient</t></is></c>'
-                  '<c r="B1" t="inlineStr"><is><t>timestamp</t></is></c></row>'
-                  '<row r="2"><c r="A2"><v>1002</v></c><c r="B2" s="1"><v>0</v></c></row>',
-                  styles=STYLES, date1904=True)
-    with open(os.path.join(folder, "notas.txt"), "w") as f:
-        f.write("not a workbook")
-    df = read_workbooks(spark, folder, ["timestamp", "patient", "room", "activity"])
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == [
-        ("lote_a.xlsx", 2, "2021-05-31 07:14:14", "1001", "5", "Paciente llega a ventanilla."),
-        ("lote_a.xlsx", 4, "2021-06-01", None, "7", "Se toma muestra"),
-        ("lote_a.xlsx", 5, "5/31/2021 7:13:16 PM", "TRUE", None, ""),
-        ("lote_b.xlsx", 2, "1904-01-01", "1002", None, None),
-    ]
+import pytest
+
+from carelog.plans import sheet_loads
+from carelog.plans.loads import open_store
+from carelog.sources.batches import AlreadyLoaded
+from carelog.sources.tables import read_table
+from carelog.sources.workbooks import COLUMNS, workbook_rows, workbooks_in
+from tests.conftest import data_root
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def plain_rows(name, content):
+    book = zipfile.ZipFile(io.BytesIO(base64.b64decode(content)))
+
+    def xml(part):
+        return ElementTree.fromstring(book.read(part))
+
+    def text(node):
+        return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+
+    link = next(xml("xl/workbook.xml").iter(f"{MAIN}sheet")).get(LINK)
+    target = next(r.get("Target") for r in xml("xl/_rels/workbook.xml.rels") if r.get("Id") == link)
+    shared = ([text(item) for item in xml("xl/sharedStrings.xml")]
+              if "xl/sharedStrings.xml" in book.namelist() else [])
+    header, rows, number = {}, [], 0
+    for row in xml(f"xl/{target}").iter(f"{MAIN}row"):
+        number = int(row.get("r") or number + 1)
+        column, found = 0, {}
+        for cell in row:
+            letters = re.match("[A-Z]*", cell.get("r") or "")[0]
+            column = ord(letters) - 64 if letters else column + 1
+            kind, value = cell.get("t"), cell.findtext(f"{MAIN}v")
+            value = shared[int(value)] if kind == "s" else text(cell) if kind == "inlineStr" else value
+            if kind is None and value and header.get(column) == "timestamp":
+                seconds = round(float(value) * 86400)
+                value = str(dt.datetime(1899, 12, 30) + dt.timedelta(seconds=seconds))
+            if value:
+                found[column] = value
+        if number == 1:
+            header = found
+        elif found:
+            named = {header.get(column): value for column, value in found.items()}
+            rows.append((name, number, *map(named.get, COLUMNS)))
+    return rows
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_given_workbooks(spark, copy):
+    books = read_table(spark, data_root(copy), "activity_workbooks")
+    expected = [row for book in books.collect() for row in plain_rows(*book)]
+    assert sorted(map(tuple, workbook_rows(books).collect()), key=repr) == sorted(expected, key=repr)
+
+
+def made_workbook():
+    """A workbook made up for the test: its first sheet is stored second, rows lack positions."""
+    sheet = ('<row><c t="s"><v>0</v></c><c t="inlineStr"><is><t>timestamp</t></is></c></row><row/>'
+             '<row><c><v>12</v></c><c><v>45000.5</v></c></row>'
+             '<row r="9"><c r="B9" t="str"><v>soon</v></c></row>'
+             '<row><c t="s"><v>1</v></c></row>')
+    parts = {
+        "workbook": '<sheets><sheet name="A" r:id="r2"/><sheet name="B" r:id="r1"/></sheets>',
+        "sharedStrings": '<si><t>patient</t></si><si><r><t xml:space="preserve">a </t></r>'
+                         '<r><t>b</t></r></si>',
+        "worksheets/sheet1": "<sheetData/>", "worksheets/sheet2": f"<sheetData>{sheet}</sheetData>"}
+    roots = {"workbook": "workbook", "sharedStrings": "sst"}
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as book:
+        for name, xml in parts.items():
+            root = roots.get(name, "worksheet")
+            book.writestr(f"xl/{name}.xml", f'<{root} xmlns="{MAIN[1:-1]}" '
+                                            f'xmlns:r="{LINK[1:-3]}">{xml}</{root}>')
+        book.writestr("xl/_rels/workbook.xml.rels", "<Relationships>" + "".join(
+            f'<Relationship Id="r{k}" Target="worksheets/sheet{k}.xml"/>' for k in (1, 2))
+            + "</Relationships>")
+    return data.getvalue()
+
+
+def test_folder_of_workbooks(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(made_workbook())
+    (tmp_path / "notes.txt").write_text("no workbook")
+    rows = workbook_rows(workbooks_in(spark, str(tmp_path))).orderBy("source_row").collect()
+    assert list(map(tuple, rows)) == [
+        ("a.xlsx", 3, "2023-03-15 12:00:00", "12", None, None),
+        ("a.xlsx", 9, "soon", None, None, None), ("a.xlsx", 10, None, "a b", None, None)]
+
+
+def test_workbooks_are_appended_once(spark, tmp_path):
+    root = data_root("sf0.001")
+    tables = open_store(spark, os.path.join(tmp_path, "tables"))
+    for name in ("patients", "rooms", "activity_log"):
+        tables.write(name, read_table(spark, root, name), "given")
+    books = read_table(spark, root, "activity_workbooks")
+    last = max(r.log_id for r in tables.read("activity_log").collect())
+    rows = sheet_loads.append_activity_workbooks(tables, books).collect()
+    accepted = sorted((r for r in rows if r.reason is None), key=lambda r: (r.file_name, r.source_row))
+    assert [r.log_id for r in accepted] == list(range(last + 1, last + 1 + len(accepted)))
+    assert len(rows) > len(accepted) > 0 and all(r.log_id is None for r in rows if r.reason)
+    assert tables.read("activity_log").where(f"log_id > {last}").count() == len(accepted)
+    with pytest.raises(AlreadyLoaded):
+        sheet_loads.append_activity_workbooks(tables, books)
