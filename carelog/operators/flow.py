@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carelog.operators.quantiles import exact_quantiles
 from carelog.operators.sequences import BLOCK_SECONDS, latest_before, running_total
+from carelog.session import shared_dir
 
 DAY = ["patient_id", "visit_date"]
 IN_ORDER = ["event_time", "log_id"]
@@ -100,11 +101,15 @@ def finished_stays(activity_log: DataFrame, block_seconds: int = BLOCK_SECONDS)
 
 
 def room_stay_times(activity_log: DataFrame) -> DataFrame:
-    """Number of finished stays per room, with mean, median and 90th percentile in seconds."""
+    """Number of finished stays per room, with mean, median and 90th percentile in seconds.
+
+    The counts per length are kept in the shared work folder, so the log is followed only once.
+    """
     stays = finished_stays(activity_log).select(
         "room_id", F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")).alias("micros"))
-    counted = stays.groupBy("room_id", "micros").agg(F.count(F.lit(1)).alias("stays"))
-    counted = counted.withColumn("seconds", F.col("micros") / 1e6)
+    shared_dir(activity_log.sparkSession)
+    counted = (stays.groupBy("room_id", "micros").agg(F.count(F.lit(1)).alias("stays"))
+               .withColumn("seconds", F.col("micros") / 1e6).checkpoint())
     means = counted.groupBy("room_id").agg(
         F.sum("stays").alias("stay_count"),
         (F.sum(F.col("micros") * F.col("stays")) / F.sum("stays") / 1e6).alias("avg_s"))
