@@ -1,50 +1,52 @@
 """Likelihood of documents under a bitwise mixture of context models.
 
-A text is predicted bit by bit.  For each of the last one to five bytes as context, a hashed
-table holds how often a bit was 0 or 1 in all training texts.  A logistic mixer combines these
-predictions with weights gated by the bit's place and by the longest context seen before; a
-second table then refines the mixed probability from its own past errors.  Mixer and refinement
-learn online, block by block, from texts kept out of the tables.  The sum over all bits is the
-log-probability of the text and its end, and gives the bits per byte.
-
-Scoring works on the distinct six-byte stretches of a slice of texts, so repeated language is
-paid for once.  Null and empty texts consist of their end only.  Repeated rows get equal scores.
-Without training texts every bit has probability one half.
+A text is predicted bit by bit.  For each of the last one to five bytes as context, a predictor
+knows how often a bit was 0 or 1 in all training texts.  An online logistic mixer combines the
+predictors with weights gated by the bit's place and by the longest context seen before; a
+refinement table then corrects the mixed prediction where it was wrong on average.  The sum over
+all bits is the log-probability of the text and its end, and gives the bits per byte.
+
+The work is done on the distinct stretches of six bytes of all texts.  Spark keeps them in a table
+hashed by their last three context bytes, so all stretches that share a longer context meet in one
+task, whose size is bounded however large the corpus is.  Counts are exact, and more text gives a
+larger model.  Mixer and refinement learn in these tasks from all training texts, each stretch
+from counts without one of its own occurrences; what the tasks learned is then averaged.
+
+Null and empty texts consist of their end only.  Repeated rows get equal scores.  Without training
+texts every bit has probability one half.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.llm.common import bucket_of, in_share, read_corpus, settle, split_words
+from carelog.llm.common import bucket_of, read_corpus, settle, split_words
 from carelog.llm.secrets import slices
 
 ORDERS = 5
-SLOT_BITS = 22
-SLOTS = 1 << SLOT_BITS
-COUNTING_TASKS = 8
-"""Tasks that fill tables from the distinct stretches; each sends at most one row per slot."""
+SHARED_ORDERS = 2
+"""Contexts up to this length are few (below 2**24 with the next byte) and known to every task."""
 PRIOR = 0.4
-"""Added to both counts of a table entry."""
-
-TUNING_TEXTS = 400
-"""About how many training texts mixer and refinement learn from, chosen by hash."""
-BLOCK = 512
+"""Added to both counts of a predictor."""
+CHUNK = 1_000_000
+"""About how many stretches a task works on at once; those of one context stay together."""
+BLOCK = 8192
 """Stretches between two updates of the mixer."""
-RATE = 0.004
 STEPS = 24
 """Intervals of the mixed prediction in the refinement table."""
+LIMIT = 12.0
+"""Greatest mixed logit."""
 
-KNOWN_STRETCHES = 2_000_000
-"""A task stops remembering costs of further stretches beyond so many; it works them out anew."""
-
+FREQUENT_STRETCHES = 2_000_000
+"""At most so many frequent stretches and their costs are sent to all executors."""
 FREQUENT = 100_000
 """So many of the most frequent spellings of tokens are sent to all executors."""
 END = "\n"
@@ -54,7 +56,8 @@ END = "\n"
 def stretches(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the five before it as one number, and where each text starts.
 
-    A-Z are lower-cased, a zero byte ends each text, and a text starts after zero bytes.
+    A-Z are lower-cased, a zero byte ends each text, and a text starts after zero bytes.  The byte
+    itself is the lowest of the number, the one before it the next.
     """
     encoded = [b"\0" * ORDERS + t.encode().lower() + b"\0" for t in texts]
     data = np.frombuffer(b"".join(encoded), dtype=np.uint8).astype(np.int64)
@@ -69,163 +72,259 @@ def stretches(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return value[inside], first - ORDERS * np.arange(len(texts))
 
 
-def bit_slots(value: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The table slots by order, the node of the byte's bit tree, and the bit itself."""
-    byte = value & 255
-    node = (1 << bit) | (byte >> (8 - bit))
-    slots = np.empty((ORDERS, len(value)), dtype=np.int32)
-    for order in range(1, ORDERS + 1):
-        context = ((value >> 8) & ((1 << (8 * order)) - 1)).astype(np.uint64)
-        key = (context << np.uint64(8) | node.astype(np.uint64)) + np.uint64(order << 56)
-        mixed = (key ^ (key >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-        slots[order - 1] = mixed >> np.uint64(64 - SLOT_BITS)
-    return slots, node, (byte >> (7 - bit)) & 1
-
-
 def count_stretches(docs: DataFrame) -> DataFrame:
-    """How often each ``stretch`` occurs in all rows of ``text``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for texts in slices(batch["text"], 1 << 23):
-                value, times = np.unique(stretches(texts)[0], return_counts=True)
-                yield pd.DataFrame({"stretch": value, "n": times})
-
-    return (docs.select("text").mapInPandas(count, "stretch long, n long")
-            .groupBy("stretch").agg(F.sum("n").alias("n")))
-
+    """How often each ``stretch`` occurs in all rows of ``text``, and in those to be ``learned``.
 
-def count_bits(counted: DataFrame) -> DataFrame:
-    """``slot`` and the ``logit`` of a one in it, from rows ``stretch`` and ``n``."""
+    All stretches with the same last three context bytes lie side by side in one partition.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(2 * SLOTS, dtype=np.int64)
         for batch in batches:
-            value, times = batch["stretch"].to_numpy(), batch["n"].to_numpy()
-            for bit in range(8):
-                slots, _, ones = bit_slots(value, bit)
-                for row in slots:
-                    np.add.at(totals, ones * SLOTS + row, times)
-        zeros, ones = totals.reshape(2, SLOTS)
-        seen = np.flatnonzero(zeros + ones)
-        yield pd.DataFrame({"slot": seen, "zeros": zeros[seen], "ones": ones[seen]})
+            for learned, rows in batch.groupby("learned"):
+                for texts in slices(rows["text"], 1 << 23):
+                    value, times = np.unique(stretches(texts)[0], return_counts=True)
+                    yield pd.DataFrame({"stretch": value, "n": times,
+                                        "learned": times * int(learned)})
+
+    context = F.shiftright("stretch", 8).bitwiseAND(F.lit(0xFFFFFF)).cast("int")
+    return (docs.select("text", "learned")
+            .mapInPandas(count, "stretch long, n long, learned long")
+            .withColumn("context", context).repartition("context").groupBy("context", "stretch")
+            .agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+            .sortWithinPartitions("context"))
+
+
+def whole_contexts(batches: Iterable[pd.DataFrame], size: int = CHUNK) -> Iterator[pd.DataFrame]:
+    """The rows of a partition in tables of about ``size`` rows that part no context."""
+    held, rows, wanted = [], 0, size
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= wanted:
+            table = pd.concat(held)
+            last = table["context"].to_numpy() == table["context"].iloc[-1]
+            if not last.all():
+                yield table[~last]
+            held, rows = [table[last]], int(last.sum())
+            wanted = max(size, 2 * rows)
+    if rows:
+        yield pd.concat(held)
+
+
+def node_counts(key: np.ndarray, times: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often a bit was 0 and 1 after each key's context and the bits before it.
+
+    Keys are distinct, sorted, and end in the byte itself.
+    """
+    node = key >> (8 - bit)
+    start = np.flatnonzero(np.diff(node, prepend=-1))
+    length = np.diff(start, append=len(node))
+    ones = np.add.reduceat(times * (key >> (7 - bit) & 1), start)
+    return (np.repeat(np.add.reduceat(times, start) - ones, length), np.repeat(ones, length))
 
-    sums = (counted.coalesce(COUNTING_TASKS).mapInPandas(count, "slot int, zeros long, ones long")
-            .groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")))
-    return sums.select("slot", F.log((F.col("ones") + PRIOR) / (F.col("zeros") + PRIOR))
-                       .cast("float").alias("logit"))
+
+def starting_weights() -> np.ndarray:
+    return np.full((8 * (ORDERS + 1), ORDERS), 1.5 / ORDERS)
 
 
 @dataclass
 class BitMixture:
-    """``table`` holds the logit of a one for each slot; its size does not depend on the data."""
-
-    table: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: pd.DataFrame) -> BitMixture:
-        table = np.zeros(SLOTS, dtype=np.float32)
-        table[counts["slot"]] = counts["logit"]
-        middle = (np.arange(STEPS) + 0.5) * 2 / STEPS - 1
-        return cls(table, np.full((8 * (ORDERS + 1), ORDERS), 1.5 / ORDERS, dtype=np.float32),
-                   np.tile(np.float32(8 * middle), (256, 1)))
-
-    def predict(self, value: np.ndarray, bit: int) -> tuple[np.ndarray, ...]:
-        """Inputs, gate, mixed logit, refinement cell and the true bit of each stretch."""
-        slots, node, ones = bit_slots(value, bit)
-        inputs = self.table[slots]
-        gate = bit * (ORDERS + 1) + (inputs != 0).sum(axis=0)
-        logit = np.clip(np.einsum("kn,nk->n", inputs, self.weights[gate]), -7.99, 7.99)
-        cell = node * STEPS + ((logit + 8) * (STEPS / 16)).astype(np.int64)
-        return inputs, gate, logit, cell, ones
-
-    def chance(self, logit: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        """The probability of a one: the mean of the mixed and the refined logit."""
-        return 1 / (1 + np.exp(-(logit + self.refined.reshape(-1)[cell]) / 2))
-
-    def learn(self, texts: list[str], rounds: int = 1) -> None:
-        """Follow the texts and correct weights and refinement after every block."""
-        value = stretches(texts)[0]
-        for _ in range(rounds):
-            for start in range(0, len(value), BLOCK):
-                block = value[start:start + BLOCK]
-                for bit in range(8):
-                    inputs, gate, logit, cell, ones = self.predict(block, bit)
-                    error = ones - 1 / (1 + np.exp(-logit))
-                    size = np.bincount(gate, minlength=len(self.weights)) + 1.0
-                    for k in range(ORDERS):
-                        step = np.bincount(gate, error * inputs[k], len(self.weights))
-                        self.weights[:, k] += (RATE * step / np.sqrt(size)).astype(np.float32)
-                    cells = self.refined.reshape(-1)
-                    miss = np.bincount(cell, ones - self.chance(logit, cell), len(cells))
-                    often = np.bincount(cell, minlength=len(cells)) + 1.0
-                    cells += (RATE * 20 * miss / np.sqrt(often)).astype(np.float32)
-                    np.clip(cells, -12, 12, out=cells)
-
-    def costs(self, value: np.ndarray) -> np.ndarray:
+    """Mixer weights by gate, refinement by node and prediction, and counts of short contexts."""
+
+    short: np.ndarray
+    short_times: np.ndarray
+    weights: np.ndarray = field(default_factory=starting_weights)
+    refined: np.ndarray = field(default_factory=lambda: np.zeros(256 * STEPS))
+
+    def predictors(self, stretch: np.ndarray, learned: np.ndarray,
+                   ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each order the distinct contexts with their next byte, their counts, and each
+        stretch's place among them."""
+        found = []
+        for order in range(1, ORDERS + 1):
+            mask = (1 << 8 * (order + 1)) - 1
+            own, times = ((self.short, self.short_times) if order <= SHARED_ORDERS
+                          else (stretch, learned))
+            key, place = np.unique(own & mask, return_inverse=True)
+            times = np.bincount(place, times).astype(np.int64)
+            if order <= SHARED_ORDERS:
+                place = np.searchsorted(key, stretch & mask)
+            found.append((key, times, place))
+        return found
+
+    def bits(self, stretch: np.ndarray, learned: np.ndarray, leave_out: int = 0,
+             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Inputs, gate, node and true value of each of the eight bits of the last bytes.
+
+        ``leave_out`` occurrences of the stretch itself are taken off all counts.
+        """
+        orders = self.predictors(stretch, learned)
+        for bit in range(8):
+            truth = stretch >> (7 - bit) & 1
+            inputs = np.empty((len(stretch), ORDERS))
+            seen = np.zeros(len(stretch), dtype=np.int64)
+            for k, (key, times, place) in enumerate(orders):
+                zeros, ones = node_counts(key, times, bit)
+                zero = zeros[place] - leave_out * (1 - truth)
+                one = ones[place] - leave_out * truth
+                inputs[:, k] = np.log((one + PRIOR) / (zero + PRIOR))
+                seen += zero + one > 0
+            yield inputs, bit * (ORDERS + 1) + seen, 1 << bit | (stretch & 255) >> (8 - bit), truth
+
+    def mix(self, inputs: np.ndarray, gate: np.ndarray, node: np.ndarray,
+            ) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed logit of a one, and its cell of the refinement table."""
+        logit = np.clip(np.einsum("nk,nk->n", inputs, self.weights[gate]), -LIMIT, LIMIT)
+        step = np.minimum((logit + LIMIT) * (STEPS / (2 * LIMIT)), STEPS - 1).astype(np.int64)
+        return logit, node * STEPS + step
+
+    def costs(self, stretch: np.ndarray, learned: np.ndarray) -> np.ndarray:
         """Bits needed for the last byte of each stretch."""
-        cost = np.zeros(len(value))
-        for start in range(0, len(value), 1 << 18):
-            part = value[start:start + (1 << 18)]
-            for bit in range(8):
-                _, _, logit, cell, ones = self.predict(part, bit)
-                chance = self.chance(logit, cell)
-                cost[start:start + len(part)] -= np.log2(np.where(ones == 1, chance, 1 - chance))
-        return cost
-
-
-class TextScorer:
-    """Scores texts by a finished model and remembers the costs of stretches it has met."""
-
-    def __init__(self, model: BitMixture):
-        self.model = model
-        self.known = np.full(1, -1, dtype=np.int64)
-        self.cost = np.zeros(1)
-
-    def stretch_costs(self, distinct: np.ndarray) -> np.ndarray:
-        """Costs of distinct, sorted stretches."""
-        spot = np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)
-        new = self.known[spot] != distinct
-        cost = self.cost[spot]
-        cost[new] = self.model.costs(distinct[new])
-        if len(self.known) < KNOWN_STRETCHES:
-            place = np.searchsorted(self.known, distinct[new])
-            self.known = np.insert(self.known, place, distinct[new])
-            self.cost = np.insert(self.cost, place, cost[new])
-        return cost
-
-    def bits(self, texts: list[str]) -> np.ndarray:
-        """Bits needed for each text and its end."""
-        value, first = stretches(texts)
-        place, distinct = pd.factorize(value)
-        order = np.argsort(distinct)
-        cost = np.empty(len(distinct))
-        cost[order] = self.stretch_costs(distinct[order])
-        return np.add.reduceat(cost[place], first)
-
-
-def learn_mixture(docs: DataFrame, tuning_texts: int = TUNING_TEXTS) -> BitMixture:
-    """A model of the texts in ``docs``; all but the tuning texts fill its tables."""
-    tuning = in_share(F.xxhash64("text"), tuning_texts, docs.count(), at_most=0.2)
-    counts = count_bits(count_stretches(docs.where(tuning.isNull() | ~tuning)))
-    model = BitMixture.from_counts(counts.toArrow().to_pandas())
-    texts = [row.text for row in docs.where(tuning & F.col("text").isNotNull())
-             .select("text").distinct().collect()]
-    if texts:
-        model.learn(sorted(texts))
+        cost = np.zeros(len(stretch))
+        for inputs, gate, node, truth in self.bits(stretch, learned):
+            logit, cell = self.mix(inputs, gate, node)
+            cost += np.logaddexp(0, (1 - 2 * truth) * (logit + self.refined[cell]))
+        return cost / np.log(2)
+
+
+def weight_corrections(model: BitMixture, chunks: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """What the mixer learns online from a partition: changes of its weights times their evidence.
+
+    After each block the weights of a gate take a Newton step with all curvature met so far.
+    """
+    weights = model.weights.copy()
+    curve = np.tile(10.0 * np.eye(ORDERS), (len(weights), 1, 1))
+    mass = np.zeros(len(weights))
+    for chunk in chunks:
+        mixed = chunk[chunk["learned"] > 0].sample(frac=1, random_state=1)
+        stretch, times = mixed["stretch"].to_numpy(), mixed["learned"].to_numpy()
+        for inputs, gate, _, truth in model.bits(stretch, times, leave_out=1):
+            for start in range(0, len(stretch), BLOCK):
+                block = slice(start, start + BLOCK)
+                for g in np.unique(gate[block]):
+                    rows = start + np.flatnonzero(gate[block] == g)
+                    x, n = inputs[rows], times[rows]
+                    chance = 1 / (1 + np.exp(-np.clip(x @ weights[g], -LIMIT, LIMIT)))
+                    spread = n * np.maximum(chance * (1 - chance), 0.01)
+                    curve[g] += (x * spread[:, None]).T @ x
+                    weights[g] += np.linalg.solve(curve[g], x.T @ (n * (truth[rows] - chance)))
+                    mass[g] += n.sum()
+    return pd.DataFrame({"cell": np.arange(weights.size),
+                         "change": ((weights - model.weights) * mass[:, None]).reshape(-1),
+                         "mass": np.repeat(mass, ORDERS)})
+
+
+def refinement_corrections(model: BitMixture, chunks: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """How far the mixed predictions of a partition are off in each refinement cell."""
+    change, mass = np.zeros((2, len(model.refined)))
+    for chunk in chunks:
+        known = chunk[chunk["learned"] > 0]
+        stretch, times = known["stretch"].to_numpy(), known["learned"].to_numpy()
+        for inputs, gate, node, truth in model.bits(stretch, times, leave_out=1):
+            logit, cell = model.mix(inputs, gate, node)
+            chance = 1 / (1 + np.exp(-logit))
+            change += np.bincount(cell, times * (truth - chance), len(change))
+            mass += np.bincount(cell, times * chance * (1 - chance), len(mass))
+    return pd.DataFrame({"cell": np.arange(len(change)), "change": change, "mass": mass})
+
+
+def average_corrections(counted: DataFrame, model: BitMixture, size: int,
+                        learn: Callable[[BitMixture, Iterable[pd.DataFrame]], pd.DataFrame],
+                        ) -> np.ndarray:
+    """Corrections that ``learn`` finds in all partitions, averaged by their evidence."""
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = learn(model, whole_contexts(batches))
+        yield found[found["mass"] > 0]
+
+    found = (counted.mapInPandas(task, "cell int, change double, mass double").groupBy("cell")
+             .agg((F.sum("change") / (F.sum("mass") + 1)).alias("change")).toPandas())
+    change = np.zeros(size)
+    change[found["cell"]] = found["change"]
+    return np.clip(change, -3, 3)
+
+
+def learn_mixture(counted: DataFrame) -> BitMixture:
+    """A mixture that has learned from all rows of ``count_stretches``."""
+    short = (counted.groupBy(F.col("stretch").bitwiseAND(F.lit(0xFFFFFF)).alias("key"))
+             .agg(F.sum("learned").alias("times")).orderBy("key").toPandas())
+    model = BitMixture(short["key"].to_numpy(), short["times"].to_numpy())
+    model.weights += average_corrections(counted, model, model.weights.size,
+                                         weight_corrections).reshape(model.weights.shape)
+    model.refined += average_corrections(counted, model, model.refined.size,
+                                         refinement_corrections)
     return model
 
 
-def text_bits(text: Column, model: BitMixture) -> Column:
-    """The bits that the model needs for a text and its end."""
-    @F.pandas_udf("double")
-    def bits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = TextScorer(model)
-        for batch in batches:
-            yield pd.Series([b for texts in slices(batch) for b in scorer.bits(texts)],
-                            dtype="float64")
+def stretch_costs(docs: DataFrame) -> DataFrame:
+    """``stretch``, its number ``n`` and the bits it costs, for all stretches of ``text``.
+
+    The model behind it has learned from the rows where ``learned`` is true.
+    """
+    counted = settle(count_stretches(docs))
+    model = learn_mixture(counted)
+
+    def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_contexts(batches):
+            cost = model.costs(rows["stretch"].to_numpy(), rows["learned"].to_numpy())
+            yield pd.DataFrame({"stretch": rows["stretch"], "n": rows["n"], "cost": cost})
 
-    return bits(text)
+    return settle(counted.mapInPandas(price, "stretch long, n long, cost float"))
+
+
+def split_by_frequency(costs: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The most frequent rows of ``costs``, at most ``most`` of them, and all others."""
+    level = F.floor(8 * F.log2("n")).cast("int")
+    sizes = costs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    lowest, total = 1 << 30, 0
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row.level
+    return costs.where(level >= lowest), costs.where(level < lowest)
+
+
+def text_bits(rows: DataFrame, costs: DataFrame, most: int = FREQUENT_STRETCHES) -> DataFrame:
+    """The ``bits`` of each distinct ``doc_id`` and ``text_key``, with its number of ``copies``.
+
+    Frequent stretches are priced where the text is; only the others are moved to their costs.
+    """
+    frequent, others = split_by_frequency(costs, most)
+    known = frequent.select("stretch", "cost").orderBy("stretch").toPandas()
+    stretch = np.append(known["stretch"].to_numpy(), np.iinfo(np.int64).max)
+    cost = np.append(known["cost"].to_numpy(dtype="float64"), 0.0)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.drop_columns(["text"])
+            done = 0
+            for texts in slices(batch.column("text").to_pandas()):
+                value, first = stretches(texts)
+                place, distinct = pd.factorize(value)
+                spot = np.searchsorted(stretch, distinct)
+                found = stretch[spot] == distinct
+                missing = ~found[place]
+                ends = np.cumsum(np.add.reduceat(missing, first, dtype=np.int32), dtype=np.int32)
+                bits = np.add.reduceat(np.where(found, cost[spot], 0)[place], first)
+                rare = pa.ListArray.from_arrays(np.append(np.int32(0), ends), value[missing])
+                part = kept.slice(done, len(texts))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(bits), rare],
+                                                 [*part.schema.names, "bits", "rare"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    size = F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes")
+    priced = rows.select("doc_id", "text_key", size, "text").mapInArrow(
+        price, f"doc_id {kind}, text_key long, n_bytes int, bits double, rare array<long>")
+    own = ["doc_id", "text_key"]
+    nowhere = -1 - F.pmod("text_key", F.lit(1 << 40))
+    return (priced.select(*own, "n_bytes", "bits", F.posexplode_outer("rare").alias("place", "stretch"))
+            .withColumn("stretch", F.coalesce("stretch", nowhere))
+            .join(others.select("stretch", "cost"), "stretch", "left").groupBy(*own)
+            .agg(F.first("n_bytes").alias("n_bytes"), F.first("bits").alias("bits"),
+                 F.sum("cost").alias("more"),
+                 F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies"))
+            .select(*own, "n_bytes", (F.col("bits") + F.coalesce("more", F.lit(0)) / F.col("copies"))
+                    .alias("bits"), "copies"))
 
 
 def token_rows(docs: DataFrame) -> DataFrame:
@@ -277,18 +376,21 @@ def token_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
         ((F.col("value") - F.col("times") * scale) / F.col("copies")).alias("base_score"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id",
                 text: str = "text") -> DataFrame:
-    """Likelihoods of all ``docs``: by tokens, and by the mixture learned from ``training``."""
-    known = training.select(training[text].alias("text"))
-    model = learn_mixture(known)
+    """Likelihoods of all ``docs``: by tokens, and by the mixture.
+
+    Both are learned from the rows for which ``learned`` is true.
+    """
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text].alias("text"),
-                       F.coalesce(F.xxhash64(docs[text]), F.lit(0)).alias("text_key"))
-    bits = rows.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"),
-                       F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"),
-                       text_bits(F.col("text"), model).alias("bits"))
+                       F.coalesce(F.xxhash64(docs[text]), F.lit(0)).alias("text_key"),
+                       F.coalesce(learned, F.lit(False)).alias("learned"))
+    bits = text_bits(rows, stretch_costs(rows)).withColumnsRenamed(
+        {"doc_id": "id", "text_key": "key"})
+    tokens = token_likelihoods(rows.drop("learned"), rows.where("learned"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    return bits.join(token_likelihoods(rows, known), same).select(
+    each = bits.join(tokens, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return each.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", "train_tokens", "base_score",
         (-F.col("bits") * F.log10(F.lit(2.0))).alias("score"),
         (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
@@ -296,8 +398,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Likelihoods of all documents, learned from nine tenths of them."""
-    docs = read_corpus(spark, root, "documents")
     held_out = F.coalesce(bucket_of(F.col("doc_id"), 10) == 0, F.lit(False))
-    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out).select(
+    scored = score_texts(read_corpus(spark, root, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
         "bits_per_byte")

@@ -61,7 +61,7 @@ OPERATORS = {
     "privacy": lambda s, d: privacy.find_personal_data(d),
     "languages": lambda s, d: languages.identify_languages(d, languages.learn_languages(d)),
     "toxicity": lambda s, d: toxicity.score_toxicity(d, toxic_examples(s)),
-    "bitmix": lambda s, d: bitmix.score_texts(d, d),
+    "bitmix": lambda s, d: bitmix.score_texts(d, F.lit(True)),
     "urls": lambda s, d: urls.filter_urls(d, id_col="doc_id", url="text"),
 }
 
