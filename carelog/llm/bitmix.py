@@ -236,16 +236,16 @@ def average_corrections(counted: DataFrame, model: BitMixture, size: int,
         yield found[found["mass"] > 0]
 
     found = (counted.mapInPandas(task, "cell int, change double, mass double").groupBy("cell")
-             .agg((F.sum("change") / (F.sum("mass") + 1)).alias("change")).toPandas())
+             .agg((F.sum("change") / (F.sum("mass") + 1)).alias("change")).toArrow())
     change = np.zeros(size)
-    change[found["cell"]] = found["change"]
+    change[found["cell"].to_numpy()] = found["change"].to_numpy()
     return np.clip(change, -3, 3)
 
 
 def learn_mixture(counted: DataFrame) -> BitMixture:
     """A mixture that has learned from all rows of ``count_stretches``."""
     short = (counted.groupBy(F.col("stretch").bitwiseAND(F.lit(0xFFFFFF)).alias("key"))
-             .agg(F.sum("learned").alias("times")).orderBy("key").toPandas())
+             .agg(F.sum("learned").alias("times")).toArrow())
     model = BitMixture(short["key"].to_numpy(), short["times"].to_numpy())
     model.weights += average_corrections(counted, model, model.weights.size,
                                          weight_corrections).reshape(model.weights.shape)
@@ -289,9 +289,10 @@ def text_bits(rows: DataFrame, costs: DataFrame, most: int = FREQUENT_STRETCHES)
     Frequent stretches are priced where the text is; only the others are moved to their costs.
     """
     frequent, others = split_by_frequency(costs, most)
-    known = frequent.select("stretch", "cost").orderBy("stretch").toPandas()
-    stretch = np.append(known["stretch"].to_numpy(), np.iinfo(np.int64).max)
-    cost = np.append(known["cost"].to_numpy(dtype="float64"), 0.0)
+    known = frequent.select("stretch", "cost").toArrow()
+    order = np.argsort(known["stretch"].to_numpy())
+    stretch = np.append(known["stretch"].to_numpy()[order], np.iinfo(np.int64).max)
+    cost = np.append(known["cost"].to_numpy()[order], np.float32(0))
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -304,7 +305,8 @@ def text_bits(rows: DataFrame, costs: DataFrame, most: int = FREQUENT_STRETCHES)
                 found = stretch[spot] == distinct
                 missing = ~found[place]
                 ends = np.cumsum(np.add.reduceat(missing, first, dtype=np.int32), dtype=np.int32)
-                bits = np.add.reduceat(np.where(found, cost[spot], 0)[place], first)
+                bits = np.add.reduceat(np.where(found, cost[spot], 0)[place], first,
+                                       dtype=np.float64)
                 rare = pa.ListArray.from_arrays(np.append(np.int32(0), ends), value[missing])
                 part = kept.slice(done, len(texts))
                 done += len(texts)
