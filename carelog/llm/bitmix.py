@@ -18,9 +18,10 @@ texts every bit has probability one half.
 
 from __future__ import annotations
 
-import string
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.llm.common import bucket_of, read_corpus, settle, split_words
+from carelog.llm.common import bucket_of, read_corpus, settle
 from carelog.llm.secrets import slices
 
 ORDERS = 5
@@ -47,9 +48,9 @@ LIMIT = 12.0
 
 FREQUENT_STRETCHES = 2_000_000
 """At most so many frequent stretches and their costs are sent to all executors."""
-FREQUENT = 100_000
-"""So many of the most frequent spellings of tokens are sent to all executors."""
-END = "\n"
+FREQUENT_TOKENS = 200_000
+"""At most so many frequent tokens and their counts are sent to all executors."""
+END = b"\n"
 """Stands for the end of a text, which no word can equal."""
 
 
@@ -270,130 +271,146 @@ def stretch_costs(docs: DataFrame) -> DataFrame:
     return settle(counted.mapInPandas(price, "stretch long, n long, cost float"))
 
 
-def split_by_frequency(costs: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """The most frequent rows of ``costs``, at most ``most`` of them, and all others."""
+def split_by_frequency(counted: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``counted`` with the greatest ``n``, at most ``most``, and all others."""
     level = F.floor(8 * F.log2("n")).cast("int")
-    sizes = costs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    sizes = counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     lowest, total = 1 << 30, 0
     for row in sizes:
         total += row["count"]
         if total > most:
             break
         lowest = row.level
-    return costs.where(level >= lowest), costs.where(level < lowest)
+    return counted.where(level >= lowest), counted.where(level < lowest)
 
 
-def text_bits(rows: DataFrame, costs: DataFrame, most: int = FREQUENT_STRETCHES) -> DataFrame:
-    """The ``bits`` of each distinct ``doc_id`` and ``text_key``, with its number of ``copies``.
+def split_tokens(text: str) -> list[bytes]:
+    """The words of a text with A-Z lower-cased, then its end."""
+    return [*text.encode().lower().split(), END]
+
+
+def count_tokens(docs: DataFrame) -> DataFrame:
+    """Each ``token`` of all rows of ``text`` and how often it occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(0).to_pandas(), 1 << 23):
+                counts = Counter()
+                for text in texts:
+                    counts.update(split_tokens(text))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                    ["token", "n"])
+
+    return (docs.select("text").mapInArrow(count, "token binary, n long")
+            .groupBy("token").agg(F.sum("n").alias("n")))
 
-    Frequent stretches are priced where the text is; only the others are moved to their costs.
-    """
-    frequent, others = split_by_frequency(costs, most)
-    known = frequent.select("stretch", "cost").toArrow()
-    order = np.argsort(known["stretch"].to_numpy())
-    stretch = np.append(known["stretch"].to_numpy()[order], np.iinfo(np.int64).max)
-    cost = np.append(known["cost"].to_numpy()[order], np.float32(0))
 
+@dataclass
+class PriceList:
+    """Costs of frequent stretches, sorted, and values of frequent tokens."""
+
+    stretch: np.ndarray
+    cost: np.ndarray
+    tokens: dict[bytes, float]
+
+    def bits(self, texts: list[str]) -> tuple[np.ndarray, pa.Array]:
+        """For each text the bits of its frequent stretches, and its other stretches."""
+        value, first = stretches(texts)
+        place, distinct = pd.factorize(value)
+        spot = np.minimum(np.searchsorted(self.stretch, distinct), len(self.stretch) - 1)
+        found = self.stretch[spot] == distinct
+        missing = ~found[place]
+        ends = np.cumsum(np.add.reduceat(missing, first, dtype=np.int32), dtype=np.int32)
+        bits = np.add.reduceat(np.where(found, self.cost[spot], 0)[place], first, dtype=np.float64)
+        return bits, pa.ListArray.from_arrays(np.append(np.int32(0), ends), value[missing])
+
+    def values(self, texts: list[str]) -> tuple[list[int], list[float], list[list[bytes]]]:
+        """For each text its number of tokens, the value of frequent ones, and the others."""
+        words = [split_tokens(text) for text in texts]
+        known = self.tokens
+        return ([len(part) for part in words],
+                [sum(map(known.get, part, repeat(0.0))) for part in words],
+                [[w for w in part if w not in known] for part in words])
+
+
+def price_texts(rows: DataFrame, prices: PriceList) -> DataFrame:
+    """``rows`` without their ``text`` but with what ``prices`` says about it."""
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.drop_columns(["text"])
-            done = 0
+            kept, done = batch.drop_columns(["text"]), 0
             for texts in slices(batch.column("text").to_pandas()):
-                value, first = stretches(texts)
-                place, distinct = pd.factorize(value)
-                spot = np.searchsorted(stretch, distinct)
-                found = stretch[spot] == distinct
-                missing = ~found[place]
-                ends = np.cumsum(np.add.reduceat(missing, first, dtype=np.int32), dtype=np.int32)
-                bits = np.add.reduceat(np.where(found, cost[spot], 0)[place], first,
-                                       dtype=np.float64)
-                rare = pa.ListArray.from_arrays(np.append(np.int32(0), ends), value[missing])
                 part = kept.slice(done, len(texts))
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(bits), rare],
-                                                 [*part.schema.names, "bits", "rare"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    size = F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes")
-    priced = rows.select("doc_id", "text_key", size, "text").mapInArrow(
-        price, f"doc_id {kind}, text_key long, n_bytes int, bits double, rare array<long>")
-    own = ["doc_id", "text_key"]
-    nowhere = -1 - F.pmod("text_key", F.lit(1 << 40))
-    return (priced.select(*own, "n_bytes", "bits", F.posexplode_outer("rare").alias("place", "stretch"))
-            .withColumn("stretch", F.coalesce("stretch", nowhere))
-            .join(others.select("stretch", "cost"), "stretch", "left").groupBy(*own)
-            .agg(F.first("n_bytes").alias("n_bytes"), F.first("bits").alias("bits"),
-                 F.sum("cost").alias("more"),
-                 F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies"))
-            .select(*own, "n_bytes", (F.col("bits") + F.coalesce("more", F.lit(0)) / F.col("copies"))
-                    .alias("bits"), "copies"))
-
+                bits, others = prices.bits(texts)
+                count, value, rare = prices.values(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(bits), others, pa.array(count, pa.int64()),
+                     pa.array(value, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
+                    [*part.schema.names, "bits", "stretches", "n_tokens", "value", "tokens"])
 
-def token_rows(docs: DataFrame) -> DataFrame:
-    """One row per token of ``text``: its words as they are spelt, and its end."""
-    words = F.array_append(split_words(F.col("text")), F.lit(END))
-    return docs.select(*[c for c in docs.columns if c != "text"],
-                       F.explode(words).alias("spelling"))
+    kept = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
+    return rows.mapInArrow(price, f"{kept}, bits double, stretches array<long>, n_tokens long, "
+                                  "value double, tokens array<binary>")
 
 
-def lowered(spelling: str) -> Column:
-    return F.translate(spelling, string.ascii_uppercase, string.ascii_lowercase)
+def text_likelihoods(rows: DataFrame, costs: DataFrame, counts: DataFrame,
+                     most_stretches: int = FREQUENT_STRETCHES,
+                     most_tokens: int = FREQUENT_TOKENS) -> DataFrame:
+    """Sums over the text of each distinct ``doc_id`` and ``text_key``, with its ``copies``.
 
-
-def token_likelihoods(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Token counts and log-likelihood under smoothed token frequencies of ``training``.
-
-    One row for each distinct ``doc_id`` and ``text_key``.  Tokens are words with A-Z lower-cased.
-    Frequent spellings are looked up where the text is; only rare ones are lower-cased there and
-    moved to their counts.  Each copy of a row has one end, whose number divides the sums.
+    ``bits`` adds up the costs of stretches, ``value`` the logarithms of token counts.  Frequent
+    stretches and tokens are priced where the text is; only the others are moved to their prices.
     """
-    spellings = settle(token_rows(training.select("text")).groupBy("spelling").agg(
-        F.count("*").alias("times")))
-    counts = settle(spellings.groupBy(lowered("spelling").alias("token")).agg(
-        F.sum("times").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    scale = F.log10(F.lit(total["n"] + 0.1 * (total["v"] + 1)))
-    common = spellings.orderBy(F.desc("times"), "spelling").limit(FREQUENT)
-    frequent = F.broadcast(settle(common.join(counts, lowered("spelling") == F.col("token"))
-                                  .select("spelling", "n")))
+    frequent, other_costs = split_by_frequency(costs, most_stretches)
+    common, other_counts = split_by_frequency(counts, most_tokens)
+    value = F.log10(F.col("n") + 0.1)
+    stretch, cost = frequent.select("stretch", "cost").toArrow().columns
+    order = np.argsort(stretch.to_numpy())
+    tokens = common.select("token", value.alias("value")).toArrow()
+    prices = PriceList(np.append(stretch.to_numpy()[order], np.iinfo(np.int64).max),
+                       np.append(cost.to_numpy()[order], np.float32(0)),
+                       dict(zip(tokens["token"].to_pylist(), tokens["value"].to_pylist(),
+                                strict=True)))
     own = ["doc_id", "text_key"]
-    lookup = F.when(F.col("n").isNull(), lowered("spelling"))
-    spread = F.coalesce("rare", F.concat_ws(" ", F.lit(""), *own))
-    tokens = (token_rows(docs).join(frequent, "spelling", "left").groupBy(*own, lookup.alias("rare"))
-              .agg(F.count("*").alias("times"), F.count("n").alias("found"),
-                   F.sum(F.log10(F.col("n") + 0.1)).alias("sum"),
-                   F.sum((F.col("spelling") == END).cast("long")).alias("ends"))
-              .withColumn("rare", spread))
-    rare = counts.select(F.col("token").alias("rare"), "n")
-    each = tokens.join(rare, "rare", "left")
-    known = F.when(F.col("found") > 0, F.col("found")).otherwise(
-        F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0))
-    value = F.coalesce("sum", F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1))
-    sums = each.groupBy(*own).agg(F.sum("times").alias("times"), F.sum(known).alias("known"),
-                                  F.sum(value).alias("value"), F.sum("ends").alias("copies"))
-    return sums.select(
-        *own, (F.col("times") / F.col("copies")).cast("long").alias("n_tokens"),
-        (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(total["n"]).cast("long").alias("train_tokens"),
-        ((F.col("value") - F.col("times") * scale) / F.col("copies")).alias("base_score"))
+    priced = settle(price_texts(rows.select(
+        *own, F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"), "text"), prices))
+    looked_up = (priced.select(*own, F.explode("stretches").alias("stretch"))
+                 .join(other_costs, "stretch").select(*own, F.col("cost").alias("bits")))
+    unseen = F.coalesce("n", F.lit(0))
+    counted = (priced.select(*own, F.explode("tokens").alias("token"))
+               .groupBy(*own, "token").agg(F.count("*").alias("times"))
+               .join(other_counts, "token", "left")
+               .select(*own, (F.col("times") * F.log10(unseen + 0.1)).alias("value"),
+                       F.when(unseen == 0, F.col("times")).alias("n_unknown")))
+    every = (priced.select(*own, "n_bytes", "bits", "n_tokens", "value", F.lit(1).alias("copies"))
+             .unionByName(looked_up, allowMissingColumns=True)
+             .unionByName(counted, allowMissingColumns=True))
+    sums = every.groupBy(*own).agg(*[
+        F.coalesce(F.sum(name), F.lit(0)).alias(name)
+        for name in ("n_bytes", "bits", "n_tokens", "value", "n_unknown", "copies")])
+    return sums.select(*own, "copies", *[(F.col(name) / F.col("copies")).alias(name) for name in
+                                         ("n_bytes", "bits", "n_tokens", "value", "n_unknown")])
 
 
 def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id",
                 text: str = "text") -> DataFrame:
-    """Likelihoods of all ``docs``: by tokens, and by the mixture.
+    """Likelihoods of all ``docs``: under smoothed token counts, and under the mixture.
 
     Both are learned from the rows for which ``learned`` is true.
     """
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text].alias("text"),
                        F.coalesce(F.xxhash64(docs[text]), F.lit(0)).alias("text_key"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
-    bits = text_bits(rows, stretch_costs(rows)).withColumnsRenamed(
-        {"doc_id": "id", "text_key": "key"})
-    tokens = token_likelihoods(rows.drop("learned"), rows.where("learned"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    each = bits.join(tokens, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    counts = settle(count_tokens(rows.where("learned")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    scale = F.log10(F.lit(total["n"] + 0.1 * (total["v"] + 1)))
+    each = (text_likelihoods(rows, stretch_costs(rows), counts)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
     return each.select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", "train_tokens", "base_score",
+        F.col("doc_id").alias(id_col), F.col("n_tokens").cast("long").alias("n_tokens"),
+        (F.col("n_tokens") - F.col("n_unknown")).cast("long").alias("n_known"),
+        F.lit(total["n"]).cast("long").alias("train_tokens"),
+        (F.col("value") - F.col("n_tokens") * scale).alias("base_score"),
         (-F.col("bits") * F.log10(F.lit(2.0))).alias("score"),
         (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
 

@@ -64,17 +64,17 @@ def test_chances_of_all_bytes_add_up_to_one():
     assert (2.0 ** -cost[every >> 8 == context >> 8]).sum() == pytest.approx(1)
 
 
-def test_rare_stretches_cost_the_same_when_looked_up(spark):
+def test_rare_parts_count_the_same_when_looked_up(spark):
     texts = [*made_up_texts(30), "the ward", "the ward"]
     docs = spark.createDataFrame([(k, t, k, True) for k, t in enumerate(texts)]
                                  + [(0, texts[0], 0, True)],
                                  "doc_id long, text string, text_key long, learned boolean")
-    costs = bitmix.stretch_costs(docs)
-    found = [{r.doc_id: (r.bits, r.copies) for r in bitmix.text_bits(docs, costs, most).collect()}
-             for most in (0, 100, 1_000_000)]
-    assert found[0][0][1] == 2 and len(found[0]) == len(texts)
-    for k, (bits, copies) in found[0].items():
-        assert (pytest.approx(bits), copies) == found[1][k] == found[2][k]
+    costs, counts = bitmix.stretch_costs(docs), bitmix.count_tokens(docs.where("doc_id > 3"))
+    found = [{r.doc_id: r for r in bitmix.text_likelihoods(docs, costs, counts, a, b).collect()}
+             for a, b in ((0, 0), (100, 5), (1_000_000, 1_000_000))]
+    assert found[0][0].copies == 2 and len(found[0]) == len(texts)
+    for k, row in found[0].items():
+        assert tuple(row) == pytest.approx(tuple(found[1][k])) == tuple(found[2][k])
 
 
 def test_contexts_stay_whole():
