@@ -21,7 +21,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import compress, repeat
+from operator import not_
 
 import numpy as np
 import pandas as pd
@@ -307,7 +308,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class PriceList:
-    """Costs of frequent stretches, sorted, and values of frequent tokens."""
+    """Costs of frequent stretches, sorted, and values of frequent tokens, none of them zero.
+
+    The last stretch is greater than any in a text.
+    """
 
     stretch: np.ndarray
     cost: np.ndarray
@@ -317,7 +321,9 @@ class PriceList:
         """For each text the bits of its frequent stretches, and its other stretches."""
         value, first = stretches(texts)
         place, distinct = pd.factorize(value)
-        spot = np.minimum(np.searchsorted(self.stretch, distinct), len(self.stretch) - 1)
+        order = np.argsort(distinct)
+        spot = np.empty_like(order)
+        spot[order] = np.searchsorted(self.stretch, distinct[order])
         found = self.stretch[spot] == distinct
         missing = ~found[place]
         ends = np.cumsum(np.add.reduceat(missing, first, dtype=np.int32), dtype=np.int32)
@@ -326,11 +332,14 @@ class PriceList:
 
     def values(self, texts: list[str]) -> tuple[list[int], list[float], list[list[bytes]]]:
         """For each text its number of tokens, the value of frequent ones, and the others."""
-        words = [split_tokens(text) for text in texts]
-        known = self.tokens
-        return ([len(part) for part in words],
-                [sum(map(known.get, part, repeat(0.0))) for part in words],
-                [[w for w in part if w not in known] for part in words])
+        count, value, others = [], [], []
+        for text in texts:
+            words = split_tokens(text)
+            known = list(map(self.tokens.get, words, repeat(0.0)))
+            count.append(len(words))
+            value.append(sum(known))
+            others.append(list(compress(words, map(not_, known))))
+        return count, value, others
 
 
 def price_texts(rows: DataFrame, prices: PriceList) -> DataFrame:
