@@ -16,6 +16,7 @@ get equal scores, and repeated labels count once each.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -24,11 +25,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelog.llm.common import bucket_of, in_share, read_corpus, settle
+from carelog.llm.common import broadcast_within, bucket_of, in_share, read_corpus, settle
 
 MAX_EXAMPLES = 20_000
-"""About how many labelled texts are learned from, chosen by hash."""
+"""About how many labelled texts the regression is fitted on, chosen by hash."""
 
+MIN_TEXTS = 5
+"""A term must occur in at least so many toxic texts, and in more toxic than clean ones."""
 MIN_CONTEXTS = 5
 """A term must follow at least so many different words, which copies of one text do not give."""
 MIN_PRECISION = 0.9
@@ -40,6 +43,8 @@ ADDRESS = frozenset("you your you're u tu te vous toi du dich dir ihr sie eres u
 REPORT = frozenset("said says called wrote quote quoted term word dit mot sagte wort dijo".split())
 QUOTES = "\"“”«»„"
 
+QUOTED = re.compile(f"[{QUOTES}][^{QUOTES}\n]*[{QUOTES}]")
+"""Two marks on one line; a mark without a partner quotes nothing."""
 WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 FEATURES = ["exact", "misspelt", "quoted", "addressed", "reported"]
 
@@ -115,13 +120,10 @@ def term_counts(text: str | None, automaton: TermAutomaton) -> list[int]:
     counts = [sum(edits == 0 for _, edits in hits), sum(edits == 1 for _, edits in hits), 0, 0, 0]
     if hits:
         starts = [m.start() for m in WORD.finditer(lowered)]
-        quotes = [m.start() for m in re.finditer(f"[{QUOTES}]", lowered)]
-        mark = 0
+        edges = [edge for m in QUOTED.finditer(lowered) for edge in m.span()]
         for k, _ in hits:
-            while mark < len(quotes) and quotes[mark] < starts[k]:
-                mark += 1
             near = words[max(0, k - WINDOW):k] + words[k + 1:k + 1 + WINDOW]
-            counts[2] += mark % 2
+            counts[2] += bisect(edges, starts[k]) % 2
             counts[3] += not ADDRESS.isdisjoint(near)
             counts[4] += not REPORT.isdisjoint(near)
     return counts
@@ -142,39 +144,49 @@ def term_features(text: Column, terms: list[str]) -> Column:
 def learn_terms(examples: DataFrame) -> list[str]:
     """Terms that occur almost only in toxic texts and in many different contexts.
 
-    Distinct pairs of a word and the one before it are counted, so copies of a text count once.
+    All rows ``text`` and ``toxic`` count.  Terms of mostly toxic texts are found by counts that
+    tasks add up before they move them.  Only for these, distinct pairs of the term and the word
+    before it are compared, so copies of a text give no further evidence.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?)"), 0)
-    pairs = (examples.select("toxic", words.alias("w"))
-             .select("toxic", F.explode(F.zip_with(
-                 "w", F.concat(F.array(F.lit("")), F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0)))),
-                 lambda word, last: F.struct(word.alias("term"), last.alias("last")))).alias("p"))
-             .groupBy("p").agg(F.max("toxic").alias("any"), F.min("toxic").alias("every")))
-    found = (pairs.groupBy("p.term").agg(F.count("*").alias("n"), F.sum("every").alias("n_toxic"))
+    split = examples.select("toxic", words.alias("w"))
+    mostly_toxic = settle(
+        split.select("toxic", F.explode(F.array_distinct("w")).alias("term")).groupBy("term")
+        .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+        .where((F.col("n_toxic") >= MIN_TEXTS) & (2 * F.col("n_toxic") > F.col("n"))
+               & (F.length("term") > 2)).select("term"))
+    before = F.concat(F.array(F.lit("")), F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))))
+    pairs = (split.select("toxic", F.inline(F.arrays_zip(F.col("w").alias("term"),
+                                                         before.alias("last"))))
+             .join(broadcast_within(mostly_toxic), "term", "left_semi")
+             .groupBy("term", "last").agg(F.min("toxic").alias("toxic")))
+    found = (pairs.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
              .where((F.col("n_toxic") >= MIN_CONTEXTS)
-                    & (F.col("n_toxic") >= MIN_PRECISION * F.col("n")) & (F.length("term") > 2)))
+                    & (F.col("n_toxic") >= MIN_PRECISION * F.col("n"))))
     return [row.term for row in found.orderBy(F.desc("n_toxic"), "term").collect()]
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
-                   id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """About ``max_examples`` rows ``text``, ``toxic``; the bound lets the labels be broadcast."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                   text: str = "text") -> DataFrame:
+    """Rows ``label_id``, ``text`` and ``toxic`` of all labelled texts."""
     known = labels.where("toxic IS NOT NULL").select(labels[id_col].alias("label_id"), "toxic")
-    chosen = known.where(in_share(F.xxhash64("label_id"), max_examples, known.count()))
-    return docs.join(F.broadcast(chosen), docs[id_col] == F.col("label_id")).select(
-        docs[text].alias("text"), "toxic")
+    return docs.select(docs[id_col].alias("label_id"), docs[text].alias("text")).join(
+        broadcast_within(known), "label_id")
 
 
 def score_toxicity(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id",
-                   text: str = "text") -> DataFrame:
-    """Each document's id and ``score``, learned from ``examples`` with ``text`` and ``toxic``."""
-    examples = settle(examples)
+                   text: str = "text", max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Each document's id and ``score``, learned from ``examples`` with ``text`` and ``toxic``.
+
+    All examples count for the lexicon; the regression is fitted on about ``max_examples``.
+    """
     classes = [row.toxic for row in examples.select("toxic").distinct().collect()]
     if len(classes) < 2:
         return docs.select(docs[id_col].alias(id_col),
                            F.lit(float(classes[0] if classes else 0)).alias("score"))
     terms = learn_terms(examples)
-    rows = settle(examples.select("toxic", term_features(F.col("text"), terms).alias("f"))
+    chosen = examples.where(in_share(F.xxhash64("text"), max_examples, examples.count()))
+    rows = settle(chosen.select("toxic", term_features(F.col("text"), terms).alias("f"))
                   .select("toxic", "f.*"))
     model = LogisticRegression(labelCol="toxic", regParam=0.001, maxIter=50).fit(
         VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
