@@ -12,6 +12,7 @@ from carelog.operators import (
     approx,
     documents,
     flow,
+    forecast,
     lateness,
     models,
     occupancy,
@@ -178,6 +179,10 @@ def room_occupancy_timeline(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.room_occupancy_timeline(read_table(spark, root, "room_status_log"))
 
 
+def forecast_room_patients(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_room_patients(read_table(spark, root, "activity_log"))
+
+
 def activity_by_room_status(spark: SparkSession, root: str) -> DataFrame:
     return flow.activity_by_room_status(read_table(spark, root, "activity_log"),
                                         read_table(spark, root, "room_status_log"))
