@@ -30,7 +30,7 @@ from carelog.llm.common import broadcast_within, bucket_of, in_share, read_corpu
 MAX_EXAMPLES = 20_000
 """About how many labelled texts the regression is fitted on, chosen by hash."""
 
-MIN_TEXTS = 5
+MIN_TEXTS = 2
 """A term must occur in at least so many toxic texts, and in more toxic than clean ones."""
 MIN_CONTEXTS = 5
 """A term must follow at least so many different words, which copies of one text do not give."""
