@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelog import schemas
+from carelog.operators.spread import spread
 
 Tables = Mapping[str, DataFrame]
 
@@ -34,7 +35,7 @@ def key_counts(df: DataFrame, key: str, stored: DataFrame | None = None) -> Data
     found = df.select(F.col(key).alias("key_value"), F.lit(True).alias("_given"))
     if stored is not None:
         found = found.union(stored.select(key, F.lit(False)))
-    return (found.groupBy("key_value")
+    return (spread(found, "key_value").groupBy("key_value")
             .agg(F.count(F.lit(1)).alias("row_count"), F.max("_given").alias("_given"))
             .where(F.col("_given") & ((F.col("row_count") > 1) | F.col("key_value").isNull()))
             .drop("_given"))
