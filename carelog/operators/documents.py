@@ -18,6 +18,8 @@ from carelog.operators import reports
 from carelog.operators.topk import top_k
 
 UNKNOWN_ROOM = "Desconocida"
+PAGE_LOG_IDS = 1_000_000
+"""Log ids that a page of a patient document spans, and so the most activities it can hold."""
 
 
 # ---------------------------------------------------------------- building
@@ -63,36 +65,55 @@ def one_row_per(df: DataFrame, key: str, *columns: str) -> DataFrame:
     return least.select(key, "_least.*")
 
 
-def activities_by_patient(activity_log: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per patient of the log, the activities in order of log_id, each with its room."""
-    enriched = enrich_room_names(activity_log.where(F.col("patient_id").isNotNull()), rooms)
+def document_pages(patients: DataFrame, activity_log: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The patient documents cut into pages, each small enough for a task.
+
+    A page holds a patient's activities from one stretch of ``PAGE_LOG_IDS`` log ids, in order of
+    log_id and each with its room, next to the patient's age and gender.  A patient without activity
+    has one empty page.  Where registry rows of one id differ, the document takes age and gender
+    from the least of them, nulls first.
+    """
+    registry = one_row_per(patients, "patient_id", "age", "gender")
+    page = F.coalesce(F.expr(f"log_id div {PAGE_LOG_IDS}"), F.lit(0)).alias("page")
+    seen = activity_log.where(F.col("patient_id").isNotNull())
     element = F.struct(
         F.col("log_id"),
         F.col("event_time"),
         F.col("activity"),
         F.struct(F.col("room_id"), F.col("room_name")).alias("room"))
-    grouped = (enriched.groupBy("patient_id")
-               .agg(F.array_sort(F.collect_list(element)).alias("_sorted")))
+    embedded = enrich_room_names(seen, rooms).select("patient_id", page,
+                                                     element.alias("_activity"))
+    # Each page's owner joins its activities as one more row, so no patient meets in one task.
+    owners = registry.join(seen.select("patient_id", page).distinct(), "patient_id", "left").select(
+        "patient_id", F.coalesce("page", F.lit(0)).alias("page"),
+        F.struct("age", "gender").alias("_owner"))
+    pages = (owners.unionByName(embedded, allowMissingColumns=True).groupBy("patient_id", "page")
+             .agg(F.max("_owner").alias("_owner"),
+                  F.array_sort(F.collect_list("_activity")).alias("_sorted")))
     activities = F.transform(F.col("_sorted"), lambda e: e.dropFields("log_id"))
-    return grouped.select("patient_id", activities.alias("activities"))
+    return pages.where(F.col("_owner").isNotNull()).select(
+        "patient_id", "_owner.age", "_owner.gender", "page", activities.alias("activities"))
+
+
+def whole_documents(pages: DataFrame) -> DataFrame:
+    """One row per document, its pages put together in order.
+
+    Only this step holds all of a patient's activities in one row.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("page", "activities")))
+    return (pages.groupBy("patient_id", "age", "gender")
+            .agg(F.flatten(in_order["activities"]).alias("activities")))
 
 
 def nest_patient_activities(patients: DataFrame, activity_log: DataFrame,
                             rooms: DataFrame) -> DataFrame:
     """One document per registered patient, activities ordered by log_id.
 
-    Where registry rows of one id differ, the document takes age and gender from the least of
-    them, nulls first.  Log rows are grouped once by patient (partial lists per task, merged per
-    patient) and joined once to the registry; a patient without activity gets
-    an empty array.  A document holds all of one patient's activities, so its
-    size grows with that patient's history: the flat log is the form that
-    scales without bound, the documents are an export of it.
+    A patient without activity gets an empty array.  A document holds all of one patient's
+    activities, so its size grows with that patient's history; jobs that don't need it in one row
+    use its pages.
     """
-    registry = one_row_per(patients, "patient_id", "age", "gender")
-    docs = registry.join(activities_by_patient(activity_log, rooms), "patient_id", "left")
-    return docs.select(
-        "patient_id", "age", "gender",
-        F.coalesce("activities", _empty(schemas.EMBEDDED_ACTIVITY)).alias("activities"))
+    return whole_documents(document_pages(patients, activity_log, rooms))
 
 
 def nest_room_statuses(rooms: DataFrame, room_status_log: DataFrame) -> DataFrame:

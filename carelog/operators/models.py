@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelog.functions import AGE_BAND_LABELS, age_band
-from carelog.operators.documents import nest_patient_activities
+from carelog.operators.documents import document_pages
 from carelog.operators.quality import dedupe_patient_registry
 
 
@@ -45,19 +45,19 @@ def flat_counts(patients: DataFrame, activity_log: DataFrame, rooms: DataFrame)
             .union(use.join(listed, ["report", "group_key"], "left_semi")))
 
 
-def document_counts(patient_docs: DataFrame) -> DataFrame:
-    """Patients per report and group from the documents alone, in one shuffle.
+def document_counts(pages: DataFrame) -> DataFrame:
+    """Patients per report and group from the documents alone, given page by page.
 
-    A document counts once per group, so its rooms and days are made distinct inside the row.  A
-    null age sorts below all numbers there, which makes it paediatric.
+    A document counts once per group, so its rooms and days are made distinct inside each page and
+    then across its pages.  A null age sorts below all numbers there, which makes it paediatric.
     """
     rooms = F.transform(F.array_distinct("activities.room.room_id"), lambda r: _group("room", r))
     days = F.array_distinct(F.transform("activities.event_time",
                                         lambda t: _group("day", F.to_date(t))))
     bands = age_band("age", null_label=AGE_BAND_LABELS[0])
     groups = F.concat(F.array(*_registry_groups(bands)), rooms, days)
-    return _per_group(patient_docs.where("patient_id IS NOT NULL").select(F.inline(groups)),
-                      "document_count")
+    counted = pages.where("patient_id IS NOT NULL").select("patient_id", F.inline(groups)).distinct()
+    return _per_group(counted, "document_count")
 
 
 def compare_models(patients: DataFrame, activity_log: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def compare_models(patients: DataFrame, activity_log: DataFrame, rooms: DataFram
     """
     registry, _ = dedupe_patient_registry(patients)
     flat = flat_counts(registry, activity_log, rooms)
-    nested = document_counts(nest_patient_activities(registry, activity_log, rooms))
+    nested = document_counts(document_pages(registry, activity_log, rooms))
     return (flat.withColumn("document_count", F.lit(0).cast("long"))
             .unionByName(nested.withColumn("flat_count", F.lit(0).cast("long")))
             .groupBy("report", "group_key")

@@ -49,3 +49,19 @@ def test_conflicting_rows_give_one_document(spark):
     status = spark.createDataFrame([(1, 8, TIME, "Libre")], schemas.ROOM_STATUS_LOG)
     found = documents.nest_room_statuses(rooms, status).orderBy("room_id")
     assert spark_rows(found.select("room_id", "room_name")) == [(8, "Caja"), (9, None)]
+
+
+def test_documents_are_built_in_pages(spark):
+    # Patients and log made up for the test; the log ids of patient 1 lie far apart.
+    patients = spark.createDataFrame([(1, 30, "Otro"), (2, 8, None)], schemas.PATIENTS)
+    rooms = spark.createDataFrame([(8, "Lab")], schemas.ROOMS)
+    log = spark.createDataFrame([(9_000_001, 1, 8, TIME, "c"), (2, 1, 8, TIME, "b"),
+                                 (1, 1, 8, TIME, "a"), (3, 5, 8, TIME, "d")], schemas.ACTIVITY_LOG)
+    pages = documents.document_pages(patients, log, rooms)
+    assert sorted((r.patient_id, [a.activity for a in r.activities]) for r in pages.collect()) == [
+        (1, ["a", "b"]), (1, ["c"]), (2, [])]
+    counts = {(r.report, r.group_key): r.document_count
+              for r in models.document_counts(pages).collect()}
+    assert counts["room", "8"] == counts["day", "2022-05-01"] == counts["age", "30"] == 1
+    whole = documents.nest_patient_activities(patients, log, rooms).where("patient_id = 1").first()
+    assert [a.activity for a in whole.activities] == ["a", "b", "c"]
