@@ -58,8 +58,8 @@ def append_tables(store: BatchTables, tables: dict[str, DataFrame]) -> DataFrame
 
 def write_patient_documents(store: BatchTables, patients: DataFrame, activity_log: DataFrame,
                             rooms: DataFrame) -> DataFrame:
-    docs = documents.nest_patient_activities(patients, activity_log, rooms)
-    store.replace("patient_docs", docs.withColumn(VERSION, F.lit(0)))
+    pages = documents.document_pages(patients, activity_log, rooms)
+    store.replace("patient_docs", pages.withColumn(VERSION, F.lit(0)))
     return current_documents(store)
 
 

@@ -26,6 +26,7 @@ VERSION = "version"
 
 TABLES = schemas.TABLES | {
     "patient_docs": T.StructType([*schemas.PATIENT_DOCS.fields,
+                                  T.StructField("page", T.LongType()),
                                   T.StructField(VERSION, T.LongType())]),
     REFUSED_ROWS: REFUSED_SCHEMA,
 }
@@ -131,13 +132,13 @@ def append_activity_workbooks(tables: BatchTables, workbooks: DataFrame) -> Data
 
 def write_documents(tables: BatchTables) -> None:
     """Replace the collection by documents of all patients, in their first version."""
-    docs = documents.nest_patient_activities(tables.read("patients"), tables.read("activity_log"),
-                                             tables.read("rooms"))
-    tables.replace("patient_docs", docs.withColumn(VERSION, F.lit(0)))
+    pages = documents.document_pages(tables.read("patients"), tables.read("activity_log"),
+                                     tables.read("rooms"))
+    tables.replace("patient_docs", pages.withColumn(VERSION, F.lit(0)))
 
 
-def current_documents(tables: BatchTables) -> DataFrame:
-    """One document per patient: the latest version.
+def current_pages(tables: BatchTables) -> DataFrame:
+    """The stored pages of every patient's document in its latest version.
 
     Only patients with new activities have later versions.  Those are few, so they are looked up
     beside the collection, which itself isn't shuffled.
@@ -150,6 +151,11 @@ def current_documents(tables: BatchTables) -> DataFrame:
             .drop("_latest", VERSION))
 
 
+def current_documents(tables: BatchTables) -> DataFrame:
+    """One document per patient: the latest version, put together from its pages."""
+    return documents.whole_documents(current_pages(tables))
+
+
 def refresh_patient_documents(tables: BatchTables, sheet_rows: DataFrame) -> DataFrame:
     """Append a sheet batch to the activity log and to its patients' documents.
 
@@ -162,12 +168,13 @@ def refresh_patient_documents(tables: BatchTables, sheet_rows: DataFrame) -> Dat
         _append_activities(tables, sheet_rows, batch)
         log = tables.read("activity_log")
         touched = tables.read("activity_log", only=batch).select("patient_id").distinct()
-        docs = documents.nest_patient_activities(
+        pages = documents.document_pages(
             tables.read("patients").join(touched, "patient_id", "left_semi"),
             log.join(touched, "patient_id", "left_semi"), tables.read("rooms"))
-        tables.write("patient_docs", docs.withColumn(VERSION, ingest.max_log_id(log)), batch)
+        tables.write("patient_docs", pages.withColumn(VERSION, ingest.max_log_id(log)), batch)
         tables.finish(batch, sheet_rows)
     counts = (tables.read("activity_log", only=batch).groupBy("patient_id")
               .agg(F.count(F.lit(1)).alias("added_count")))
-    return counts.join(current_documents(tables), "patient_id").select(
-        "patient_id", "added_count", F.size("activities").cast("long").alias("activity_count"))
+    sizes = (current_pages(tables).select("patient_id", F.size("activities.event_time").alias("n"))
+             .groupBy("patient_id").agg(F.sum("n").alias("activity_count")))
+    return counts.join(sizes, "patient_id").select("patient_id", "added_count", "activity_count")

@@ -155,3 +155,15 @@ def test_numbers_do_not_depend_on_blocks(spark):
         found = ingest.number_rows(rows, 10, block).orderBy("log_id").collect()
         assert [(r.source_file, r.source_row) for r in found] == expected
         assert [r.log_id for r in found] == list(range(11, 11 + len(expected)))
+
+
+def test_long_documents_are_refreshed_in_pages(spark):
+    tables = clinic(spark)
+    # A log made up for the test, whose ids lie far apart.
+    tables.write("activity_log", spark.createDataFrame([(7_000_000, 1, 1, None, "far")],
+                                                       schemas.ACTIVITY_LOG), "more")
+    assert spark_rows(loads.refresh_patient_documents(tables, batches(spark)[1])) == [(1, 1, 4)]
+    newest = loads.current_pages(tables).where("patient_id = 1")
+    assert sorted(len(r.activities) for r in newest.collect()) == [2, 2]
+    assert [a.activity for a in loads.current_documents(tables).where("patient_id = 1")
+            .first().activities] == ["older", "old", "far", "z"]
