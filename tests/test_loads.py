@@ -240,3 +240,23 @@ def test_upsert_patients(spark):
                    3: (50, "Otro", "unchanged"), 4: (5, None, "inserted")}
     assert store.read("patients").count() == 4
     assert store.read(loads.PATIENT_CONFLICTS).count() == 2
+
+
+def long_history(spark):
+    """Flat tables made up for the test; the log ids of the only patient lie far apart."""
+    rows = {"patients": [(1, 30, "Otro")], "rooms": [(1, "Caja")],
+            "activity_log": [(1, 1, 1, None, "a"), (9_000_000, 1, 1, None, "b")],
+            "room_status_log": [(1, 1, None, "Libre")]}
+    return {name: spark.createDataFrame(rows[name], schemas.TABLES[name]) for name in rows}
+
+
+def longest_row(store):
+    return max(len(r.activities) for r in store.read("patient_docs").collect())
+
+
+def test_replaced_documents_are_stored_in_pages(spark):
+    store, t = fresh_store(spark), long_history(spark)
+    found = loads.replace_documents(store, t["patients"], t["activity_log"], t["rooms"],
+                                    t["room_status_log"])
+    assert sorted(spark_rows(found)) == [("patient_docs", 1), ("room_docs", 1)]
+    assert longest_row(store) == 1
