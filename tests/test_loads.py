@@ -260,3 +260,12 @@ def test_replaced_documents_are_stored_in_pages(spark):
                                     t["room_status_log"])
     assert sorted(spark_rows(found)) == [("patient_docs", 1), ("room_docs", 1)]
     assert longest_row(store) == 1
+
+
+def test_loaded_documents_are_stored_in_pages(spark):
+    store, t = fresh_store(spark), long_history(spark)
+    sheets = spark.createDataFrame([], schemas.ACTIVITY_SHEET_ROWS)
+    counts = dict(spark_rows(loads.load_clinic(store, t["patients"], t["rooms"], t["activity_log"],
+                                               t["room_status_log"], sheets)))
+    assert counts["patient_documents"] == 1
+    assert longest_row(store) == 1
