@@ -143,17 +143,19 @@ def peak_room_occupancy(activity_log: DataFrame, block_seconds: int = BLOCK_SECO
     latest row so far.  Arrivals and departures are added up per moment before they are ordered.
     """
     entered = room_changes(activity_log, block_seconds)
-    arrivals = entered.select("visit_date", "room_id", "event_time", F.lit(1).alias("change"))
-    moved_on = entered.where("from_room_id IS NOT NULL").select(
-        "visit_date", "from_room_id", "event_time", F.lit(-1))
+    # Entering one room leaves the one before, so both changes come from the same row.
+    both = F.array(F.struct("room_id", F.lit(1).alias("change")),
+                   F.struct(F.col("from_room_id").alias("room_id"), F.lit(-1).alias("change")))
+    moves = entered.select("visit_date", "event_time", F.inline(both)).where("room_id IS NOT NULL")
     # A patient's last moment still counts, so it ends just after it.
     last = (activity_log.where("patient_id IS NOT NULL AND room_id IS NOT NULL "
                                "AND event_time IS NOT NULL")
             .groupBy("patient_id", F.to_date("event_time").alias("visit_date"))
             .agg(F.max(F.struct("event_time", "log_id", "room_id")).alias("row"))
-            .select("visit_date", "row.room_id",
-                    (F.col("row.event_time") + F.expr("INTERVAL '0.000001' SECOND")), F.lit(-1)))
-    moments = (arrivals.union(moved_on).union(last).groupBy("visit_date", "room_id", "event_time")
+            .select("visit_date",
+                    (F.col("row.event_time") + F.expr("INTERVAL '0.000001' SECOND")),
+                    "row.room_id", F.lit(-1)))
+    moments = (moves.union(last).groupBy("visit_date", "room_id", "event_time")
                .agg(F.sum("change").alias("change")))
     present = running_total(moments, ["visit_date", "room_id"], ["event_time"], "change",
                             "patients", block_seconds)

@@ -86,3 +86,10 @@ def test_empty_logs(spark):
         assert report(log).collect() == []
     assert flow.activity_by_room_status(
         log, spark.createDataFrame([], schemas.ROOM_STATUS_LOG)).collect() == []
+
+
+def test_peak_looks_rooms_up_for_both_changes_at_once(spark):
+    plan = flow.peak_room_occupancy(log_of(spark, [(1, 1, at(9)), (1, 2, at(10))]))
+    shown = plan._jdf.queryExecution().optimizedPlan().toString()
+    # The totals take two windows and read the changes twice, which take two windows each time.
+    assert shown.count("Window [") == 2 + 2 * 2
