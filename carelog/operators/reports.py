@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelog.functions import age_band, fold_case_accents
+from carelog.operators.spread import spread
 from carelog.operators.topk import top_k
 
 ROOM_KEYS = ("room_id", "room_name")
@@ -293,8 +294,9 @@ def patient_activity_summary(activity_log: DataFrame) -> DataFrame:
     Rows are added up per patient, room and day first, so distinct counts see few rows, also for a
     patient who holds a large part of the log.
     """
-    visits = (activity_log.where(F.col("patient_id").isNotNull())
-              .groupBy("patient_id", "room_id", F.to_date("event_time").alias("day"))
+    dated = activity_log.where(F.col("patient_id").isNotNull()).select(
+        "patient_id", "room_id", F.to_date("event_time").alias("day"), "event_time")
+    visits = (spread(dated, "patient_id", "room_id", "day").groupBy("patient_id", "room_id", "day")
               .agg(_row_count().alias("rows"), F.min("event_time").alias("first_time"),
                    F.max("event_time").alias("last_time")))
     return (visits.groupBy("patient_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from carelog import schemas
-from carelog.operators import quality
+from carelog.operators import quality, reports
 from carelog.operators.spread import spread
 
 
@@ -19,3 +19,8 @@ def test_rows_stay_in_all_partitions(spark):
 def test_keys_are_dealt_before_they_are_counted(spark):
     log = spark.createDataFrame([], schemas.ACTIVITY_LOG)
     assert "REPARTITION_BY_NUM" in plan_of(quality.key_counts(log, "log_id"))
+
+
+def test_visits_are_dealt_before_they_are_added_up(spark):
+    log = spark.createDataFrame([(1, 1, 1, None, "a")], schemas.ACTIVITY_LOG)
+    assert "REPARTITION_BY_NUM" in plan_of(reports.patient_activity_summary(log))
