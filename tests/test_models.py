@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelog import schemas
 from carelog.operators import documents, models
@@ -65,3 +66,27 @@ def test_documents_are_built_in_pages(spark):
     assert counts["room", "8"] == counts["day", "2022-05-01"] == counts["age", "30"] == 1
     whole = documents.nest_patient_activities(patients, log, rooms).where("patient_id = 1").first()
     assert [a.activity for a in whole.activities] == ["a", "b", "c"]
+
+
+def test_long_documents_are_joined_from_pages_in_any_batches(spark):
+    # Pages made up for the test; those of patient 1 reach the task in several batches.
+    page = "struct<patient_id: bigint, age: bigint, gender: string, page: bigint>"
+    made = [(1, 30, "Otro", 2), (None, 5, None, 0), (1, 30, "Otro", 0), (2, 8, None, 0),
+            (1, 30, "Otro", 1)]
+    activities = F.when(F.col("patient_id") == 1, F.array(F.struct(
+        F.lit(TIME).cast("timestamp_ntz").alias("event_time"),
+        F.col("page").cast("string").alias("activity"),
+        F.struct(F.lit(8).cast("bigint").alias("room_id"), F.lit("Lab").alias("room_name"))
+        .alias("room")))).otherwise(F.array())
+    pages = spark.createDataFrame(made, page).withColumn("activities", activities)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for rows in ("1", "2", before):
+            spark.conf.set(size, rows)
+            whole = documents.whole_documents(pages)
+            assert "collect_list" not in whole._jdf.queryExecution().executedPlan().toString()
+            assert {r.patient_id: (r.age, [a.activity for a in r.activities])
+                    for r in whole.collect()} == {1: (30, ["0", "1", "2"]), 2: (8, []), None: (5, [])}
+    finally:
+        spark.conf.set(size, before)
