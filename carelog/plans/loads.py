@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from carelog import schemas
 from carelog.operators import documents, ingest, latency, quality, reports
 from carelog.plans import sheet_loads
-from carelog.plans.sheet_loads import REFUSED_ROWS, VERSION, current_documents, keep_judged
+from carelog.plans.sheet_loads import (
+    REFUSED_ROWS, VERSION, current_documents, current_pages, keep_judged)
 from carelog.sources.batches import BatchTables, batch_of
 
 PATIENT_CONFLICTS = "patient_conflicts"
@@ -72,8 +73,10 @@ def write_room_documents(store: BatchTables, rooms: DataFrame,
 def replace_documents(store: BatchTables, patients: DataFrame, activity_log: DataFrame,
                       rooms: DataFrame, room_status_log: DataFrame) -> DataFrame:
     """Replace both collections whole; earlier content stays readable until each is complete."""
-    patient_docs = write_patient_documents(store, patients, activity_log, rooms)
+    write_patient_documents(store, patients, activity_log, rooms)
     room_docs = write_room_documents(store, rooms, room_status_log)
+    # Counted by their pages, without putting any document together.
+    patient_docs = current_pages(store).select("patient_id").distinct()
     return _counts(store.spark, "collection",
                    {"patient_docs": patient_docs.count(), "room_docs": room_docs.count()})
 
