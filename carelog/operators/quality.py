@@ -148,10 +148,8 @@ def validate_clinic_tables(tables: Tables) -> DataFrame:
     for name, key in schemas.PRIMARY_KEYS.items():
         if name not in schemas.FLAT_TABLES:
             continue
-        per_key = tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        bad = per_key.agg(F.coalesce(
-            F.sum(F.when((F.col("n") > 1) | F.col(key).isNull(), F.col("n"))), F.lit(0))
-            .cast("bigint").alias("violation_count"))
+        bad = key_counts(tables[name], key).agg(
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("violation_count"))
         parts.append(bad.select(F.lit("primary_key").alias("check"),
                                 F.lit(name).alias("table_name"),
                                 F.lit(key).alias("column_name"), "violation_count"))
